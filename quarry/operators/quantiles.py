@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from quarry.session import cut_lineage
 
 
-def global_positions(df: DataFrame, order_cols: Sequence[str]) -> DataFrame:
+def global_positions(df: DataFrame, order_cols: Sequence) -> DataFrame:
     """Sort ``df`` by ``order_cols`` and add ``_pos``: the 0-based position in that order.
 
     The sorted rows are checkpointed, so every later read sees the same
