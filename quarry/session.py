@@ -90,3 +90,11 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.join("quarry", os.path.relpath(full, pkg_dir)))
     sc.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+def stream_reader(spark: SparkSession, path: str, schema):
+    """A Parquet stream reader for ``path``: a folder of files, or one file (watched by name in its folder)."""
+    reader = spark.readStream.schema(schema)
+    if os.path.isfile(path):
+        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    return reader.parquet(path)
