@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import specs as Q
+from quarry.operators import tokens as T
 from quarry.session import read_table, scratch_path
 
 
@@ -164,3 +165,75 @@ def table_qa_eval_job(spark: SparkSession, root: str, report_dir: str | None = N
     out = report_dir or scratch_path(spark, "qa-eval-report")
     report.coalesce(1).write.mode("overwrite").json(os.path.join(out, "report"))
     return spark.read.schema(report.schema).json(os.path.join(out, "report"))
+
+
+# --- Question tokens and slot targets ----------------------------------------
+
+
+CHAR_TOKENS_SQL = f"""
+SELECT 'question' AS kind, CAST(question_id AS VARCHAR) AS id, CAST(NULL AS INTEGER) AS col,
+       list_concat(['<BEG>'], string_split(question, ''), ['<END>']) AS tokens FROM questions
+UNION ALL
+SELECT 'header', id, CAST(i - 1 AS INTEGER), string_split(header[i], '')
+FROM ({LATEST_CATALOG_SQL}) c, generate_series(1, len(c.header)) g(i)
+"""
+
+
+def char_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Code-point tokens of every question (framed) and every header name."""
+    return T.char_tokens(questions(spark, root), catalog(spark, root))
+
+
+def embed_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """A 300-value vector per question token, zeros for marks and unknown tokens."""
+    vec = read_table(spark, root, "char_vectors", ["token", "vector"])
+    return T.embed_tokens(questions(spark, root), vec)
+
+
+VALUE_SPANS_SQL = """
+WITH c AS (SELECT question_id, question, unnest(sql.conds) AS c, generate_subscripts(sql.conds, 1) - 1 AS cond
+           FROM questions WHERE sql IS NOT NULL),
+v AS (SELECT question_id, question, CAST(cond AS INTEGER) AS cond, c[3] AS value, strpos(question, c[3]) AS p0 FROM c)
+SELECT question_id, cond, value, coalesce(length(value) > 0 AND p0 > 0, false) AS found,
+       CASE WHEN coalesce(length(value) > 0 AND p0 > 0, false)
+            THEN list_concat([0], CAST(range(p0, p0 + length(value)) AS INTEGER[]), [CAST(length(question) + 1 AS INTEGER)])
+       END AS span
+FROM v
+"""
+
+
+def value_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Character span of each gold condition value in its question."""
+    return T.value_spans(questions(spark, root))
+
+
+def slot_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Slot targets of each gold spec whose table is known."""
+    return T.slot_labels(questions(spark, root), catalog(spark, root))
+
+
+PAD_BATCHES_SQL = """
+WITH t AS (SELECT question_id, list_concat(['<BEG>'], string_split(question, ''), ['<END>']) AS tokens,
+                  (row_number() OVER (ORDER BY question_id) - 1) // 64 AS batch FROM questions),
+w AS (SELECT *, CAST(len(tokens) AS INTEGER) AS length, max(len(tokens)) OVER (PARTITION BY batch) AS wmax FROM t)
+SELECT question_id, CAST(batch AS BIGINT) AS batch, length,
+       list_concat(tokens, CAST(list_transform(range(wmax - length), lambda x: '') AS VARCHAR[])) AS padded
+FROM w
+"""
+
+
+def pad_batches(spark: SparkSession, root: str, batch_size: int = 64) -> DataFrame:
+    """Questions in batches of 64 by id, token lists padded to the batch's longest."""
+    return T.pad_batches(questions(spark, root), batch_size)
+
+
+HEAD_ROWS_SQL = """
+SELECT split, CAST(rank AS INTEGER) AS rank, question_id FROM (
+  SELECT split, question_id, row_number() OVER (PARTITION BY split ORDER BY question_id) AS rank FROM questions)
+WHERE rank <= 1000
+"""
+
+
+def head_rows(spark: SparkSession, root: str, n: int = 1000) -> DataFrame:
+    """The first ``n`` questions of each split by id."""
+    return T.head_rows(questions(spark, root), n)
