@@ -235,3 +235,54 @@ def run_early_stop_report(spark: SparkSession, root: str, patience: int = 10) ->
     m = m.where(F.col("metric").isin("val_acc", "val_lf_acc") & F.col("value").isNotNull()).dropDuplicates(
         ["run_id", "epoch", "metric"])
     return early_stop_report(m, patience)
+
+
+def tree_regressors(spark: SparkSession, root: str, family: str = "forest", seed: int = 0,
+                    report_dir: str | None = None) -> DataFrame:
+    """Random-forest (or boosted) regression with imputed features; predictions for every test row.
+
+    Reports the MSE on a hashed 20% hold-out of the training rows, next to the
+    target's variance, as JSON under ``report_dir``.
+    """
+    from quarry.learn.linear import tree_regressor
+
+    data = rows(spark, root)
+    train = training(spark, root)
+    hold = F.abs(F.hash("row_id", F.lit(seed))) % 5 == 0
+    pipe = tree_regressor(FEATURES, TARGET, family, seed)
+    m = pipe.fit(train.where(~hold))
+    ev = m.transform(train.where(hold)).agg(F.avg(F.pow(F.col("prediction") - F.col(TARGET), 2)).alias("mse"),
+                                            F.var_pop(TARGET).alias("var")).first()
+    out = report_dir or scratch_path(spark, "tree-regressor")
+    os.makedirs(out, exist_ok=True)
+    with open(os.path.join(out, "holdout.json"), "w") as fh:
+        json.dump({"holdout_mse": ev["mse"], "target_variance": ev["var"]}, fh)
+    full = pipe.fit(train)
+    return full.transform(data.where(F.col("split") == "test")).select("row_id", "prediction").where(
+        F.col("prediction").isNotNull())
+
+
+def weighted_logistic(spark: SparkSession, root: str, pos_weight: float = 5.0, report_dir: str | None = None) -> DataFrame:
+    """Probability of a positive target per test row from a logistic model with positives weighted.
+
+    The label is ``target > 0`` on training rows with all features present.
+    Training log-loss with and without the weights is written as JSON.
+    """
+    from quarry.learn.linear import positive_probability, weighted_logistic as fit
+
+    data = rows(spark, root)
+    train = R.complete_rows(training(spark, root), FEATURES, TARGET).withColumn(
+        "_y", (F.col(TARGET) > 0).cast("double"))
+    model = fit(train, FEATURES, "_y", pos_weight)
+    tr = positive_probability(model.transform(train))
+    p = F.least(F.greatest(F.col("p"), F.lit(1e-15)), F.lit(1 - 1e-15))
+    ll = -(F.col("_y") * F.log(p) + (1 - F.col("_y")) * F.log(1 - p))
+    w = F.when(F.col("_y") == 1, F.lit(pos_weight)).otherwise(F.lit(1.0))
+    st = tr.agg(F.avg(ll).alias("plain"), (F.sum(ll * w) / F.sum(w)).alias("weighted"), F.avg("p").alias("mean_p")).first()
+    out = report_dir or scratch_path(spark, "weighted-logistic")
+    os.makedirs(out, exist_ok=True)
+    with open(os.path.join(out, "train_logloss.json"), "w") as fh:
+        json.dump({"logloss": st["plain"], "weighted_logloss": st["weighted"], "mean_p": st["mean_p"],
+                   "pos_weight": pos_weight}, fh)
+    test = R.complete_rows(data.where(F.col("split") == "test").withColumn("_t", F.lit(0.0)), FEATURES, "_t")
+    return positive_probability(model.transform(test)).select("row_id", "p")
