@@ -155,7 +155,7 @@ def execute_specs(status: DataFrame, cells: DataFrame) -> DataFrame:
         as_int(F.col("c")[0]).alias("col"),
         as_int(F.col("c")[1]).alias("op"),
         F.col("c")[2].alias("val"),
-        (F.element_at("types", as_int(F.col("c")[0]) + 1) == "real").alias("is_real"),
+        (F.try_element_at("types", as_int(F.col("c")[0]) + 1) == "real").alias("is_real"),
     ).withColumn("val_num", F.when(F.col("val").rlike(PLAIN_NUMBER), F.col("val").try_cast("double")))
 
     hits = (
@@ -181,7 +181,7 @@ def execute_specs(status: DataFrame, cells: DataFrame) -> DataFrame:
         "pos",
         F.col("p.col").alias("col"),
         F.col("p.agg").alias("agg"),
-        (F.element_at("types", F.col("p.col") + 1) == "real").alias("is_real"),
+        (F.try_element_at("types", F.col("p.col") + 1) == "real").alias("is_real"),
     )
 
     selected = rows.join(pairs.drop("table_id"), "question_id").join(

@@ -237,3 +237,136 @@ WHERE rank <= 1000
 def head_rows(spark: SparkSession, root: str, n: int = 1000) -> DataFrame:
     """The first ``n`` questions of each split by id."""
     return T.head_rows(questions(spark, root), n)
+
+
+# --- Learning specs ------------------------------------------------------------
+
+
+def spec_frames(spark: SparkSession, root: str):
+    """Question and column feature frames, checkpointed once for every slot model."""
+    from quarry.learn import spec_model as SM
+    from quarry.session import cut_lineage
+
+    qf = cut_lineage(SM.question_frame(questions(spark, root), catalog(spark, root)))
+    cf = cut_lineage(SM.column_frame(qf, cells(spark, root)))
+    return qf, cf
+
+
+def _logic_form_accuracy(pred: DataFrame, qf_val: DataFrame) -> float:
+    gold = gold_specs(qf_val).drop("table_id")
+    p = pred.select("question_id", *[F.col(c).alias(f"p_{c}") for c in ["sel", "agg", "conds", "cond_conn_op"]])
+    acc = Q.slot_accuracy(Q.slot_flags(gold, p)).where(F.col("slot") == "all").first()
+    return float(acc["accuracy"]) if acc and acc["accuracy"] is not None else 0.0
+
+
+def fit_spec_model(spark: SparkSession, root: str, candidates=((25, 1e-3), (80, 1e-3)), model_dir: str | None = None):
+    """Fit the slot models for each (iterations, regularisation) candidate on training questions,
+    keep the one with the best validation logic-form accuracy and save it.
+
+    Returns (models, frames, report, path).
+    """
+    from quarry.learn import spec_model as SM
+
+    qf, cf = spec_frames(spark, root)
+    train_q, train_c = qf.where(F.col("split") == "train"), cf.where(F.col("split") == "train")
+    val_q, val_c = qf.where(F.col("split") == "val"), cf.where(F.col("split") == "val")
+    best = None
+    report = []
+    for iters, reg in candidates:
+        models = SM.fit_slots(train_q, train_c, iters, reg)
+        pred = SM.decode_specs(SM.slot_scores(models, val_q, val_c), val_c, val_q)
+        lf = _logic_form_accuracy(pred, val_q)
+        report.append({"max_iter": iters, "reg": reg, "val_logic_form_accuracy": lf})
+        if best is None or lf > best[0]:
+            best = (lf, models)
+    path = model_dir or scratch_path(spark, "spec-model")
+    SM.save_models(best[1], path)
+    return best[1], (qf, cf), report, path
+
+
+def _predict(models, frames, split: str) -> DataFrame:
+    from quarry.learn import spec_model as SM
+
+    qf, cf = frames
+    q, c = qf.where(F.col("split") == split), cf.where(F.col("split") == split)
+    return SM.decode_specs(SM.slot_scores(models, q, c), c, q)
+
+
+def predict_specs(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted spec of every validation question with a known table."""
+    models, frames, _, _ = fit_spec_model(spark, root, candidates=((40, 1e-3),))
+    return _predict(models, frames, "val")
+
+
+def table_qa_predict_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Learn specs, keep the best model on validation, reload it and write test predictions as JSON lines.
+
+    Writes ``report.json`` (validation logic-form accuracy per candidate and
+    per slot for the chosen model) and ``predictions`` (JSON lines, non-ASCII
+    kept) under ``out_dir``.
+    """
+    import json
+
+    from quarry.learn import spec_model as SM
+
+    out = out_dir or scratch_path(spark, "qa-predict")
+    _, frames, report, path = fit_spec_model(spark, root, model_dir=os.path.join(out, "model"))
+    models = SM.load_models(path)
+    val_pred = _predict(models, frames, "val")
+    qf_val = frames[0].where(F.col("split") == "val")
+    p = val_pred.select("question_id", *[F.col(c).alias(f"p_{c}") for c in ["sel", "agg", "conds", "cond_conn_op"]])
+    slots = {r["slot"]: r["accuracy"] for r in Q.slot_accuracy(Q.slot_flags(gold_specs(qf_val).drop("table_id"), p)).collect()}
+    os.makedirs(out, exist_ok=True)
+    with open(os.path.join(out, "report.json"), "w") as fh:
+        json.dump({"candidates": report, "chosen_validation_slots": slots}, fh, indent=1)
+    test = _predict(models, frames, "test")
+    test.write.mode("overwrite").json(os.path.join(out, "predictions"))
+    schema = "question_id bigint, sel array<int>, agg array<int>, cond_conn_op int, conds array<array<string>>"
+    return spark.read.schema(schema).json(os.path.join(out, "predictions"))
+
+
+def score_with_saved_model(spark: SparkSession, root: str) -> DataFrame:
+    """Test predictions of the saved best model after reloading; they must equal those before saving."""
+    from quarry.learn import spec_model as SM
+
+    models, frames, _, path = fit_spec_model(spark, root)
+    before = _predict(models, frames, "test")
+    after = _predict(SM.load_models(path), frames, "test")
+    cols = ["question_id", "sel", "agg", "cond_conn_op", "conds"]
+    diff = before.select(*cols).exceptAll(after.select(*cols)).count() + after.select(*cols).exceptAll(
+        before.select(*cols)).count()
+    if diff:
+        raise AssertionError(f"reloaded model differs on {diff} rows")
+    return after
+
+
+def _val_scores(spark: SparkSession, root: str):
+    from quarry.learn import spec_model as SM
+
+    models, (qf, cf), _, _ = fit_spec_model(spark, root, candidates=((40, 1e-3),))
+    q, c = qf.where(F.col("split") == "val"), cf.where(F.col("split") == "val")
+    return SM.slot_scores(models, q, c), q, c
+
+
+def decode_specs(spark: SparkSession, root: str) -> DataFrame:
+    """Specs of validation questions decoded from the long slot-score table."""
+    from quarry.learn import spec_model as SM
+
+    scores, q, c = _val_scores(spark, root)
+    return SM.decode_specs(scores, c, q)
+
+
+def top_k_columns(spark: SparkSession, root: str) -> DataFrame:
+    """The k best selected-column candidates per validation question, k from the count slot."""
+    from quarry.learn import spec_model as SM
+
+    scores, _, _ = _val_scores(spark, root)
+    return SM.top_k_columns(scores)
+
+
+def slot_loss(spark: SparkSession, root: str) -> DataFrame:
+    """Per-slot cross-entropy of validation slot scores against gold specs."""
+    from quarry.learn import spec_model as SM
+
+    scores, q, _ = _val_scores(spark, root)
+    return SM.slot_loss(scores, q)
