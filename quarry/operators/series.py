@@ -317,6 +317,22 @@ def peak_count(samples: DataFrame, keys: Sequence[str] = ("split", "fragment_id"
     series = m.where(F.col("_seen") == 1).withColumn("_i", F.row_number().over(w) - 1).select(
         *keys, "_i", F.round("mean5", 9).alias("x")
     )
+    all_frags = samples.select(*keys).distinct()
+    counted = count_peaks(series, keys, distance)
+    return all_frags.join(counted, keys, "left").select(
+        *keys, F.coalesce(F.col("peaks"), F.when(F.col("_has").isNull(), F.lit(0))).cast("int").alias("peaks"))
+
+
+def count_peaks(series: DataFrame, keys: Sequence[str], distance: int = 3) -> DataFrame:
+    """Peaks of ordered series ``(keys, _i, x)``: one row per series with ``peaks`` (null if ``x`` has a null).
+
+    Local maxima exclude the ends; a flat top counts once at its middle
+    (rounded down). Peaks are then kept from the tallest down, the earlier
+    winning among equal heights, dropping others closer than ``distance``.
+    """
+    if distance != 3:
+        raise ValueError("count_peaks supports the distance of 3 samples")
+    keys = list(keys)
     frag = series.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_len"), F.count_if(F.col("x").isNull()).alias("_nulls")
     )
@@ -359,17 +375,10 @@ def peak_count(samples: DataFrame, keys: Sequence[str] = ("split", "fragment_id"
         ~((F.col("_up_l") & (F.col("_run_l") % 2 == 1)) | (F.col("_up_r") & (F.col("_run_r") % 2 == 1)))
     )
     counts = kept.groupBy(*keys).agg(F.count(F.lit(1)).alias("_peaks"))
-    all_frags = samples.select(*keys).distinct()
-    return (
-        all_frags.join(frag, keys, "left")
-        .join(counts, keys, "left")
-        .select(
-            *keys,
-            F.when(F.col("_nulls") > 0, F.lit(None).cast("int"))
-            .otherwise(F.coalesce(F.col("_peaks"), F.lit(0)).cast("int"))
-            .alias("peaks"),
-        )
-    )
+    return frag.join(counts, keys, "left").select(
+        *keys, F.lit(True).alias("_has"),
+        F.when(F.col("_nulls") > 0, F.lit(None).cast("int"))
+        .otherwise(F.coalesce(F.col("_peaks"), F.lit(0)).cast("int")).alias("peaks"))
 
 
 def head_per_fragment(samples: DataFrame, keys: Sequence[str] = ("split", "fragment_id"), n: int = 60) -> DataFrame:
