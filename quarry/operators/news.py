@@ -35,7 +35,7 @@ def filter_title_date(articles: DataFrame, digit_boundary: bool = False) -> Data
     if not digit_boundary:
         return articles.where(F.coalesce(F.instr("title", day) > 0, F.lit(False)))
     pattern = F.concat(F.lit("(^|[^0-9])"), day)
-    return articles.where(F.coalesce(F.col("title").rlike(pattern), F.lit(False)))
+    return articles.where(F.coalesce(F.rlike(F.col("title"), pattern), F.lit(False)))
 
 
 def with_lexicon_tags(articles: DataFrame) -> DataFrame:
