@@ -286,3 +286,8 @@ def weighted_logistic(spark: SparkSession, root: str, pos_weight: float = 5.0, r
                    "pos_weight": pos_weight}, fh)
     test = R.complete_rows(data.where(F.col("split") == "test").withColumn("_t", F.lit(0.0)), FEATURES, "_t")
     return positive_probability(model.transform(test)).select("row_id", "p")
+
+
+def pairwise_bins(spark: SparkSession, root: str, bins: int = 10) -> DataFrame:
+    """2-D bin counts of every column pair (10 equal-width bins per column) for scatter matrices."""
+    return R.pairwise_bins(rows(spark, root), [*FEATURES, TARGET], bins)

@@ -370,3 +370,9 @@ def slot_loss(spark: SparkSession, root: str) -> DataFrame:
 
     scores, q, _ = _val_scores(spark, root)
     return SM.slot_loss(scores, q)
+
+
+def embed_token_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Id mode of token embedding: 0 unknown, 1 begin, 2 end, else 3 + the token's code-point rank."""
+    vec = read_table(spark, root, "char_vectors", ["token"])
+    return T.token_ids(questions(spark, root), vec)
