@@ -102,10 +102,18 @@ def out_of_fold(features: DataFrame, names: Sequence[str], folds: DataFrame, k:
         "label", F.col("behavior_id").cast("double"))
     test = data.where(F.col("split") == "test")
     preds, accs, imps = [], [], []
+
+    def fit_fold(f: int):
+        return fit_predict(train.where(F.col("fold") != f), train.where(F.col("fold") == f), family, seed)
+
+    # Fold fits are independent Spark jobs; submitting them together keeps the cluster busy.
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=k) as pool:
+        fitted = list(pool.map(fit_fold, range(k)))
     for f in range(k):
         fit_rows = train.where(F.col("fold") != f)
-        held = train.where(F.col("fold") == f)
-        model, held_p = fit_predict(fit_rows, held, family, seed)
+        model, held_p = fitted[f]
         _, test_p = fit_predict(fit_rows, test, family, seed) if family != "forest" else (model, model.transform(
             test).withColumn("probability", padded_probability()))
         hp = held_p.select(F.lit(f).alias("fold"), F.lit("train").alias("split"), "fragment_id", "probability",

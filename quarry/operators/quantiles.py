@@ -1,13 +1,14 @@
-"""Exact grouped quantiles that do not gather a group into one task.
-
-Spark's ``percentile`` aggregate keeps every distinct value of a group in one
-buffer, and a window ordered within a group sorts the whole group in one task.
-Both break down when one key holds a large share of the rows. Here the rows
-are range-partitioned on ``(group, value)`` instead, so a hot group is spread
-over many sorted partitions; each row gets its global position from per
-partition counts, and only the rows at the order statistics a quantile needs
-are kept. Interpolation is linear between order statistics (the ``(n-1)*q``
-rule), which equals pandas' default and DuckDB's ``quantile_cont``.
+"""Exact grouped quantiles that never gather an oversized group into one task.
+
+Spark's ``percentile`` aggregate keeps every value of a group in one buffer,
+and a window ordered within a group sorts the whole group in one task. Both
+break down when one key holds a large share of the rows. Groups are therefore
+counted first: bounded groups use ``percentile``, and oversized ones are
+range-partitioned on ``(group, value)`` so a hot group is spread over many
+sorted partitions; each row gets its global position from per-partition
+counts, and only the rows at the order statistics a quantile needs are kept.
+Interpolation is linear between order statistics (the ``(n-1)*q`` rule),
+which equals pandas' default and DuckDB's ``quantile_cont``.
 """
 
 from __future__ import annotations
@@ -50,11 +51,50 @@ def exact_quantiles(
     group_cols: Sequence[str],
     value_col: str,
     qs: Sequence[float],
+    max_group_in_memory: int = 1_000_000,
 ) -> DataFrame:
     """Linearly interpolated quantiles of ``value_col`` per group.
 
     Nulls are ignored. Returns ``group_cols + [q, value]`` with one row per
     group that has at least one value and per ``q``.
+
+    Groups are first counted (partial aggregation). Groups of at most
+    ``max_group_in_memory`` values use Spark's exact ``percentile`` aggregate,
+    whose buffer is then bounded; larger groups go through
+    :func:`ranked_quantiles`, which never holds a group in one task. The set
+    of oversized groups is at most rows / ``max_group_in_memory`` keys, so it
+    is broadcast when that count is small and joined normally otherwise.
+    """
+    group_cols = list(group_cols)
+    vals = df.where(F.col(value_col).isNotNull()).select(*group_cols, F.col(value_col).alias("_v"))
+    counts = vals.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
+    hot = counts.where(F.col("_n") > max_group_in_memory).select(*group_cols)
+    n_hot = hot.count()
+    q_list = [float(q) for q in qs]
+    q_array = F.array(*[F.lit(q) for q in q_list])
+    if n_hot:
+        hot = F.broadcast(hot) if n_hot <= 100_000 else hot
+        small = vals.join(hot, group_cols, "left_anti")
+    else:
+        small = vals
+    exact = small.groupBy(*group_cols).agg(F.percentile("_v", q_array).alias("_qv")).select(
+        *group_cols, F.inline(F.arrays_zip(q_array.alias("q"), F.col("_qv").alias("value"))))
+    if not n_hot:
+        return exact
+    big = ranked_quantiles(vals.join(hot, group_cols, "left_semi"), group_cols, "_v", q_list)
+    return exact.unionByName(big)
+
+
+def ranked_quantiles(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    value_col: str,
+    qs: Sequence[float],
+) -> DataFrame:
+    """Exact quantiles from global positions of the rows sorted by ``(group, value)``.
+
+    A hot group is spread over many range partitions; only the rows at the
+    needed order statistics are picked out and interpolated.
     """
     group_cols = list(group_cols)
     vals = df.where(F.col(value_col).isNotNull()).select(*group_cols, F.col(value_col).alias("_v"))

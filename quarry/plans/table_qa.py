@@ -135,10 +135,16 @@ def execution_comparison(spark: SparkSession, root: str) -> DataFrame:
     qs = _val_questions(spark, root)
     cat = catalog(spark, root)
     c = cells(spark, root)
-    gold = Q.execute_specs(Q.spec_status(gold_specs(qs), cat), c)
     pred_specs = read_table(spark, root, "spec_predictions", ["question_id", "sel", "agg", "cond_conn_op", "conds"]).join(
         qs.select("question_id", "table_id"), "question_id")
-    pred = Q.execute_specs(Q.spec_status(pred_specs, cat), c)
+    # Gold and predicted specs go through one executor pass, told apart by the key's lowest bit.
+    both = gold_specs(qs).withColumn("question_id", F.col("question_id") * 2).unionByName(
+        pred_specs.withColumn("question_id", F.col("question_id") * 2 + 1))
+    res = Q.execute_specs(Q.spec_status(both, cat), c)
+    side = F.col("question_id") % 2
+    res = res.withColumn("_side", side).withColumn("question_id", F.floor(F.col("question_id") / 2).cast("long"))
+    gold = res.where(F.col("_side") == 0).drop("_side")
+    pred = res.where(F.col("_side") == 1).drop("_side")
     return Q.compare_results(gold, pred, qs)
 
 

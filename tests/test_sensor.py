@@ -123,7 +123,10 @@ def test_exact_quantiles_with_hot_group(spark):
     rnd = random.Random(1)
     rows = [("hot", rnd.random()) for _ in range(3000)] + [(f"g{i}", rnd.random()) for i in range(300)]
     df = spark.createDataFrame(rows, "g string, v double").repartition(7)
-    got = {(r["g"], r["q"]): r["value"] for r in exact_quantiles(df, ["g"], "v", [0.02, 0.5, 0.98]).collect()}
+    got = {(r["g"], r["q"]): r["value"]
+           for r in exact_quantiles(df, ["g"], "v", [0.02, 0.5, 0.98], max_group_in_memory=1000).collect()}
+    small = [v for g, v in rows if g == "g7"]
+    assert math.isclose(got[("g7", 0.5)], float(np.quantile(small, 0.5)), rel_tol=1e-12)
     hot = np.array([v for g, v in rows if g == "hot"])
     for q in (0.02, 0.5, 0.98):
         assert math.isclose(got[("hot", q)], float(np.quantile(hot, q)), rel_tol=1e-12)
