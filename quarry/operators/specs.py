@@ -162,7 +162,7 @@ def execute_specs(status: DataFrame, cells: DataFrame) -> DataFrame:
         conds.join(cells, ["table_id", "col"])
         .where(_cond_holds(F.col("op"), F.col("is_real"), F.col("num"), F.col("text"), F.col("val"), F.col("val_num")))
         .groupBy("question_id", "row_id")
-        .agg(F.count_distinct("ci").alias("hits"))
+        .agg(F.count(F.lit(1)).alias("hits"))
     )
     rows = hits.join(meta, "question_id").where(
         F.when(F.col("conn") == 2, F.col("hits") >= 1).otherwise(F.col("hits") == F.col("n_conds"))

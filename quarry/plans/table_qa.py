@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import specs as Q
 from quarry.operators import tokens as T
-from quarry.session import read_table, scratch_path
+from quarry.session import cut_lineage, read_table, scratch_path
 
 
 def catalog(spark: SparkSession, root: str) -> DataFrame:
@@ -140,7 +140,9 @@ def execution_comparison(spark: SparkSession, root: str) -> DataFrame:
     # Gold and predicted specs go through one executor pass, told apart by the key's lowest bit.
     both = gold_specs(qs).withColumn("question_id", F.col("question_id") * 2).unionByName(
         pred_specs.withColumn("question_id", F.col("question_id") * 2 + 1))
-    res = Q.execute_specs(Q.spec_status(both, cat), c)
+    # Statuses and answers are read several times below; materialise each once.
+    status = cut_lineage(Q.spec_status(both, cat))
+    res = cut_lineage(Q.execute_specs(status, c))
     side = F.col("question_id") % 2
     res = res.withColumn("_side", side).withColumn("question_id", F.floor(F.col("question_id") / 2).cast("long"))
     gold = res.where(F.col("_side") == 0).drop("_side")
