@@ -24,6 +24,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import cut_lineage
+
 PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 LEADING_NUMBER = r"^\s*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?)"
 AGG_NONE, AGG_AVG, AGG_MAX, AGG_MIN, AGG_COUNT, AGG_SUM = range(6)
@@ -139,7 +141,8 @@ def execute_specs(status: DataFrame, cells: DataFrame) -> DataFrame:
     matching row.
     """
     cells = cells.select("table_id", "row_id", "col", "text", "num")
-    ok = status.where(F.col("status") == "ok")
+    # The valid specs and, below, their matching rows feed several branches; each is materialised once.
+    ok = cut_lineage(status.where(F.col("status") == "ok"))
     meta = ok.select(
         "question_id",
         "table_id",
@@ -167,6 +170,7 @@ def execute_specs(status: DataFrame, cells: DataFrame) -> DataFrame:
     rows = hits.join(meta, "question_id").where(
         F.when(F.col("conn") == 2, F.col("hits") >= 1).otherwise(F.col("hits") == F.col("n_conds"))
     ).select("question_id", "table_id", "row_id", "has_agg")
+    rows = cut_lineage(rows)
 
     pairs = ok.select(
         "question_id",
