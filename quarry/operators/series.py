@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.sensor import ALL_CHANNELS, RAW_CHANNELS, derived_channel_columns
+from quarry.operators.ordered import lag_difference, trailing_mean
 from quarry.operators.quantiles import approx_quantiles, exact_quantiles
 from quarry.session import read_table
 
@@ -270,25 +271,20 @@ def time_window(keys: Sequence[str]) -> Window:
 
 def first_difference(samples: DataFrame, keys: Sequence[str] = ("fragment_id",),
                      channels: Sequence[str] = RAW_CHANNELS) -> DataFrame:
-    """Each sample's value minus the previous sample's, per fragment; the first sample gets null."""
-    w = time_window(keys)
-    return samples.select(
-        "sample_id", *keys, *[(F.col(c) - F.lag(c).over(w)).alias(f"d_{c}") for c in channels]
-    )
+    """Each sample's value minus the previous sample's, per fragment; the first sample gets null.
+
+    Built on global positions (see :mod:`quarry.operators.ordered`), so a
+    recording of any size is spread over many tasks.
+    """
+    return lag_difference(samples, list(keys), ["time_point", "sample_id"], ["sample_id"], list(channels)).select(
+        "sample_id", *keys, *[f"d_{c}" for c in channels])
 
 
 def rolling_mean5(samples: DataFrame, keys: Sequence[str] = ("fragment_id",)) -> DataFrame:
     """Trailing five-sample mean of the gravity-inclusive norm, null unless all five values exist."""
-    w = time_window(keys)
-    frame = w.rowsBetween(-4, 0)
     accg = derived_channel_columns()["accg"]
     s = samples.select("sample_id", *keys, "time_point", accg.alias("accg"))
-    return s.select(
-        "sample_id",
-        *keys,
-        "time_point",
-        F.when(F.count("accg").over(frame) == 5, F.avg("accg").over(frame)).alias("mean5"),
-    )
+    return trailing_mean(s, list(keys), ["time_point", "sample_id"], ["sample_id", "time_point"], "accg", 5, "mean5")
 
 
 def peak_count(samples: DataFrame, keys: Sequence[str] = ("split", "fragment_id"), distance: int = 3) -> DataFrame:
