@@ -178,3 +178,16 @@ def test_folds_are_balanced(spark, root):
     sizes = folds.groupBy("behavior_id", "fold").count().groupBy("behavior_id").agg(
         (F.max("count") - F.min("count")).alias("d"))
     assert sizes.where(F.col("d") > 1).count() == 0
+
+
+def test_feature_store_versions(spark, root):
+    import tempfile
+
+    from quarry.sources.feature_store import latest, versions
+
+    base = tempfile.mkdtemp(prefix="features-")
+    out = sensor.sensor_feature_table(spark, root, base)
+    assert versions(spark, base) == [1, 2]
+    v1 = spark.read.parquet(f"{base}/v=00001")
+    assert set(r["stat"] for r in v1.select("stat").distinct().collect()) == set(sensor.BASE_STATS)
+    assert latest(spark, base).count() == out.count() == v1.count() * 13 // 6
