@@ -59,3 +59,103 @@ def trailing_mean(df: DataFrame, keys: Sequence[str], order: Sequence[str], carr
         complete = complete & p.isNotNull()
         total = total + p
     return f.select(*keys, *carry, F.when(complete, total / width).alias(out))
+
+
+def neighbours(pos: DataFrame, keys: Sequence[str], cols: Sequence[str], offsets: Sequence[int]) -> DataFrame:
+    """For rows with a global ``_pos``, the values of the same-series rows ``d`` places earlier.
+
+    Adds ``<col>__<d>`` for each ``d`` in ``offsets`` (``d`` may be negative: a
+    later row; named ``m<|d|>``); null when that row is outside the series.
+    Copies are grouped by (target position, series keys), a uniform shuffle.
+    """
+    keys, cols = list(keys), list(cols)
+    offs = sorted({0, *offsets})
+    name = lambda d: f"{d}" if d >= 0 else f"m{-d}"
+    copies = pos.select(*keys, "_pos", *cols, F.explode(F.array(*[F.lit(d) for d in offs])).alias("_d")).withColumn(
+        "_t", F.col("_pos") + F.col("_d"))
+    aggs = [F.max(F.when(F.col("_d") == 0, F.col(c))).alias(c) for c in cols]
+    aggs += [F.max(F.when(F.col("_d") == d, F.col(c))).alias(f"{c}__{name(d)}") for c in cols for d in offs if d != 0]
+    aggs += [F.max((F.col("_d") == 0).cast("int")).alias("_self")]
+    for d in offs:
+        if d != 0:
+            aggs.append(F.max(F.when(F.col("_d") == d, F.lit(1))).alias(f"_has__{name(d)}"))
+    out = copies.groupBy(F.col("_t").alias("_pos"), *keys).agg(*aggs)
+    return out.where(F.col("_self") == 1).drop("_self")
+
+
+def running_max(pos: DataFrame, value: Column, out: str, reverse: bool = False, bucket: int = 1 << 20) -> DataFrame:
+    """Running maximum of ``value`` along the global ``_pos`` order (from the end when ``reverse``).
+
+    Positions are cut into buckets of ``bucket`` consecutive positions: a
+    window within each bucket (bounded size, whatever the series) plus the
+    maximum of all earlier buckets, whose list has one row per bucket.
+    """
+    from pyspark.sql import Window
+
+    b = pos.withColumn("_v", value).withColumn("_b", F.floor(F.col("_pos") / bucket))
+    order = F.col("_pos").desc() if reverse else F.col("_pos")
+    inner = F.max("_v").over(Window.partitionBy("_b").orderBy(order).rowsBetween(Window.unboundedPreceding, 0))
+    b = b.withColumn("_in", inner)
+    per = b.groupBy("_b").agg(F.max("_v").alias("_bm"))
+    border = F.col("_b").desc() if reverse else F.col("_b")
+    # One row per bucket of a million positions: the unpartitioned window is bounded by rows / bucket.
+    carry = per.select("_b", F.max("_bm").over(Window.orderBy(border).rowsBetween(Window.unboundedPreceding, -1))
+                       .alias("_carry"))
+    return b.join(F.broadcast(carry), "_b").withColumn(out, F.greatest("_in", "_carry")).drop("_v", "_b", "_in", "_carry")
+
+
+def count_peaks_by_position(series: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
+                            distance: int = 3) -> DataFrame:
+    """Peaks of each series ``(keys, order..., value)`` without grouping a series into one task.
+
+    Leading nulls of a series are dropped; a null after them makes the count
+    null. Runs of equal values are found with running maxima of run starts
+    and ends, candidates are runs higher than both neighbouring runs (ends
+    excluded) placed at their middle, and the distance rule keeps peaks from
+    the tallest down: on chains of peaks closer than ``distance`` a peak
+    survives unless its higher neighbour does, which depends only on the
+    parity of the run of rising priorities, again a running maximum.
+    """
+    if distance != 3:
+        raise ValueError("count_peaks_by_position supports the distance of 3 samples")
+    keys = list(keys)
+    neg = F.lit(-1).cast("long")
+    p = global_positions(series.select(*keys, *order, F.col(value).alias("x")), [*keys, *order])
+    p = neighbours(p, keys, ["x"], [1, -1])
+    # Series start (first row of its keys) and the first non-null value.
+    p = p.withColumn("_first", F.col("_has__1").isNull())
+    p = running_max(p, F.when(F.col("_first"), F.col("_pos")).otherwise(neg), "_kstart")
+    p = running_max(p, F.when(F.col("x").isNotNull(), F.col("_pos")).otherwise(neg), "_lastval")
+    # Last non-null position strictly before each row (the previous row's value is known from its copy).
+    prev_val = F.when(F.col("_has__1").isNotNull() & F.col("x__1").isNotNull(), F.col("_pos") - 1).otherwise(neg)
+    p = running_max(p, prev_val, "_prevval")
+    s = p.where(F.col("_lastval") >= F.col("_kstart"))
+    frag = s.groupBy(*keys).agg(F.count_if(F.col("x").isNull()).alias("_nulls"))
+    # Neighbours inside the trimmed series: the previous row counts only after the leading nulls.
+    s = s.withColumn("_prev_in", F.col("_has__1").isNotNull() & (F.col("_prevval") >= F.col("_kstart")))
+    s = s.withColumn("_next_in", F.col("_has__m1").isNotNull())
+    start = ~F.col("_prev_in") | ~F.col("x__1").eqNullSafe(F.col("x"))
+    end = ~F.col("_next_in") | ~F.col("x__m1").eqNullSafe(F.col("x"))
+    s = running_max(s, F.when(start, F.col("_pos")).otherwise(neg), "_rs")
+    s = running_max(s, F.when(end, -F.col("_pos")).otherwise(F.lit(None).cast("long")), "_re_neg", reverse=True)
+    runs = s.groupBy(*keys, "_rs").agg(
+        F.max(-F.col("_re_neg")).alias("_re"),
+        F.max(F.when(F.col("_pos") == F.col("_rs"), F.when(F.col("_prev_in"), F.col("x__1")))).alias("_prev"),
+        F.max(F.when(F.col("_pos") == -F.col("_re_neg"), F.when(F.col("_next_in"), F.col("x__m1")))).alias("_next"),
+        F.max(F.when(F.col("_pos") == F.col("_rs"), F.col("x"))).alias("h"))
+    cand = runs.where((F.col("_prev") < F.col("h")) & (F.col("_next") < F.col("h"))).select(
+        *keys, F.floor((F.col("_rs") + F.col("_re")) / 2).cast("long").alias("at"), "h")
+    c = global_positions(cand, [*keys, "at"])
+    c = neighbours(c, keys, ["at", "h"], [1, -1])
+    left_hi = (F.col("at") - F.col("at__1") < distance) & (F.col("h__1") >= F.col("h"))
+    right_hi = (F.col("at__m1") - F.col("at") < distance) & (F.col("h__m1") > F.col("h"))
+    c = c.withColumn("_up_l", F.coalesce(left_hi, F.lit(False))).withColumn("_up_r", F.coalesce(right_hi, F.lit(False)))
+    c = running_max(c, F.when(~F.col("_up_l"), F.col("_pos")).otherwise(neg), "_lf")
+    c = running_max(c, F.when(~F.col("_up_r"), -F.col("_pos")).otherwise(F.lit(None).cast("long")), "_rf_neg", reverse=True)
+    run_l = F.col("_pos") - F.col("_lf")
+    run_r = -F.col("_rf_neg") - F.col("_pos")
+    kept = c.where(~((F.col("_up_l") & (run_l % 2 == 1)) | (F.col("_up_r") & (run_r % 2 == 1))))
+    counts = kept.groupBy(*keys).agg(F.count(F.lit(1)).alias("_peaks"))
+    return frag.join(counts, keys, "left").select(
+        *keys, F.when(F.col("_nulls") > 0, F.lit(None).cast("int"))
+        .otherwise(F.coalesce(F.col("_peaks"), F.lit(0)).cast("int")).alias("peaks"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.sensor import ALL_CHANNELS, RAW_CHANNELS, derived_channel_columns
-from quarry.operators.ordered import lag_difference, trailing_mean
+from quarry.operators.ordered import count_peaks_by_position, lag_difference, trailing_mean
 from quarry.operators.quantiles import approx_quantiles, exact_quantiles
 from quarry.session import read_table
 
@@ -294,29 +294,19 @@ def peak_count(samples: DataFrame, keys: Sequence[str] = ("split", "fragment_id"
     values rounded to 9 decimals; a null after the lead makes the count null.
     A flat top counts once, at its middle rounded down; ends never count.
     Peaks are then kept from the tallest down (the earlier wins among equal
-    heights), dropping any other within ``distance - 1`` positions of a kept one.
-
-    Neighbouring peaks are at least two positions apart, so with the default
-    distance only peaks exactly two apart conflict, forming chains. On a
-    chain, a peak survives unless its higher-priority neighbour survives, and
-    that neighbour survives exactly when the run of rising priorities beyond it
-    has even length; both runs are computed with window functions, so no
-    fragment is ever collected into one row.
+    heights), dropping any other within ``distance - 1`` positions of a kept
+    one. Everything runs on global positions
+    (:func:`quarry.operators.ordered.count_peaks_by_position`), so a long
+    recording is spread over many tasks.
     """
-    if distance != 3:
-        raise ValueError("peak_count supports the distance of 3 samples")
     keys = list(keys)
     m = rolling_mean5(samples, keys)
-    w = time_window(keys)
-    m = m.withColumn("_seen", F.max(F.col("mean5").isNotNull().cast("int")).over(
-        w.rowsBetween(Window.unboundedPreceding, 0)))
-    series = m.where(F.col("_seen") == 1).withColumn("_i", F.row_number().over(w) - 1).select(
-        *keys, "_i", F.round("mean5", 9).alias("x")
-    )
+    series = m.select(*keys, "time_point", "sample_id", F.round("mean5", 9).alias("x"))
+    counted = count_peaks_by_position(series, keys, ["time_point", "sample_id"], "x", distance).withColumn(
+        "_has", F.lit(True))
     all_frags = samples.select(*keys).distinct()
-    counted = count_peaks(series, keys, distance)
     return all_frags.join(counted, keys, "left").select(
-        *keys, F.coalesce(F.col("peaks"), F.when(F.col("_has").isNull(), F.lit(0))).cast("int").alias("peaks"))
+        *keys, F.when(F.col("_has").isNull(), F.lit(0)).otherwise(F.col("peaks")).cast("int").alias("peaks"))
 
 
 def count_peaks(series: DataFrame, keys: Sequence[str], distance: int = 3) -> DataFrame:

@@ -191,3 +191,28 @@ def test_feature_store_versions(spark, root):
     v1 = spark.read.parquet(f"{base}/v=00001")
     assert set(r["stat"] for r in v1.select("stat").distinct().collect()) == set(sensor.BASE_STATS)
     assert latest(spark, base).count() == out.count() == v1.count() * 13 // 6
+
+
+def test_position_peaks_match_brute_force(spark):
+    from quarry.operators.ordered import count_peaks_by_position
+
+    rnd = random.Random(9)
+    rows, expected = [], {}
+    for f in range(80):
+        n = rnd.randint(0, 40)
+        lead = rnd.randint(0, 3)
+        x = [None] * lead + [float(rnd.randint(0, 4)) for _ in range(n)]
+        if rnd.random() < 0.1 and n > 3:
+            x[lead + 2] = None
+        body = x[lead:]
+        expected[f] = None if any(v is None for v in body) else brute_peaks(body)
+        if not x:
+            continue
+        rows += [(f, i, v) for i, v in enumerate(x)]
+    series = spark.createDataFrame(rows, "f long, t long, x double")
+    got = {r["f"]: r["peaks"] for r in count_peaks_by_position(series, ["f"], ["t"], "x").collect()}
+    for f, e in expected.items():
+        if f in got:
+            assert got[f] == e, (f, got[f], e)
+        else:
+            assert e in (0, None) or not any(r[0] == f for r in rows)
