@@ -201,12 +201,8 @@ def execute_specs(status: DataFrame, cells: DataFrame) -> DataFrame:
     plain = selected.where(~F.col("has_agg")).groupBy("question_id", "row_id").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("pos", cell_val.alias("v")))), lambda x: x["v"]).alias("vals")
     )
-    listed = plain.select(
-        "question_id",
-        F.row_number().over(Window.partitionBy("question_id").orderBy("row_id")).cast("int").alias("rank"),
-        F.lit("ok").alias("status"),
-        "vals",
-    )
+    listed = ranked_within(plain, "question_id", "row_id").select(
+        "question_id", F.col("_rank").cast("int").alias("rank"), F.lit("ok").alias("status"), "vals")
 
     # Aggregates: one result row per spec, over its matching rows (possibly none).
     agg_pairs = pairs.join(meta.where(F.col("has_agg")).select("question_id"), "question_id", "left_semi")
@@ -273,6 +269,22 @@ def execute_specs(status: DataFrame, cells: DataFrame) -> DataFrame:
     return listed.unionByName(one_row).unionByName(errors)
 
 
+def ranked_within(df: DataFrame, key: str, order: str) -> DataFrame:
+    """Add ``_rank``: 1-based position of each row within its ``key`` by ``order``.
+
+    Computed from global positions and a running maximum of group starts, so
+    a key with a huge number of rows is ranked by many tasks.
+    """
+    from quarry.operators.ordered import neighbours, running_max
+    from quarry.operators.quantiles import global_positions
+
+    pos = global_positions(df.withColumn("_o", F.col(order)), [key, "_o"])
+    first = neighbours(pos.select(key, "_pos"), [key], [], [1]).select(key, "_pos", F.col("_has__1").isNull().alias("_f"))
+    starts = running_max(first, F.when(F.col("_f"), F.col("_pos")).otherwise(F.lit(-1).cast("long")), "_start")
+    return pos.join(starts.select("_pos", "_start"), "_pos").withColumn(
+        "_rank", F.col("_pos") - F.col("_start") + 1).drop("_pos", "_start", "_o")
+
+
 def result_text(results: DataFrame) -> DataFrame:
     """Results with values as text (numbers in short form)."""
     return results.select("question_id", "rank", "status", F.transform("vals", value_text).alias("vals"))
