@@ -83,25 +83,40 @@ def neighbours(pos: DataFrame, keys: Sequence[str], cols: Sequence[str], offsets
     return out.where(F.col("_self") == 1).drop("_self")
 
 
-def running_max(pos: DataFrame, value: Column, out: str, reverse: bool = False, bucket: int = 1 << 20) -> DataFrame:
-    """Running maximum of ``value`` along the global ``_pos`` order (from the end when ``reverse``).
-
-    Positions are cut into buckets of ``bucket`` consecutive positions: a
-    window within each bucket (bounded size, whatever the series) plus the
-    maximum of all earlier buckets, whose list has one row per bucket.
+def running_max(pos: DataFrame, specs: dict[str, tuple[Column, bool]], bucket: int = 1 << 20) -> DataFrame:
+    """Running maxima along the global ``_pos`` order: ``{out: (value, reverse)}``.
+
+    A reverse maximum runs from the last position backwards. Positions are cut
+    into buckets of ``bucket`` consecutive positions: a window within each
+    bucket (bounded size, whatever the series) plus the maximum over all
+    earlier buckets, whose list has one row per bucket. The input is
+    materialised once, since the windows and the bucket totals both read it.
     """
     from pyspark.sql import Window
 
-    b = pos.withColumn("_v", value).withColumn("_b", F.floor(F.col("_pos") / bucket))
-    order = F.col("_pos").desc() if reverse else F.col("_pos")
-    inner = F.max("_v").over(Window.partitionBy("_b").orderBy(order).rowsBetween(Window.unboundedPreceding, 0))
-    b = b.withColumn("_in", inner)
-    per = b.groupBy("_b").agg(F.max("_v").alias("_bm"))
-    border = F.col("_b").desc() if reverse else F.col("_b")
-    # One row per bucket of a million positions: the unpartitioned window is bounded by rows / bucket.
-    carry = per.select("_b", F.max("_bm").over(Window.orderBy(border).rowsBetween(Window.unboundedPreceding, -1))
-                       .alias("_carry"))
-    return b.join(F.broadcast(carry), "_b").withColumn(out, F.greatest("_in", "_carry")).drop("_v", "_b", "_in", "_carry")
+    from quarry.session import cut_lineage
+
+    names = list(specs)
+    b = pos.select("*", *[specs[n][0].alias(f"_v_{n}") for n in names],
+                   F.floor(F.col("_pos") / bucket).alias("_b"))
+    b = cut_lineage(b)
+    inner = []
+    for n in names:
+        order = F.col("_pos").desc() if specs[n][1] else F.col("_pos")
+        w = Window.partitionBy("_b").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+        inner.append(F.max(f"_v_{n}").over(w).alias(f"_in_{n}"))
+    b = b.select("*", *inner)
+    per = b.groupBy("_b").agg(*[F.max(f"_v_{n}").alias(f"_bm_{n}") for n in names])
+    carries = []
+    for n in names:
+        border = F.col("_b").desc() if specs[n][1] else F.col("_b")
+        # One row per bucket of a million positions: the unpartitioned window is bounded by rows / bucket.
+        carries.append(F.max(f"_bm_{n}").over(Window.orderBy(border).rowsBetween(Window.unboundedPreceding, -1))
+                       .alias(f"_c_{n}"))
+    carry = per.select("_b", *carries)
+    out = b.join(F.broadcast(carry), "_b")
+    out = out.select("*", *[F.greatest(f"_in_{n}", f"_c_{n}").alias(n) for n in names])
+    return out.drop("_b", *[f"_{k}_{n}" for n in names for k in ("v", "in", "c")])
 
 
 def count_peaks_by_position(series: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
@@ -124,11 +139,11 @@ def count_peaks_by_position(series: DataFrame, keys: Sequence[str], order: Seque
     p = neighbours(p, keys, ["x"], [1, -1])
     # Series start (first row of its keys) and the first non-null value.
     p = p.withColumn("_first", F.col("_has__1").isNull())
-    p = running_max(p, F.when(F.col("_first"), F.col("_pos")).otherwise(neg), "_kstart")
-    p = running_max(p, F.when(F.col("x").isNotNull(), F.col("_pos")).otherwise(neg), "_lastval")
-    # Last non-null position strictly before each row (the previous row's value is known from its copy).
+    # Series start, last non-null position so far, and last non-null strictly before each row.
     prev_val = F.when(F.col("_has__1").isNotNull() & F.col("x__1").isNotNull(), F.col("_pos") - 1).otherwise(neg)
-    p = running_max(p, prev_val, "_prevval")
+    p = running_max(p, {"_kstart": (F.when(F.col("_first"), F.col("_pos")).otherwise(neg), False),
+                        "_lastval": (F.when(F.col("x").isNotNull(), F.col("_pos")).otherwise(neg), False),
+                        "_prevval": (prev_val, False)})
     s = p.where(F.col("_lastval") >= F.col("_kstart"))
     frag = s.groupBy(*keys).agg(F.count_if(F.col("x").isNull()).alias("_nulls"))
     # Neighbours inside the trimmed series: the previous row counts only after the leading nulls.
@@ -136,8 +151,8 @@ def count_peaks_by_position(series: DataFrame, keys: Sequence[str], order: Seque
     s = s.withColumn("_next_in", F.col("_has__m1").isNotNull())
     start = ~F.col("_prev_in") | ~F.col("x__1").eqNullSafe(F.col("x"))
     end = ~F.col("_next_in") | ~F.col("x__m1").eqNullSafe(F.col("x"))
-    s = running_max(s, F.when(start, F.col("_pos")).otherwise(neg), "_rs")
-    s = running_max(s, F.when(end, -F.col("_pos")).otherwise(F.lit(None).cast("long")), "_re_neg", reverse=True)
+    s = running_max(s, {"_rs": (F.when(start, F.col("_pos")).otherwise(neg), False),
+                        "_re_neg": (F.when(end, -F.col("_pos")).otherwise(F.lit(None).cast("long")), True)})
     runs = s.groupBy(*keys, "_rs").agg(
         F.max(-F.col("_re_neg")).alias("_re"),
         F.max(F.when(F.col("_pos") == F.col("_rs"), F.when(F.col("_prev_in"), F.col("x__1")))).alias("_prev"),
@@ -150,8 +165,8 @@ def count_peaks_by_position(series: DataFrame, keys: Sequence[str], order: Seque
     left_hi = (F.col("at") - F.col("at__1") < distance) & (F.col("h__1") >= F.col("h"))
     right_hi = (F.col("at__m1") - F.col("at") < distance) & (F.col("h__m1") > F.col("h"))
     c = c.withColumn("_up_l", F.coalesce(left_hi, F.lit(False))).withColumn("_up_r", F.coalesce(right_hi, F.lit(False)))
-    c = running_max(c, F.when(~F.col("_up_l"), F.col("_pos")).otherwise(neg), "_lf")
-    c = running_max(c, F.when(~F.col("_up_r"), -F.col("_pos")).otherwise(F.lit(None).cast("long")), "_rf_neg", reverse=True)
+    c = running_max(c, {"_lf": (F.when(~F.col("_up_l"), F.col("_pos")).otherwise(neg), False),
+                        "_rf_neg": (F.when(~F.col("_up_r"), -F.col("_pos")).otherwise(F.lit(None).cast("long")), True)})
     run_l = F.col("_pos") - F.col("_lf")
     run_r = -F.col("_rf_neg") - F.col("_pos")
     kept = c.where(~((F.col("_up_l") & (run_l % 2 == 1)) | (F.col("_up_r") & (run_r % 2 == 1))))

@@ -280,7 +280,7 @@ def ranked_within(df: DataFrame, key: str, order: str) -> DataFrame:
 
     pos = global_positions(df.withColumn("_o", F.col(order)), [key, "_o"])
     first = neighbours(pos.select(key, "_pos"), [key], [], [1]).select(key, "_pos", F.col("_has__1").isNull().alias("_f"))
-    starts = running_max(first, F.when(F.col("_f"), F.col("_pos")).otherwise(F.lit(-1).cast("long")), "_start")
+    starts = running_max(first, {"_start": (F.when(F.col("_f"), F.col("_pos")).otherwise(F.lit(-1).cast("long")), False)})
     return pos.join(starts.select("_pos", "_start"), "_pos").withColumn(
         "_rank", F.col("_pos") - F.col("_start") + 1).drop("_pos", "_start", "_o")
 
