@@ -119,21 +119,32 @@ SIGNAL_COLUMNS = ["link", "w_time", "n_time", "title", "title_neutral", "title_b
                   "info_neutral", "info_buy", "info_sell", "pos_1", "pos_2"]
 
 
-def signals(spark: SparkSession, root: str, source: str | None = None, since: str | None = None) -> DataFrame:
-    """Distinct articles naming their own day, tagged, with position sums and effective time."""
-    a = N.distinct_articles(archive(spark, root, source, since))
-    return N.with_signals(N.filter_title_date(a))
+def signals(spark: SparkSession, root: str, source: str | None = None, since: str | None = None,
+            archive_dir: str | None = None) -> DataFrame:
+    """Distinct articles naming their own day, tagged, with position sums and effective time.
+
+    Reads the ``news_articles`` table under ``root``, or a stored archive
+    (``date=``/``source=`` folders) when ``archive_dir`` is given.
+    """
+    if archive_dir is not None:
+        from quarry.sources.news_archive import read_archive
+
+        raw = read_archive(spark, archive_dir, source, since)
+    else:
+        raw = archive(spark, root, source, since)
+    return N.with_signals(N.filter_title_date(N.distinct_articles(raw)))
 
 
 def news_signal_job(spark: SparkSession, root: str, out_dir: str | None = None,
-                    source: str | None = None, since: str | None = None) -> DataFrame:
+                    source: str | None = None, since: str | None = None, archive_dir: str | None = None) -> DataFrame:
     """Deduplicate, keep self-dated titles, tag and sum signals; write a CSV with header by ``n_time``.
 
     The archive scan is restricted by ``source`` and ``since`` when given,
-    which prunes partitions. The CSV is globally ordered by publication time
-    (a range-partitioned sort, not a single task).
+    which prunes ``date``/``source`` partitions of a stored archive. The CSV
+    is globally ordered by publication time (a range-partitioned sort, not a
+    single task).
     """
-    sig = signals(spark, root, source, since).select(*SIGNAL_COLUMNS)
+    sig = signals(spark, root, source, since, archive_dir).select(*SIGNAL_COLUMNS)
     out = out_dir or scratch_path(spark, "news-signals")
     sig.orderBy("n_time", "link", "w_time").write.mode("overwrite").option("header", True).csv(
         os.path.join(out, "signals"))

@@ -106,3 +106,17 @@ def test_price_band_hand_case(spark):
     assert (first["name"], first["seller"], first["price"], first["side"]) == ("商品", "卖家0", 100.0, "sell")
     kept = P.price_band(offers).orderBy("page", "row_pos").collect()
     assert [r["price"] for r in kept] == [100.0, 110.0, 104.0]
+
+
+def test_signal_job_reads_a_stored_archive(spark, root):
+    import tempfile
+
+    from quarry.sources import news_archive
+
+    base = tempfile.mkdtemp(prefix="arch-sig-")
+    news_archive.append_articles(spark, base, news.archive(spark, root))
+    from_archive = news.news_signal_job(spark, root, archive_dir=base)
+    from_table = news.news_signal_job(spark, root)
+    cols = ["link", "w_time", "pos_1", "pos_2"]
+    assert from_archive.select(*cols).exceptAll(from_table.select(*cols)).count() == 0
+    assert from_table.select(*cols).exceptAll(from_archive.select(*cols)).count() == 0
