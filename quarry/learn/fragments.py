@@ -63,14 +63,19 @@ def fit_predict(train: DataFrame, score: DataFrame, family: str = "forest", seed
         out = model.transform(score).withColumn("probability", padded_probability("probability", n_classes))
         return model, out
     classes = sorted(r["label"] for r in train.select(F.col("label").cast("int").alias("label")).distinct().collect())
-    scored = score
-    cols = []
-    models = []
-    for c in classes:
+    from concurrent.futures import ThreadPoolExecutor
+
+    def fit_class(c: int):
         gbt = GBTClassifier(labelCol="_y", featuresCol="features", maxIter=20, seed=seed, subsamplingRate=subsampling,
                             maxDepth=4)
-        m = gbt.fit(train.withColumn("_y", (F.col("label") == c).cast("double")))
-        models.append(m)
+        return gbt.fit(train.withColumn("_y", (F.col("label") == c).cast("double")))
+
+    # One independent binary fit per class; their jobs are submitted together.
+    with ThreadPoolExecutor(max_workers=min(8, len(classes))) as pool:
+        models = list(pool.map(fit_class, classes))
+    scored = score
+    cols = []
+    for c, m in zip(classes, models):
         scored = m.transform(scored).withColumn(f"_p{c}", vector_to_array("probability")[1]).drop(
             "probability", "rawPrediction", "prediction")
         cols.append((c, f"_p{c}"))

@@ -216,3 +216,18 @@ def test_position_peaks_match_brute_force(spark):
             assert got[f] == e, (f, got[f], e)
         else:
             assert e in (0, None) or not any(r[0] == f for r in rows)
+
+
+def test_approx_quantiles_within_rank_bound(spark, root):
+    out = sensor.approx_fragment_quantiles(spark, root)
+    vals = sensor.train_samples(spark, root).select("fragment_id", "acc_x").where(F.col("acc_x").isNotNull())
+    data = {}
+    for r in vals.collect():
+        data.setdefault(r["fragment_id"], []).append(r["acc_x"])
+    for r in out.where(F.col("channel") == "acc_x").collect():
+        xs = sorted(data[r["fragment_id"]])
+        n = len(xs)
+        assert r["value"] in xs
+        lo = xs.index(r["value"]) + 1
+        hi = n - xs[::-1].index(r["value"])
+        assert min(abs(k - r["q"] * n) for k in range(lo, hi + 1)) <= 0.01 * n + 1
