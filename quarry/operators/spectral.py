@@ -1,9 +1,10 @@
 """Fourier resampling and spectra of fragment series.
 
-Series are assembled per fragment and channel as ordered arrays, then
-transformed by Arrow-batched pandas UDFs with ``numpy.fft``; everything
-around the transform (ordering, null filling, exploding results) stays in
-native expressions.
+Series of bounded length are assembled per fragment and channel as ordered
+arrays, then transformed by Arrow-batched pandas UDFs with ``numpy.fft``;
+everything around the transform (ordering, null filling, exploding results)
+stays in native expressions. Spectra of recordings too long for one array
+use the grouped transform of ``quarry.operators.fft``.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions.sensor import RAW_CHANNELS
+from quarry.operators.fft import PLAN_COLUMNS, dft, with_plan
+from quarry.operators.quantiles import global_positions
 from quarry.session import ship_package
 
 
@@ -83,17 +86,17 @@ def spectrum(x: np.ndarray, tol: float = 1e-12) -> tuple[np.ndarray, np.ndarray]
     return amp, phase
 
 
-def fragment_spectrum(samples: DataFrame, keys: Sequence[str], channels: Sequence[str] = RAW_CHANNELS) -> DataFrame:
-    """Per fragment and channel, one row per frequency ``k`` with amplitude over N and phase."""
+def _array_spectrum(samples: DataFrame, keys: Sequence[str], channels: Sequence[str]) -> DataFrame:
+    """Spectra of series small enough to be transformed as one array each."""
     ship_package(samples.sparkSession)
 
     @F.pandas_udf(SPECTRUM_TYPE)
-    def dft(xs: pd.Series) -> pd.DataFrame:
+    def array_dft(xs: pd.Series) -> pd.DataFrame:
         pairs = [spectrum(np.asarray(a, dtype=float)) for a in xs]
         return pd.DataFrame({"amplitude": [p[0].tolist() for p in pairs], "phase": [p[1].tolist() for p in pairs]})
 
     s = _series(samples, keys, ["time_point", "sample_id"], channels)
-    spec = s.select(*keys, "channel", dft("x").alias("_s"))
+    spec = s.select(*keys, "channel", array_dft("x").alias("_s"))
     return spec.select(
         *keys,
         "channel",
@@ -102,3 +105,45 @@ def fragment_spectrum(samples: DataFrame, keys: Sequence[str], channels: Sequenc
         ),
     ).select(*keys, "channel", F.col("k").cast("int"), F.col("_z.amplitude").alias("amplitude"),
              F.col("_z.phase").alias("phase"))
+
+
+def _distributed_spectrum(samples: DataFrame, keys: list[str], channels: Sequence[str], max_in_memory: int,
+                          broadcast_plan: bool, tol: float = 1e-12) -> DataFrame:
+    """Spectra of long series by the grouped four-step transform (see ``quarry.operators.fft``)."""
+    pos = global_positions(samples.select(*keys, "time_point", "sample_id", *channels),
+                           [*keys, "time_point", "sample_id"])
+    bounds = pos.groupBy(*keys).agg(F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("n"))
+    plan = with_plan(bounds, max_in_memory)
+    # One row per oversized series; broadcast only while that count is small.
+    plan = F.broadcast(plan) if broadcast_plan else plan
+    rows = pos.join(plan, keys).withColumn("t", F.col("_pos") - F.col("_start"))
+    long_df = rows.unpivot([*keys, "t", *PLAN_COLUMNS], list(channels), "channel", "value")
+    series = long_df.select(*keys, "channel", "t", *PLAN_COLUMNS, F.coalesce("value", F.lit(0.0)).alias("re"),
+                            F.lit(0.0).alias("im"))
+    spec = dft(series, [*keys, "channel"], keys, k_max=F.expr("n div 2"))
+    amp = F.hypot("re", "im") / F.col("n")
+    phase = F.when(amp <= tol, F.lit(0.0)).otherwise(F.atan2("im", "re"))
+    return spec.select(*keys, "channel", F.col("k").cast("int"), amp.alias("amplitude"), phase.alias("phase"))
+
+
+def fragment_spectrum(samples: DataFrame, keys: Sequence[str], channels: Sequence[str] = RAW_CHANNELS,
+                      max_in_memory: int = 1 << 18) -> DataFrame:
+    """Per fragment and channel, one row per frequency ``k`` with amplitude over N and phase.
+
+    Fragments of at most ``max_in_memory`` samples are transformed as one
+    array each. Longer ones (a recording holding a large share of all
+    samples) are transformed by the distributed four-step method, whose
+    groups hold about the square root of the length, so no task holds a
+    whole recording.
+    """
+    keys = list(keys)
+    counts = samples.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    hot = counts.where(F.col("_n") > max_in_memory).select(*keys)
+    n_hot = hot.count()
+    if not n_hot:
+        return _array_spectrum(samples, keys, channels)
+    small_hot = n_hot <= 100_000
+    hot = F.broadcast(hot) if small_hot else hot
+    small = _array_spectrum(samples.join(hot, keys, "left_anti"), keys, channels)
+    big = _distributed_spectrum(samples.join(hot, keys, "left_semi"), keys, channels, max_in_memory, small_hot)
+    return small.unionByName(big)

@@ -14,7 +14,8 @@ from quarry.functions.sensor import derived_channel_columns
 from quarry.operators import labels as L
 from quarry.operators import series as S
 from quarry.operators.quantiles import exact_quantiles
-from quarry.operators.spectral import fourier_resample, spectrum
+from quarry.operators.fft import dft, transform_plan, with_plan
+from quarry.operators.spectral import fourier_resample, fragment_spectrum, spectrum
 from quarry.plans import sensor
 
 SQL_QUERIES = [
@@ -231,3 +232,40 @@ def test_approx_quantiles_within_rank_bound(spark, root):
         lo = xs.index(r["value"]) + 1
         hi = n - xs[::-1].index(r["value"])
         assert min(abs(k - r["q"] * n) for k in range(lo, hi + 1)) <= 0.01 * n + 1
+
+
+def test_transform_plan_bounds_groups():
+    for n in (1, 2, 12, 13, 64, 97, 360, 1009, 4096):
+        m, n1, n2 = transform_plan(n, 16)
+        assert m == n1 * n2 and m >= n
+        if m == n:
+            assert n2 <= 16 and n1 <= n2
+        else:
+            assert m >= 2 * n - 1 and m & (m - 1) == 0
+
+
+def test_distributed_dft_equals_numpy(spark):
+    # Made-up complex series: composite, prime (chirp method), power of two and tiny lengths.
+    rng = np.random.default_rng(7)
+    rows, expected = [], {}
+    for key, n in [("a", 12), ("b", 13), ("c", 64), ("d", 1), ("e", 2), ("f", 31), ("g", 45)]:
+        x = rng.normal(size=n) + 1j * rng.normal(size=n)
+        expected[key] = np.fft.fft(x)
+        rows += [(key, t, float(x[t].real), float(x[t].imag)) for t in range(n)]
+    df = spark.createDataFrame(rows, "s string, t long, re double, im double")
+    plan = with_plan(df.groupBy("s").agg(F.count(F.lit(1)).alias("n")), 4)
+    got = dft(df.join(plan, "s"), ["s"], ["s"]).collect()
+    assert len(got) == len(rows)
+    for r in got:
+        assert abs(complex(r["re"], r["im"]) - expected[r["s"]][r["k"]]) < 1e-9
+
+
+def test_spectrum_of_long_recordings_matches_array_path(spark, root):
+    samples = sensor.train_samples(spark, root)
+    whole = fragment_spectrum(samples, ["fragment_id"]).toPandas()
+    split = fragment_spectrum(samples, ["fragment_id"], max_in_memory=150).toPandas()
+    m = whole.merge(split, on=["fragment_id", "channel", "k"], how="outer", indicator=True)
+    assert (m["_merge"] == "both").all()
+    za = m["amplitude_x"] * np.exp(1j * m["phase_x"])
+    zb = m["amplitude_y"] * np.exp(1j * m["phase_y"])
+    assert float(np.abs(za - zb).max()) < 1e-9
