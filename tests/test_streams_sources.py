@@ -13,6 +13,7 @@ from oracle import assert_same
 from quarry.operators.mail import alert_text
 from quarry.plans import mail, pages
 from quarry.sources import news_archive
+from quarry.sources.delimited import read_delimited, write_delimited
 from quarry.sources.embeddings import read_embedding_object
 from quarry.sources.lines import numbered_lines
 from quarry.sources.questions import read_question_files, with_cond_structs
@@ -126,3 +127,15 @@ def test_question_files_quarantine(spark):
     assert good.count() == 1 and bad.count() == 1
     r = with_cond_structs(good).first()
     assert r["cond_structs"][0]["col"] == 1 and r["cond_structs"][0]["op"] is None and r["split"] == "val"
+
+
+def test_delimited_round_trip_with_odd_fields(spark):
+    # Made-up rows: separators, quotes and line feeds inside fields, nulls, non-ASCII text.
+    rows = [(1, "plain", 1.5), (2, 'a|b "quoted"', None), (3, "line\nfeed", -2.0), (4, None, 0.0), (5, "价格", 3.25)]
+    schema = "fragment_id bigint, text string, value double"
+    df = spark.createDataFrame(rows, schema)
+    for sep in (",", "\t", "|"):
+        out = os.path.join(tempfile.mkdtemp(prefix="delimited-"), "t")
+        write_delimited(df, out, sep=sep)
+        back = read_delimited(spark, out, schema, sep=sep)
+        assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
