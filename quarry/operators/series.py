@@ -287,7 +287,8 @@ def rolling_mean5(samples: DataFrame, keys: Sequence[str] = ("fragment_id",)) ->
     return trailing_mean(s, list(keys), ["time_point", "sample_id"], ["sample_id", "time_point"], "accg", 5, "mean5")
 
 
-def peak_count(samples: DataFrame, keys: Sequence[str] = ("split", "fragment_id"), distance: int = 3) -> DataFrame:
+def peak_count(samples: DataFrame, keys: Sequence[str] = ("split", "fragment_id"), distance: int = 3,
+               max_group_in_memory: int = 1_000_000) -> DataFrame:
     """Local maxima of the smoothed norm that are at least ``distance`` samples apart, per fragment.
 
     The series is the five-sample mean with its leading nulls dropped and
@@ -295,20 +296,54 @@ def peak_count(samples: DataFrame, keys: Sequence[str] = ("split", "fragment_id"
     A flat top counts once, at its middle rounded down; ends never count.
     Peaks are then kept from the tallest down (the earlier wins among equal
     heights), dropping any other within ``distance - 1`` positions of a kept
-    one. Everything runs on global positions
-    (:func:`quarry.operators.ordered.count_peaks_by_position`), so a long
-    recording is spread over many tasks.
+    one.
+
+    Fragments are counted first. Those of at most ``max_group_in_memory``
+    samples are handled with windows per fragment (:func:`count_peaks`); longer
+    ones (a recording holding a large share of the rows) run on global
+    positions (:func:`quarry.operators.ordered.count_peaks_by_position`), so
+    no task holds a whole recording. Both paths sum the five values in the
+    same order, so they give identical counts.
     """
     keys = list(keys)
-    m = rolling_mean5(samples, keys)
-    series = m.select(*keys, "time_point", "sample_id", F.round("mean5", 9).alias("x"))
-    counted = count_peaks_by_position(series, keys, ["time_point", "sample_id"], "x", distance).withColumn(
-        "_has", F.lit(True))
+    counts = samples.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    hot = counts.where(F.col("_n") > max_group_in_memory).select(*keys)
+    n_hot = hot.count()
+    if n_hot:
+        hot = F.broadcast(hot) if n_hot <= 100_000 else hot
+        small = samples.join(hot, keys, "left_anti")
+        big = samples.join(hot, keys, "left_semi")
+        m = rolling_mean5(big, keys)
+        series = m.select(*keys, "time_point", "sample_id", F.round("mean5", 9).alias("x"))
+        by_position = count_peaks_by_position(series, keys, ["time_point", "sample_id"], "x", distance)
+        counted = _windowed_peaks(small, keys, distance).unionByName(by_position)
+    else:
+        counted = _windowed_peaks(samples, keys, distance)
     all_frags = samples.select(*keys).distinct()
-    return all_frags.join(counted, keys, "left").select(
+    return all_frags.join(counted.withColumn("_has", F.lit(True)), keys, "left").select(
         *keys, F.when(F.col("_has").isNull(), F.lit(0)).otherwise(F.col("peaks")).cast("int").alias("peaks"))
 
 
+def _windowed_peaks(samples: DataFrame, keys: list[str], distance: int) -> DataFrame:
+    """Peak counts of fragments small enough for one window partition each."""
+    accg = derived_channel_columns()["accg"]
+    w = time_window(keys)
+    s = samples.select(*keys, "time_point", "sample_id", accg.alias("accg"))
+    # The current value first, then one to four rows back: the summation order of the positional path.
+    parts = [F.col("accg")] + [F.lag("accg", d).over(w) for d in range(1, 5)]
+    complete = F.lit(True)
+    total = F.lit(0.0)
+    for p in parts:
+        complete = complete & p.isNotNull()
+        total = total + p
+    x = F.round(F.when(complete, total / 5), 9)
+    s = s.select(*keys, x.alias("x"), F.row_number().over(w).alias("_i"))
+    seen = F.max(F.col("x").isNotNull().cast("int")).over(
+        Window.partitionBy(*keys).orderBy("_i").rowsBetween(Window.unboundedPreceding, 0))
+    trimmed = s.withColumn("_seen", seen).where(F.col("_seen") == 1).drop("_seen")
+    return count_peaks(trimmed, keys, distance).drop("_has")
+
+
 def count_peaks(series: DataFrame, keys: Sequence[str], distance: int = 3) -> DataFrame:
     """Peaks of ordered series ``(keys, _i, x)``: one row per series with ``peaks`` (null if ``x`` has a null).
 

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from conftest import data_root
 from oracle import assert_same
 from quarry.functions.sensor import derived_channel_columns
 from quarry.operators import labels as L
@@ -269,3 +270,13 @@ def test_spectrum_of_long_recordings_matches_array_path(spark, root):
     za = m["amplitude_x"] * np.exp(1j * m["phase_x"])
     zb = m["amplitude_y"] * np.exp(1j * m["phase_y"])
     assert float(np.abs(za - zb).max()) < 1e-9
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_peak_count_paths_agree(spark, scale):
+    samples = sensor.all_samples(spark, data_root(scale))
+    key = ["split", "fragment_id"]
+    windowed = S.peak_count(samples).toPandas().sort_values(key).reset_index(drop=True)
+    positioned = S.peak_count(samples, max_group_in_memory=150).toPandas().sort_values(key).reset_index(drop=True)
+    assert len(windowed) == samples.select(*key).distinct().count()
+    assert windowed.equals(positioned)
