@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.sensor import ALL_CHANNELS, RAW_CHANNELS, derived_channel_columns
@@ -269,22 +269,79 @@ def time_window(keys: Sequence[str]) -> Window:
     return Window.partitionBy(*keys).orderBy("time_point", "sample_id")
 
 
+def split_by_size(samples: DataFrame, keys: Sequence[str], max_group_in_memory: int) -> tuple[DataFrame, DataFrame | None]:
+    """Rows of groups with at most ``max_group_in_memory`` rows, and rows of larger groups (``None`` if there are none).
+
+    Groups are counted with a partial aggregation; the set of oversized groups
+    is at most rows / ``max_group_in_memory`` keys and is broadcast only while
+    it has at most 100,000 of them.
+    """
+    keys = list(keys)
+    counts = samples.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    hot = counts.where(F.col("_n") > max_group_in_memory).select(*keys)
+    n_hot = hot.count()
+    if not n_hot:
+        return samples, None
+    hot = F.broadcast(hot) if n_hot <= 100_000 else hot
+    return samples.join(hot, keys, "left_anti"), samples.join(hot, keys, "left_semi")
+
+
 def first_difference(samples: DataFrame, keys: Sequence[str] = ("fragment_id",),
-                     channels: Sequence[str] = RAW_CHANNELS) -> DataFrame:
+                     channels: Sequence[str] = RAW_CHANNELS, max_group_in_memory: int = 1_000_000) -> DataFrame:
     """Each sample's value minus the previous sample's, per fragment; the first sample gets null.
 
-    Built on global positions (see :mod:`quarry.operators.ordered`), so a
-    recording of any size is spread over many tasks.
+    Fragments of at most ``max_group_in_memory`` samples use a window per
+    fragment; longer ones run on global positions (see
+    :mod:`quarry.operators.ordered`), so a recording of any size is spread
+    over many tasks.
     """
-    return lag_difference(samples, list(keys), ["time_point", "sample_id"], ["sample_id"], list(channels)).select(
+    keys = list(keys)
+    small, big = split_by_size(samples, keys, max_group_in_memory)
+    w = time_window(keys)
+    out = small.select("sample_id", *keys, *[(F.col(c) - F.lag(c).over(w)).alias(f"d_{c}") for c in channels])
+    if big is None:
+        return out
+    positioned = lag_difference(big, keys, ["time_point", "sample_id"], ["sample_id"], list(channels)).select(
         "sample_id", *keys, *[f"d_{c}" for c in channels])
+    return out.unionByName(positioned)
+
+
+def _windowed_mean5(keys: list[str]) -> Column:
+    """Trailing five-row mean of ``accg``, null unless all five exist and are non-null.
+
+    The current value is added first, then one to four rows back: the
+    summation order of the positional path, so both give identical doubles.
+    """
+    w = time_window(keys)
+    parts = [F.col("accg")] + [F.lag("accg", d).over(w) for d in range(1, 5)]
+    complete = F.lit(True)
+    total = F.lit(0.0)
+    for p in parts:
+        complete = complete & p.isNotNull()
+        total = total + p
+    return F.when(complete, total / 5)
 
 
-def rolling_mean5(samples: DataFrame, keys: Sequence[str] = ("fragment_id",)) -> DataFrame:
-    """Trailing five-sample mean of the gravity-inclusive norm, null unless all five values exist."""
+def _norm_series(samples: DataFrame, keys: list[str]) -> DataFrame:
     accg = derived_channel_columns()["accg"]
-    s = samples.select("sample_id", *keys, "time_point", accg.alias("accg"))
-    return trailing_mean(s, list(keys), ["time_point", "sample_id"], ["sample_id", "time_point"], "accg", 5, "mean5")
+    return samples.select("sample_id", *keys, "time_point", accg.alias("accg"))
+
+
+def _positioned_mean5(samples: DataFrame, keys: list[str]) -> DataFrame:
+    return trailing_mean(_norm_series(samples, keys), keys, ["time_point", "sample_id"], ["sample_id", "time_point"],
+                         "accg", 5, "mean5")
+
+
+def rolling_mean5(samples: DataFrame, keys: Sequence[str] = ("fragment_id",),
+                  max_group_in_memory: int = 1_000_000) -> DataFrame:
+    """Trailing five-sample mean of the gravity-inclusive norm, null unless all five values exist.
+
+    Windows per fragment for bounded fragments, global positions for longer ones.
+    """
+    keys = list(keys)
+    small, big = split_by_size(samples, keys, max_group_in_memory)
+    out = _norm_series(small, keys).select(*keys, "sample_id", "time_point", _windowed_mean5(keys).alias("mean5"))
+    return out if big is None else out.unionByName(_positioned_mean5(big, keys))
 
 
 def peak_count(samples: DataFrame, keys: Sequence[str] = ("split", "fragment_id"), distance: int = 3,
@@ -306,19 +363,13 @@ def peak_count(samples: DataFrame, keys: Sequence[str] = ("split", "fragment_id"
     same order, so they give identical counts.
     """
     keys = list(keys)
-    counts = samples.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    hot = counts.where(F.col("_n") > max_group_in_memory).select(*keys)
-    n_hot = hot.count()
-    if n_hot:
-        hot = F.broadcast(hot) if n_hot <= 100_000 else hot
-        small = samples.join(hot, keys, "left_anti")
-        big = samples.join(hot, keys, "left_semi")
-        m = rolling_mean5(big, keys)
+    small, big = split_by_size(samples, keys, max_group_in_memory)
+    counted = _windowed_peaks(small, keys, distance)
+    if big is not None:
+        m = _positioned_mean5(big, keys)
         series = m.select(*keys, "time_point", "sample_id", F.round("mean5", 9).alias("x"))
-        by_position = count_peaks_by_position(series, keys, ["time_point", "sample_id"], "x", distance)
-        counted = _windowed_peaks(small, keys, distance).unionByName(by_position)
-    else:
-        counted = _windowed_peaks(samples, keys, distance)
+        counted = counted.unionByName(
+            count_peaks_by_position(series, keys, ["time_point", "sample_id"], "x", distance))
     all_frags = samples.select(*keys).distinct()
     return all_frags.join(counted.withColumn("_has", F.lit(True)), keys, "left").select(
         *keys, F.when(F.col("_has").isNull(), F.lit(0)).otherwise(F.col("peaks")).cast("int").alias("peaks"))
@@ -326,18 +377,9 @@ def peak_count(samples: DataFrame, keys: Sequence[str] = ("split", "fragment_id"
 
 def _windowed_peaks(samples: DataFrame, keys: list[str], distance: int) -> DataFrame:
     """Peak counts of fragments small enough for one window partition each."""
-    accg = derived_channel_columns()["accg"]
     w = time_window(keys)
-    s = samples.select(*keys, "time_point", "sample_id", accg.alias("accg"))
-    # The current value first, then one to four rows back: the summation order of the positional path.
-    parts = [F.col("accg")] + [F.lag("accg", d).over(w) for d in range(1, 5)]
-    complete = F.lit(True)
-    total = F.lit(0.0)
-    for p in parts:
-        complete = complete & p.isNotNull()
-        total = total + p
-    x = F.round(F.when(complete, total / 5), 9)
-    s = s.select(*keys, x.alias("x"), F.row_number().over(w).alias("_i"))
+    s = _norm_series(samples, keys)
+    s = s.select(*keys, F.round(_windowed_mean5(keys), 9).alias("x"), F.row_number().over(w).alias("_i"))
     seen = F.max(F.col("x").isNotNull().cast("int")).over(
         Window.partitionBy(*keys).orderBy("_i").rowsBetween(Window.unboundedPreceding, 0))
     trimmed = s.withColumn("_seen", seen).where(F.col("_seen") == 1).drop("_seen")

@@ -280,3 +280,14 @@ def test_peak_count_paths_agree(spark, scale):
     positioned = S.peak_count(samples, max_group_in_memory=150).toPandas().sort_values(key).reset_index(drop=True)
     assert len(windowed) == samples.select(*key).distinct().count()
     assert windowed.equals(positioned)
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_difference_and_mean_paths_agree(spark, scale):
+    samples = sensor.train_samples(spark, data_root(scale))
+    key = ["fragment_id", "sample_id"]
+    for fn in (S.first_difference, S.rolling_mean5):
+        windowed = fn(samples).toPandas().sort_values(key).reset_index(drop=True)
+        positioned = fn(samples, max_group_in_memory=150).toPandas().sort_values(key).reset_index(drop=True)
+        assert len(windowed) == samples.count()
+        assert windowed.equals(positioned)
