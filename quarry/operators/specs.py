@@ -128,6 +128,31 @@ def value_text(v: Column) -> Column:
     return F.when(v["n"].isNotNull(), num_text(v["n"])).otherwise(v["t"])
 
 
+def condition_hits(conds: DataFrame, cells: DataFrame) -> DataFrame:
+    """``question_id, row_id`` once per condition that holds on a table row.
+
+    Equality conditions join the cells on the value itself (the number for a
+    real column whose cell and value are both numbers, else the text), so a
+    large table only sends its matching cells; the other operators need every
+    cell of their column and are tested after joining on the column.
+    """
+    eq = conds.where(F.coalesce(F.col("op") == OP_EQ, F.lit(False))).withColumn(
+        "is_real", F.coalesce(F.col("is_real"), F.lit(False)))
+    other = conds.where(F.coalesce(F.col("op") != OP_EQ, F.lit(True)))
+    present = cells.where(F.col("text").isNotNull())
+    by_number = eq.where(F.col("is_real") & F.col("val_num").isNotNull()).join(
+        present.where(F.col("num").isNotNull()).select("table_id", "col", "row_id", F.col("num").alias("val_num")),
+        ["table_id", "col", "val_num"])
+    # A number in a real column never equals a text value, so text equality applies to text columns and non-numbers.
+    by_text = eq.join(
+        present.select("table_id", "col", "row_id", F.col("text").alias("val"), F.col("num").alias("_cell_num")),
+        ["table_id", "col", "val"]).where(~F.col("is_real") | F.col("_cell_num").isNull())
+    ranged = other.join(cells, ["table_id", "col"]).where(
+        _cond_holds(F.col("op"), F.col("is_real"), F.col("num"), F.col("text"), F.col("val"), F.col("val_num")))
+    return (by_number.select("question_id", "row_id").unionByName(by_text.select("question_id", "row_id"))
+            .unionByName(ranged.select("question_id", "row_id")))
+
+
 def execute_specs(status: DataFrame, cells: DataFrame) -> DataFrame:
     """Answer every spec against its table's cells.
 
@@ -161,12 +186,7 @@ def execute_specs(status: DataFrame, cells: DataFrame) -> DataFrame:
         (F.try_element_at("types", as_int(F.col("c")[0]) + 1) == "real").alias("is_real"),
     ).withColumn("val_num", F.when(F.col("val").rlike(PLAIN_NUMBER), F.col("val").try_cast("double")))
 
-    hits = (
-        conds.join(cells, ["table_id", "col"])
-        .where(_cond_holds(F.col("op"), F.col("is_real"), F.col("num"), F.col("text"), F.col("val"), F.col("val_num")))
-        .groupBy("question_id", "row_id")
-        .agg(F.count(F.lit(1)).alias("hits"))
-    )
+    hits = condition_hits(conds, cells).groupBy("question_id", "row_id").agg(F.count(F.lit(1)).alias("hits"))
     rows = hits.join(meta, "question_id").where(
         F.when(F.col("conn") == 2, F.col("hits") >= 1).otherwise(F.col("hits") == F.col("n_conds"))
     ).select("question_id", "table_id", "row_id", "has_agg")

@@ -228,3 +228,24 @@ def test_value_span_hand_case(spark):
 def test_eval_job_report(spark, root):
     r = table_qa.table_qa_eval_job(spark, root).first()
     assert r["n"] > 0 and 0 <= r["logic_form_accuracy"] <= 1 and 0 <= r["execution_accuracy"] <= 1
+
+
+def test_condition_hits_equal_pairwise_evaluation(spark):
+    # Made-up cells: numbers, "-" and "约" prefixes in a real column, text that looks numeric, nulls.
+    cells = spark.createDataFrame([
+        ("t", 0, 0, "10", 10.0), ("t", 1, 0, "-", None), ("t", 2, 0, "约5", None), ("t", 3, 0, None, None),
+        ("t", 4, 0, "10.0", 10.0), ("t", 0, 1, "10", None), ("t", 1, 1, "abc", None), ("t", 2, 1, "-", None),
+        ("t", 3, 1, "10", None),
+    ], "table_id string, row_id long, col int, text string, num double")
+    conds = spark.createDataFrame([
+        (1, "t", 0, 0, Q.OP_EQ, "10", True), (2, "t", 0, 0, Q.OP_EQ, "-", True), (3, "t", 0, 0, Q.OP_EQ, "约5", True),
+        (4, "t", 0, 1, Q.OP_EQ, "10", False), (5, "t", 0, 1, Q.OP_EQ, "10.0", False), (6, "t", 0, 0, Q.OP_NE, "10", True),
+        (7, "t", 0, 0, Q.OP_GT, "7", True), (8, "t", 0, 0, Q.OP_LT, "abc", True), (9, "t", 0, 1, None, "abc", False),
+        (10, "t", 0, 0, Q.OP_EQ, "10", None), (11, "t", 1, 0, Q.OP_EQ, "10", True), (12, "t", 0, 5, Q.OP_EQ, "10", True),
+    ], "question_id long, table_id string, ci int, col int, op int, val string, is_real boolean")
+    conds = conds.withColumn("val_num", F.when(F.col("val").rlike(Q.PLAIN_NUMBER), F.col("val").try_cast("double")))
+    got = sorted(tuple(r) for r in Q.condition_hits(conds, cells).collect())
+    holds = Q._cond_holds(F.col("op"), F.col("is_real"), F.col("num"), F.col("text"), F.col("val"), F.col("val_num"))
+    pairwise = conds.join(cells, ["table_id", "col"]).where(holds).select("question_id", "row_id")
+    assert got == sorted(tuple(r) for r in pairwise.collect())
+    assert (1, 0) in got and (1, 4) in got and (2, 1) in got and (4, 0) in got and (4, 3) in got
