@@ -1,67 +1,94 @@
 """Streaming ingest of fetched article pages into a partitioned news archive.
 
-Each micro-batch extracts articles from the new pages, sends pages without a
-readable publication time to a quarantine table with the reason, keeps the
-earliest fetch of each url in the batch, drops urls the archive already
-holds, and appends the rest partitioned by ``date`` and ``source``. The
-anti-join against the archive makes a replayed batch write nothing, and the
-query checkpoint keeps offsets, so a restart neither loses nor repeats
-articles.
+Pages are extracted as they stream in and grouped by url in a stateful
+operator (``applyInPandasWithState``): a url's first micro-batch with a
+readable article emits its earliest fetch there and marks the url as seen in
+the state store, so later fetches of it are dropped without reading the
+archive. The state lives in the query checkpoint, spread over the shuffle
+partitions by url, and is restored on restart. Pages without a readable
+publication time pass through to a quarantine table with the reason.
+
+Each micro-batch then appends the new articles partitioned by ``date`` and
+``source``. The sink runs at least once per batch, so before writing it
+drops links already stored in the archive partitions of the batch's dates:
+a replayed batch writes nothing, and only those partitions are read.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from quarry.session import stream_reader
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from quarry.operators.pages import extract_articles
+from quarry.session import ship_package, stream_reader
 
 ARCHIVE_COLUMNS = ["link", "title", "w_time", "n_time", "info", "date", "source"]
 
 
-def archive_rows(articles: DataFrame) -> DataFrame:
-    """Archive records of extracted articles: the earliest fetch per url, dated by publication day."""
-    good = articles.where(F.col("error").isNull())
-    first = good.groupBy("url").agg(F.min_by(F.struct("*"), F.col("fetched_at")).alias("a")).select("a.*")
-    return first.select(
-        F.col("url").alias("link"), "title", F.col("fetched_at").alias("w_time"), "n_time", "info",
-        F.date_format("n_time", "yyyy-MM-dd").alias("date"), "source",
-    )
-
-
 def _existing_links(spark: SparkSession, archive: str) -> DataFrame | None:
     try:
-        return spark.read.parquet(archive).select("link")
+        return spark.read.parquet(archive).select("link", "date")
     except Exception as exc:  # the archive does not exist before the first batch
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return None
         raise
 
 
+def first_fetches(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Per url: failed extractions pass through; the earliest good fetch is emitted once, in the url's first batch."""
+    seen = state.exists
+    best = None
+    for pdf in chunks:
+        bad = pdf[pdf["error"].notna()]
+        if len(bad):
+            yield bad
+        if seen:
+            continue
+        good = pdf[pdf["error"].isna()]
+        if len(good):
+            cand = good.loc[[good["fetched_at"].idxmin()]]
+            if best is None or cand["fetched_at"].iloc[0] < best["fetched_at"].iloc[0]:
+                best = cand
+    if best is not None:
+        state.update((True,))
+        yield best
+
+
 def ingest_batch(batch: DataFrame, archive: str, quarantine: str) -> None:
-    """Quarantine failed pages and append new articles of one micro-batch."""
+    """Quarantine failed pages and append the new articles of one micro-batch."""
     spark = batch.sparkSession
-    arts = extract_articles(batch).persist()
-    failed = arts.where(F.col("error").isNotNull()).select("url", "fetched_at", "error")
-    failed.write.mode("append").parquet(quarantine)
-    rows = archive_rows(arts)
+    batch = batch.persist()
+    batch.where(F.col("error").isNotNull()).select("url", "fetched_at", "error").write.mode("append").parquet(
+        quarantine)
+    good = batch.where(F.col("error").isNull())
+    rows = good.select(
+        F.col("url").alias("link"), "title", F.col("fetched_at").alias("w_time"), "n_time", "info",
+        F.date_format("n_time", "yyyy-MM-dd").alias("date"), "source",
+    )
+    # Publication days of one batch: bounded by the calendar, they select the archive partitions to check.
+    days = [r["date"] for r in rows.select("date").distinct().collect()]
     existing = _existing_links(spark, archive)
-    if existing is not None:
-        rows = rows.join(existing, "link", "left_anti")
+    if existing is not None and days:
+        stored = existing.where(F.col("date").cast("string").isin(days)).select("link")
+        rows = rows.join(stored, "link", "left_anti")
     rows.write.mode("append").partitionBy("date", "source").parquet(archive)
-    arts.unpersist()
+    batch.unpersist()
 
 
 def run_news_ingest(spark: SparkSession, pages_path: str, archive: str, quarantine: str, checkpoint: str,
                     available_now: bool = True):
     """Stream ``pages_path`` (Parquet files of fetched pages) into the archive."""
+    ship_package(spark)
     schema = spark.read.parquet(pages_path).schema
-    stream = stream_reader(spark, pages_path, schema)
-    q = stream.writeStream.foreachBatch(lambda df, _id: ingest_batch(df, archive, quarantine)).option(
+    articles = extract_articles(stream_reader(spark, pages_path, schema))
+    deduped = articles.groupBy("url").applyInPandasWithState(
+        first_fetches, articles.schema, "seen boolean", "append", GroupStateTimeout.NoTimeout)
+    q = deduped.writeStream.foreachBatch(lambda df, _id: ingest_batch(df, archive, quarantine)).option(
         "checkpointLocation", checkpoint)
     q = q.trigger(availableNow=True) if available_now else q.trigger(processingTime="60 seconds")
     handle = q.start()

@@ -139,3 +139,30 @@ def test_delimited_round_trip_with_odd_fields(spark):
         write_delimited(df, out, sep=sep)
         back = read_delimited(spark, out, schema, sep=sep)
         assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
+
+
+def _article(day: str, title: str) -> str:
+    # Made-up article page in the shape the extractor reads.
+    return (f'<html><h1>{title}</h1><div class="time-source"><div class="time">{day} 09:30</div>'
+            '<div class="source" data-source="src">s</div></div><div class="Body"><p>正文</p></div></html>')
+
+
+def test_news_ingest_keeps_first_fetch_across_batches_and_restarts(spark):
+    schema = "url string, fetched_at timestamp_ntz, status int, html string"
+    base = tempfile.mkdtemp(prefix="ingest-batches-")
+    src = os.path.join(base, "pages")
+    archive, quarantine, ckpt = news_ingest.default_paths(base)
+    t = dt.datetime(2024, 3, 5, 10, 0)
+    first = [("u1", t, 200, _article("2024年03月05日", "a")), ("u1", t - dt.timedelta(hours=1), 200,
+                                                                _article("2024年03月05日", "a0")),
+             ("u2", t, 200, "<html><div class=\"time-source\"></div></html>")]
+    spark.createDataFrame(first, schema).write.mode("append").parquet(src)
+    news_ingest.run_news_ingest(spark, src, archive, quarantine, ckpt)
+    # A later batch re-fetches u1 with another publication day and brings a new url.
+    second = [("u1", t + dt.timedelta(days=2), 200, _article("2024年03月07日", "b")),
+              ("u3", t + dt.timedelta(days=2), 200, _article("2024年03月07日", "c"))]
+    spark.createDataFrame(second, schema).write.mode("append").parquet(src)
+    news_ingest.run_news_ingest(spark, src, archive, quarantine, ckpt)
+    got = {r["link"]: (r["title"], r["w_time"]) for r in news_ingest.read_archive(spark, archive).collect()}
+    assert got == {"u1": ("a0", t - dt.timedelta(hours=1)), "u3": ("c", t + dt.timedelta(days=2))}
+    assert [r["url"] for r in spark.read.parquet(quarantine).collect()] == ["u2"]
