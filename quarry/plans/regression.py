@@ -6,7 +6,6 @@
 
 from __future__ import annotations
 
-import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 from quarry.operators import labels as L
 from quarry.operators import regression as R
 from quarry.operators.runs import early_stop_report
-from quarry.session import read_table, scratch_path
+from quarry.session import read_table, scratch_path, write_report
 
 FEATURES = [f"V{i}" for i in range(20)]
 TARGET = "target"
@@ -172,18 +171,16 @@ def grid_search(spark: SparkSession, root: str, alphas=ALPHAS, model_dir: str |
     best = min(res, key=lambda r: (r["mean_mse"], r["alpha"]))
     model = R.fit_ridge(R.complete_rows(train, FEATURES, TARGET), FEATURES, TARGET, best["alpha"])
     out = model_dir or scratch_path(spark, "ridge-best")
-    save_linear_model(model, out, {"alpha": best["alpha"], "cv": res})
+    save_linear_model(spark, model, out, {"alpha": best["alpha"], "cv": res})
     return spark.createDataFrame(
         [(r["alpha"], r["mean_mse"], r["std_mse"], r["alpha"] == best["alpha"]) for r in res],
         "alpha double, mean_mse double, std_mse double, best boolean")
 
 
-def save_linear_model(model: R.LinearModel, path: str, extra: dict | None = None) -> None:
-    """Save coefficients as a small JSON document."""
-    os.makedirs(path, exist_ok=True)
+def save_linear_model(spark: SparkSession, model: R.LinearModel, path: str, extra: dict | None = None) -> None:
+    """Save coefficients as a small JSON document in the folder ``<path>/model``."""
     doc = {"features": model.features, "coef": model.coef.tolist(), "intercept": model.intercept, **(extra or {})}
-    with open(os.path.join(path, "model.json"), "w") as fh:
-        json.dump(doc, fh)
+    write_report(spark, os.path.join(path, "model"), doc)
 
 
 def regression_ridge_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -254,9 +251,7 @@ def tree_regressors(spark: SparkSession, root: str, family: str = "forest", seed
     ev = m.transform(train.where(hold)).agg(F.avg(F.pow(F.col("prediction") - F.col(TARGET), 2)).alias("mse"),
                                             F.var_pop(TARGET).alias("var")).first()
     out = report_dir or scratch_path(spark, "tree-regressor")
-    os.makedirs(out, exist_ok=True)
-    with open(os.path.join(out, "holdout.json"), "w") as fh:
-        json.dump({"holdout_mse": ev["mse"], "target_variance": ev["var"]}, fh)
+    write_report(spark, os.path.join(out, "holdout"), {"holdout_mse": ev["mse"], "target_variance": ev["var"]})
     full = pipe.fit(train)
     return full.transform(data.where(F.col("split") == "test")).select("row_id", "prediction").where(
         F.col("prediction").isNotNull())
@@ -280,10 +275,8 @@ def weighted_logistic(spark: SparkSession, root: str, pos_weight: float = 5.0, r
     w = F.when(F.col("_y") == 1, F.lit(pos_weight)).otherwise(F.lit(1.0))
     st = tr.agg(F.avg(ll).alias("plain"), (F.sum(ll * w) / F.sum(w)).alias("weighted"), F.avg("p").alias("mean_p")).first()
     out = report_dir or scratch_path(spark, "weighted-logistic")
-    os.makedirs(out, exist_ok=True)
-    with open(os.path.join(out, "train_logloss.json"), "w") as fh:
-        json.dump({"logloss": st["plain"], "weighted_logloss": st["weighted"], "mean_p": st["mean_p"],
-                   "pos_weight": pos_weight}, fh)
+    write_report(spark, os.path.join(out, "train_logloss"), {
+        "logloss": st["plain"], "weighted_logloss": st["weighted"], "mean_p": st["mean_p"], "pos_weight": pos_weight})
     test = R.complete_rows(data.where(F.col("split") == "test").withColumn("_t", F.lit(0.0)), FEATURES, "_t")
     return positive_probability(model.transform(test)).select("row_id", "p")
 

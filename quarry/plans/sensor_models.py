@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import os
 
 from pyspark.ml.classification import MultilayerPerceptronClassifier
@@ -16,7 +15,7 @@ from quarry.operators import labels as L
 from quarry.operators import series as S
 from quarry.operators.spectral import resample_fragments
 from quarry.plans.sensor import all_samples, train_samples
-from quarry.session import cut_lineage, scratch_path
+from quarry.session import cut_lineage, scratch_path, write_report
 from quarry.sources.feature_store import write_version
 
 # Features of the compact model: twelve channels' mean, median and deviation,
@@ -60,8 +59,7 @@ def out_of_fold(spark: SparkSession, root: str, k: int = 5, seed: int = 0, repor
     wide, names = feature_matrix(spark, root)
     preds, accs, imps = M.out_of_fold(wide, names, labelled_folds(spark, root, k, seed), k, "forest", seed)
     out = report_dir or scratch_path(spark, "out-of-fold")
-    _write_json(os.path.join(out, "fold_accuracy.json"), accs)
-    spark.createDataFrame(imps, "fold int, feature string, gain double, split int") if imps else None
+    write_report(spark, os.path.join(out, "fold_accuracy"), {"fold_accuracy": accs})
     preds = cut_lineage(preds)
     if imps:
         spark.createDataFrame([(i["fold"], i["feature"], i["gain"], i["split"]) for i in imps],
@@ -70,18 +68,12 @@ def out_of_fold(spark: SparkSession, root: str, k: int = 5, seed: int = 0, repor
     return preds.select("fold", "split", "fragment_id", "probability")
 
 
-def _write_json(path: str, obj) -> None:
-    os.makedirs(os.path.dirname(path), exist_ok=True)
-    with open(path, "w") as fh:
-        json.dump(obj, fh, indent=1)
-
-
 def sensor_activity_job(spark: SparkSession, root: str, out_dir: str | None = None, k: int = 5,
                         seed: int = 0) -> DataFrame:
     """Whole activity job: clean samples, build and save features, cross-validate a forest,
     vote the fold models and label every test fragment.
 
-    Writes under ``out_dir``: the versioned feature table, ``report.json``
+    Writes under ``out_dir``: the versioned feature table, ``report``
     (out-of-fold partial credit against always predicting the most frequent
     class, fold accuracies), the confusion matrix and the submission CSV.
     """
@@ -98,7 +90,7 @@ def sensor_activity_job(spark: SparkSession, root: str, out_dir: str | None = No
     score = L.partial_credit_score(oof).first()
     top = folds.groupBy("behavior_id").count().orderBy(F.desc("count"), "behavior_id").first()["behavior_id"]
     base = L.partial_credit_score(oof.withColumn("predicted", F.lit(top))).first()
-    _write_json(os.path.join(out, "report.json"), {
+    write_report(spark, os.path.join(out, "report"), {
         "oof_fragments": score["fragments"], "oof_partial_credit": score["score"],
         "majority_class": top, "majority_partial_credit": base["score"], "fold_accuracy": accs})
     L.confusion_matrix(oof).write.mode("overwrite").option("header", True).csv(os.path.join(out, "confusion"))
@@ -186,6 +178,6 @@ def sequence_classifier(spark: SparkSession, root: str, seed: int = 0, report_di
     m = L.classification_metrics(val.withColumn("truth", F.col("behavior_id")).withColumn(
         "label", L.argmax_first(F.col("probability"))), fold=None).first()
     out = report_dir or scratch_path(spark, "sequence-model")
-    _write_json(os.path.join(out, "validation.json"), {"n": m["n"], "accuracy": m["accuracy"], "nll": m["nll"]})
+    write_report(spark, os.path.join(out, "validation"), {"n": m["n"], "accuracy": m["accuracy"], "nll": m["nll"]})
     test = model.transform(data.where(F.col("split") == "test")).withColumn("probability", M.padded_probability())
     return test.select("fragment_id", "probability", L.argmax_first(F.col("probability")).alias("label"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import specs as Q
 from quarry.operators import tokens as T
-from quarry.session import cut_lineage, read_table, scratch_path
+from quarry.session import cut_lineage, read_table, scratch_path, write_report
 
 
 def catalog(spark: SparkSession, root: str) -> DataFrame:
@@ -309,7 +309,7 @@ def predict_specs(spark: SparkSession, root: str) -> DataFrame:
 def table_qa_predict_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Learn specs, keep the best model on validation, reload it and write test predictions as JSON lines.
 
-    Writes ``report.json`` (validation logic-form accuracy per candidate and
+    Writes ``report`` (validation logic-form accuracy per candidate and
     per slot for the chosen model) and ``predictions`` (JSON lines, non-ASCII
     kept) under ``out_dir``.
     """
@@ -324,9 +324,7 @@ def table_qa_predict_job(spark: SparkSession, root: str, out_dir: str | None = N
     qf_val = frames[0].where(F.col("split") == "val")
     p = val_pred.select("question_id", *[F.col(c).alias(f"p_{c}") for c in ["sel", "agg", "conds", "cond_conn_op"]])
     slots = {r["slot"]: r["accuracy"] for r in Q.slot_accuracy(Q.slot_flags(gold_specs(qf_val).drop("table_id"), p)).collect()}
-    os.makedirs(out, exist_ok=True)
-    with open(os.path.join(out, "report.json"), "w") as fh:
-        json.dump({"candidates": report, "chosen_validation_slots": slots}, fh, indent=1)
+    write_report(spark, os.path.join(out, "report"), {"candidates": report, "chosen_validation_slots": slots})
     test = _predict(models, frames, "test")
     test.write.mode("overwrite").json(os.path.join(out, "predictions"))
     schema = "question_id bigint, sel array<int>, agg array<int>, cond_conn_op int, conds array<array<string>>"

@@ -98,3 +98,22 @@ def stream_reader(spark: SparkSession, path: str, schema):
     if os.path.isfile(path):
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
     return reader.parquet(path)
+
+
+def write_report(spark: SparkSession, path: str, doc: dict) -> None:
+    """Write a small JSON document (a job report) as one text file in the folder ``path``.
+
+    Written through Spark rather than the local file system, so ``path`` may
+    be on the cluster's shared storage.
+    """
+    import json
+
+    spark.createDataFrame([(json.dumps(doc, ensure_ascii=False),)], "value string").coalesce(1).write.mode(
+        "overwrite").text(path)
+
+
+def read_report(spark: SparkSession, path: str) -> dict:
+    """The JSON document written by :func:`write_report`."""
+    import json
+
+    return json.loads(spark.read.text(path).first()["value"])

@@ -166,3 +166,13 @@ def test_news_ingest_keeps_first_fetch_across_batches_and_restarts(spark):
     got = {r["link"]: (r["title"], r["w_time"]) for r in news_ingest.read_archive(spark, archive).collect()}
     assert got == {"u1": ("a0", t - dt.timedelta(hours=1)), "u3": ("c", t + dt.timedelta(days=2))}
     assert [r["url"] for r in spark.read.parquet(quarantine).collect()] == ["u2"]
+
+
+def test_report_round_trip(spark):
+    from quarry.session import read_report, write_report
+
+    path = os.path.join(tempfile.mkdtemp(prefix="report-"), "report")
+    doc = {"accuracy": 0.5, "folds": [1, 2], "name": "价格", "missing": None}
+    write_report(spark, path, doc)
+    write_report(spark, path, doc)
+    assert read_report(spark, path) == doc
