@@ -93,10 +93,17 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def stream_reader(spark: SparkSession, path: str, schema):
-    """A Parquet stream reader for ``path``: a folder of files, or one file (watched by name in its folder)."""
+    """A Parquet stream reader for ``path``: a folder of files, or one file (watched by name in its folder).
+
+    Whether ``path`` is a single file is read from the files Spark lists for
+    it, so the test works on any file system Spark can read.
+    """
     reader = spark.readStream.schema(schema)
-    if os.path.isfile(path):
-        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    base = path.rstrip("/")
+    name = base.rsplit("/", 1)[-1]
+    files = spark.read.schema(schema).parquet(path).inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").rsplit("/", 1)[-1] == name:
+        return reader.option("pathGlobFilter", name).parquet(base.rsplit("/", 1)[0] or "/")
     return reader.parquet(path)
 
 
