@@ -15,6 +15,11 @@ from quarry.functions.text import TOPIC_WORD, clean_text, lexicon_tags, month_da
 RECORD_FIELDS = ["title", "w_time", "n_time", "link", "info"]
 
 
+# Columns of the per-article signal table.
+SIGNAL_COLUMNS = ["link", "w_time", "n_time", "title", "title_neutral", "title_buy", "title_sell",
+                  "info_neutral", "info_buy", "info_sell", "pos_1", "pos_2"]
+
+
 def distinct_articles(archive: DataFrame) -> DataFrame:
     """Rows equal in all five record fields count once; date and source are carried."""
     return archive.dropDuplicates(RECORD_FIELDS).select(*RECORD_FIELDS, "date", "source")

@@ -115,8 +115,7 @@ FROM t
 """
 NEWS_SIGNAL_JOB_SQL = SIGNALS_SQL
 
-SIGNAL_COLUMNS = ["link", "w_time", "n_time", "title", "title_neutral", "title_buy", "title_sell",
-                  "info_neutral", "info_buy", "info_sell", "pos_1", "pos_2"]
+SIGNAL_COLUMNS = N.SIGNAL_COLUMNS
 
 
 def signals(spark: SparkSession, root: str, source: str | None = None, since: str | None = None,

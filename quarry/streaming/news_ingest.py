@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from quarry.operators import news as N
 from quarry.operators.pages import extract_articles
 from quarry.session import ship_package, stream_reader
 
@@ -59,9 +60,21 @@ def first_fetches(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState)
         yield best
 
 
-def ingest_batch(batch: DataFrame, archive: str, quarantine: str) -> None:
-    """Quarantine failed pages and append the new articles of one micro-batch."""
-    spark = batch.sparkSession
+def _append_new(rows: DataFrame, path: str, days: list[str], partition_cols: list[str]) -> None:
+    """Append ``rows`` to the table at ``path``, leaving out links it already stores on those days."""
+    existing = _existing_links(rows.sparkSession, path)
+    if existing is not None and days:
+        stored = existing.where(F.col("date").cast("string").isin(days)).select("link")
+        rows = rows.join(stored, "link", "left_anti")
+    rows.write.mode("append").partitionBy(*partition_cols).parquet(path)
+
+
+def ingest_batch(batch: DataFrame, archive: str, quarantine: str, signals: str | None = None) -> None:
+    """Quarantine failed pages and append the new articles of one micro-batch (and their signals).
+
+    Each output is checked against its own stored partitions, so a batch
+    replayed after a failure between the writes completes the missing one.
+    """
     batch = batch.persist()
     batch.where(F.col("error").isNotNull()).select("url", "fetched_at", "error").write.mode("append").parquet(
         quarantine)
@@ -70,25 +83,28 @@ def ingest_batch(batch: DataFrame, archive: str, quarantine: str) -> None:
         F.col("url").alias("link"), "title", F.col("fetched_at").alias("w_time"), "n_time", "info",
         F.date_format("n_time", "yyyy-MM-dd").alias("date"), "source",
     )
-    # Publication days of one batch: bounded by the calendar, they select the archive partitions to check.
+    # Publication days of one batch: bounded by the calendar, they select the partitions to check.
     days = [r["date"] for r in rows.select("date").distinct().collect()]
-    existing = _existing_links(spark, archive)
-    if existing is not None and days:
-        stored = existing.where(F.col("date").cast("string").isin(days)).select("link")
-        rows = rows.join(stored, "link", "left_anti")
-    rows.write.mode("append").partitionBy("date", "source").parquet(archive)
+    _append_new(rows, archive, days, ["date", "source"])
+    if signals is not None:
+        sig = N.with_signals(N.filter_title_date(rows)).select(*N.SIGNAL_COLUMNS, "date")
+        _append_new(sig, signals, days, ["date"])
     batch.unpersist()
 
 
 def run_news_ingest(spark: SparkSession, pages_path: str, archive: str, quarantine: str, checkpoint: str,
-                    available_now: bool = True):
-    """Stream ``pages_path`` (Parquet files of fetched pages) into the archive."""
+                    available_now: bool = True, signals: str | None = None):
+    """Stream ``pages_path`` (Parquet files of fetched pages) into the archive.
+
+    With ``signals``, the keyword signals of each new self-dated article are
+    appended there in the same micro-batch, partitioned by publication day.
+    """
     ship_package(spark)
     schema = spark.read.parquet(pages_path).schema
     articles = extract_articles(stream_reader(spark, pages_path, schema))
     deduped = articles.groupBy("url").applyInPandasWithState(
         first_fetches, articles.schema, "seen boolean", "append", GroupStateTimeout.NoTimeout)
-    q = deduped.writeStream.foreachBatch(lambda df, _id: ingest_batch(df, archive, quarantine)).option(
+    q = deduped.writeStream.foreachBatch(lambda df, _id: ingest_batch(df, archive, quarantine, signals)).option(
         "checkpointLocation", checkpoint)
     q = q.trigger(availableNow=True) if available_now else q.trigger(processingTime="60 seconds")
     handle = q.start()
@@ -97,6 +113,10 @@ def run_news_ingest(spark: SparkSession, pages_path: str, archive: str, quaranti
     return handle
 
 
+def read_signals(spark: SparkSession, signals: str) -> DataFrame:
+    return spark.read.parquet(signals).select(*N.SIGNAL_COLUMNS)
+
+
 def read_archive(spark: SparkSession, archive: str) -> DataFrame:
     return spark.read.parquet(archive).select(*ARCHIVE_COLUMNS)
 

@@ -176,3 +176,20 @@ def test_report_round_trip(spark):
     write_report(spark, path, doc)
     write_report(spark, path, doc)
     assert read_report(spark, path) == doc
+
+
+def test_streamed_signals_equal_batch_signals_of_the_archive(spark, root):
+    from quarry.operators import news as N
+
+    base = tempfile.mkdtemp(prefix="signals-stream-")
+    got = pages.stream_news_signals(spark, root, work_dir=base)
+    archive = news_ingest.read_archive(spark, os.path.join(base, "archive"))
+    expected = N.with_signals(N.filter_title_date(archive)).select(*N.SIGNAL_COLUMNS)
+    rows = sorted(tuple(r) for r in got.collect())
+    assert rows == sorted(tuple(r) for r in expected.collect())
+    assert len(rows) == got.select("link").distinct().count() > 0
+    # A rerun with a fresh checkpoint replays every page and must add nothing.
+    archive_path, quarantine, _ = news_ingest.default_paths(base)
+    news_ingest.run_news_ingest(spark, os.path.join(root, "fetched_pages.parquet"), archive_path, quarantine,
+                                os.path.join(base, "checkpoint-2"), signals=os.path.join(base, "signals"))
+    assert news_ingest.read_signals(spark, os.path.join(base, "signals")).count() == len(rows)
