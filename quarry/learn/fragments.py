@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.sensor import N_CLASSES
@@ -180,6 +180,11 @@ def knn_vote(train: DataFrame, test: DataFrame, names: Sequence[str], k: int = 5
     tr = train.select(F.col(key).alias("_tid"), F.col(label).alias("_lab"), vec.alias("_x"),
                       *[proj(i).alias(f"_p{i}") for i in range(projections)])
     te = test.select(key, vec.alias("_q"), *[proj(i).alias(f"_p{i}") for i in range(projections)])
+    # Identical vectors are equally far from any test point and ties go to the lower id, so only the k lowest
+    # ids of each can be chosen; keeping those bounds the pairs a cluster of copies adds to a cell. The
+    # filtered row number is planned as a group limit, applied per task before the shuffle.
+    tr = tr.withColumn("_copy", F.row_number().over(Window.partitionBy("_x").orderBy("_tid"))).where(
+        F.col("_copy") <= k).drop("_copy")
     tr = cut_lineage(tr)
     n_train = tr.count()
     if n_train == 0:
@@ -214,8 +219,6 @@ def knn_vote(train: DataFrame, test: DataFrame, names: Sequence[str], k: int = 5
     allc = done[0]
     for x in done[1:]:
         allc = allc.unionByName(x)
-    from pyspark.sql import Window
-
     w = Window.partitionBy(key).orderBy("_d", "_tid")
     top = allc.withColumn("_rk", F.row_number().over(w)).where(F.col("_rk") <= k)
     votes = top.groupBy(key, "_lab").agg(F.count(F.lit(1)).alias("_c"), F.min("_d").alias("_dmin"))

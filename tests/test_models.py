@@ -55,3 +55,22 @@ def test_spec_predictions_are_valid_and_reload_equal(spark, root):
     for r in rows:
         assert len(r["sel"]) == len(r["agg"]) <= 3 and len(r["conds"]) <= 4
         assert (r["cond_conn_op"] == 0) == (len(r["conds"]) <= 1)
+
+
+def test_knn_with_many_copies_of_one_vector(spark):
+    rnd = random.Random(5)
+    # Made-up points: 300 exact copies of one vector with mixed labels, plus scattered points.
+    train = [(i, (i * 7) % 5, 1.0, 2.0, 3.0) for i in range(300)]
+    train += [(500 + i, rnd.randint(0, 4), rnd.gauss(1, 1), rnd.gauss(2, 1), rnd.gauss(3, 1)) for i in range(100)]
+    test = [(10_000 + i, 1.0 + rnd.gauss(0, 0.5), 2.0 + rnd.gauss(0, 0.5), 3.0 + rnd.gauss(0, 0.5)) for i in range(40)]
+    test.append((20_000, 1.0, 2.0, 3.0))
+    tr = spark.createDataFrame(train, "fragment_id long, behavior_id int, a double, b double, c double")
+    te = spark.createDataFrame(test, "fragment_id long, a double, b double, c double")
+    got = {r["fragment_id"]: (r["label"], r["nearest"]) for r in knn_vote(tr, te, ["a", "b", "c"], 5).collect()}
+    X = np.array([t[2:] for t in train])
+    for tid, *q in test:
+        d = np.sqrt(((X - np.array(q)) ** 2).sum(1))
+        order = sorted(range(len(train)), key=lambda i: (d[i], train[i][0]))[:5]
+        labels = [train[i][1] for i in order]
+        best = min(set(labels), key=lambda lab: (-labels.count(lab), lab))
+        assert got[tid][0] == best and math.isclose(got[tid][1], d[order[0]], rel_tol=1e-9, abs_tol=1e-12)
