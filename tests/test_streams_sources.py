@@ -7,6 +7,7 @@ import json
 import os
 import tempfile
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from oracle import assert_same
@@ -193,3 +194,32 @@ def test_streamed_signals_equal_batch_signals_of_the_archive(spark, root):
     news_ingest.run_news_ingest(spark, os.path.join(root, "fetched_pages.parquet"), archive_path, quarantine,
                                 os.path.join(base, "checkpoint-2"), signals=os.path.join(base, "signals"))
     assert news_ingest.read_signals(spark, os.path.join(base, "signals")).count() == len(rows)
+
+
+def test_embedding_object_split_across_tasks(spark):
+    # Made-up vectors: a pretty-printed object large enough to span several splits, with a repeated token.
+    rnd = np.random.default_rng(3)
+    entries = [(f"t{i}", rnd.normal(size=8).round(6).tolist()) for i in range(3000)]
+    entries.append(("t7", [9.0] * 8))
+    base = tempfile.mkdtemp(prefix="emb-split-")
+    with open(os.path.join(base, "e.json"), "w", encoding="utf-8") as fh:
+        fh.write("{\n" + ",\n".join(f'  "{t}": [\n    ' + ",\n    ".join(map(str, v)) + "\n  ]" for t, v in entries)
+                 + "\n}\n")
+    expected = {t: v for t, v in entries}
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        assert spark.read.option("lineSep", "],").text(base).rdd.getNumPartitions() > 4
+        got = {r["token"]: list(r["vector"]) for r in read_embedding_object(spark, base).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got.keys() == expected.keys() and got["t7"] == [9.0] * 8
+    assert all(np.allclose(got[t], v, rtol=1e-6) for t, v in expected.items())
+
+
+def test_embedding_object_with_delimiter_inside_a_token(spark):
+    base = tempfile.mkdtemp(prefix="emb-odd-")
+    with open(os.path.join(base, "e.json"), "w", encoding="utf-8") as fh:
+        fh.write('{"a],b": [1.0], "c": [2.0, 3.0]}')
+    got = {r["token"]: list(r["vector"]) for r in read_embedding_object(spark, base).collect()}
+    assert got == {"a],b": [1.0], "c": [2.0, 3.0]}
