@@ -95,8 +95,13 @@ def spec_status(specs: DataFrame, catalog: DataFrame) -> DataFrame:
                     status.alias("status"))
 
 
-def _cond_holds(op: Column, is_real: Column, cell_num: Column, cell_text: Column,
-                val_text: Column, val_num: Column) -> Column:
+def cond_holds(op: Column, is_real: Column, cell_num: Column, cell_text: Column,
+               val_text: Column, val_num: Column) -> Column:
+    """Whether a condition holds on one cell: numbers compare as numbers in real columns, else as text.
+
+    A null cell never matches; in a real column a numeric cell against a
+    non-numeric value satisfies only ``<`` and ``!=``.
+    """
     numeric = is_real & cell_num.isNotNull() & val_num.isNotNull()
     text_vs_number = is_real & cell_num.isNotNull() & val_num.isNull()
 
@@ -148,7 +153,7 @@ def condition_hits(conds: DataFrame, cells: DataFrame) -> DataFrame:
         present.select("table_id", "col", "row_id", F.col("text").alias("val"), F.col("num").alias("_cell_num")),
         ["table_id", "col", "val"]).where(~F.col("is_real") | F.col("_cell_num").isNull())
     ranged = other.join(cells, ["table_id", "col"]).where(
-        _cond_holds(F.col("op"), F.col("is_real"), F.col("num"), F.col("text"), F.col("val"), F.col("val_num")))
+        cond_holds(F.col("op"), F.col("is_real"), F.col("num"), F.col("text"), F.col("val"), F.col("val_num")))
     return (by_number.select("question_id", "row_id").unionByName(by_text.select("question_id", "row_id"))
             .unionByName(ranged.select("question_id", "row_id")))
 

@@ -245,7 +245,7 @@ def test_condition_hits_equal_pairwise_evaluation(spark):
     ], "question_id long, table_id string, ci int, col int, op int, val string, is_real boolean")
     conds = conds.withColumn("val_num", F.when(F.col("val").rlike(Q.PLAIN_NUMBER), F.col("val").try_cast("double")))
     got = sorted(tuple(r) for r in Q.condition_hits(conds, cells).collect())
-    holds = Q._cond_holds(F.col("op"), F.col("is_real"), F.col("num"), F.col("text"), F.col("val"), F.col("val_num"))
+    holds = Q.cond_holds(F.col("op"), F.col("is_real"), F.col("num"), F.col("text"), F.col("val"), F.col("val_num"))
     pairwise = conds.join(cells, ["table_id", "col"]).where(holds).select("question_id", "row_id")
     assert got == sorted(tuple(r) for r in pairwise.collect())
     assert (1, 0) in got and (1, 4) in got and (2, 1) in got and (4, 0) in got and (4, 3) in got
