@@ -249,3 +249,25 @@ def test_condition_hits_equal_pairwise_evaluation(spark):
     pairwise = conds.join(cells, ["table_id", "col"]).where(holds).select("question_id", "row_id")
     assert got == sorted(tuple(r) for r in pairwise.collect())
     assert (1, 0) in got and (1, 4) in got and (2, 1) in got and (4, 0) in got and (4, 3) in got
+
+
+def test_value_matches_equal_brute_force(spark, root):
+    from quarry.learn.spec_model import value_matches
+
+    qf = table_qa.questions(spark, root).select("question_id", "table_id", "question")
+    cells = table_qa.cells(spark, root)
+    got = {(r["question_id"], r["col"]): (r["value_hits"], r["best_value"]) for r in value_matches(qf, cells).collect()}
+    by_table = {}
+    for r in cells.where(F.col("text").isNotNull() & (F.length("text") > 0)).select("table_id", "col", "text") \
+            .distinct().collect():
+        by_table.setdefault(r["table_id"], []).append((r["col"], r["text"]))
+    expected = {}
+    for r in qf.collect():
+        q = r["question"]
+        for col, text in by_table.get(r["table_id"], []):
+            if text in q:
+                hits, best = expected.get((r["question_id"], col), (0, None))
+                if best is None or (len(text), -q.find(text)) > (len(best), -q.find(best)):
+                    best = text
+                expected[(r["question_id"], col)] = (hits + 1, best)
+    assert got == expected and len(got) > 0
