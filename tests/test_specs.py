@@ -271,3 +271,23 @@ def test_value_matches_equal_brute_force(spark, root):
                     best = text
                 expected[(r["question_id"], col)] = (hits + 1, best)
     assert got == expected and len(got) > 0
+
+
+def test_token_lookups_equal_brute_force(spark, root):
+    from quarry.operators import tokens as T
+    from quarry.session import read_table
+
+    qs = table_qa.questions(spark, root)
+    vec = read_table(spark, root, "char_vectors", ["token", "vector"])
+    vocab = {r["token"]: list(r["vector"]) for r in vec.collect()}
+    ids = {t: i + 3 for i, t in enumerate(sorted(vocab))}
+    toks = {(r["question_id"], r["pos"]): r["token"] for r in T.question_tokens(qs).collect()}
+    emb = {(r["question_id"], r["pos"]): (r["token"], r["known"], list(r["vector"]))
+           for r in T.embed_tokens(qs, vec).collect()}
+    tid = {(r["question_id"], r["pos"]): r["token_id"] for r in T.token_ids(qs, vec).collect()}
+    assert emb.keys() == toks.keys() == tid.keys() and len(toks) > 0
+    for key, tok in toks.items():
+        mark = tok in (T.BEGIN, T.END)
+        known = tok in vocab and not mark
+        assert emb[key] == (tok, known, vocab[tok] if known else [0.0] * T.VECTOR_DIMS)
+        assert tid[key] == (1 if tok == T.BEGIN else 2 if tok == T.END else ids.get(tok, 0))
