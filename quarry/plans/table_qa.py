@@ -382,3 +382,24 @@ def embed_token_ids(spark: SparkSession, root: str) -> DataFrame:
     """Id mode of token embedding: 0 unknown, 1 begin, 2 end, else 3 + the token's code-point rank."""
     vec = read_table(spark, root, "char_vectors", ["token"])
     return T.token_ids(questions(spark, root), vec)
+
+
+def spec_value_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Ranked candidate condition values per (question, column) with gold labels.
+
+    Candidates are the cell values of each column of the question's table that
+    occur in the question (see ``spec_model.value_candidates``); ``is_gold``
+    tells whether a gold condition on that column has that value, null for
+    questions without a gold spec. A value learner trains on these rows.
+    """
+    from quarry.learn import spec_model as SM
+
+    qs = questions(spark, root)
+    cands = SM.value_candidates(qs, cells(spark, root))
+    gold = gold_specs(qs).select("question_id", F.explode("conds").alias("c")).select(
+        "question_id", Q.as_int(F.col("c")[0]).alias("col"), F.col("c")[2].alias("value")).distinct().withColumn(
+        "_g", F.lit(True))
+    labelled = qs.select("question_id", "split", F.col("sql").isNotNull().alias("_has_gold"))
+    out = cands.join(gold, ["question_id", "col", "value"], "left").join(labelled, "question_id")
+    return out.select("question_id", "split", "col", "rank", "value", "start", "length",
+                      F.when(F.col("_has_gold"), F.coalesce("_g", F.lit(False))).alias("is_gold"))

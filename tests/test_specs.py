@@ -291,3 +291,28 @@ def test_token_lookups_equal_brute_force(spark, root):
         known = tok in vocab and not mark
         assert emb[key] == (tok, known, vocab[tok] if known else [0.0] * T.VECTOR_DIMS)
         assert tid[key] == (1 if tok == T.BEGIN else 2 if tok == T.END else ids.get(tok, 0))
+
+
+def test_value_candidates_equal_brute_force(spark, root):
+    got = {(r["question_id"], r["col"], r["value"]): (r["split"], r["rank"], r["start"], r["length"], r["is_gold"])
+           for r in table_qa.spec_value_candidates(spark, root).collect()}
+    qs = table_qa.questions(spark, root).collect()
+    by_table = {}
+    for r in table_qa.cells(spark, root).where(F.col("text").isNotNull() & (F.length("text") > 0)) \
+            .select("table_id", "col", "text").distinct().collect():
+        by_table.setdefault(r["table_id"], []).append((r["col"], r["text"]))
+    expected = {}
+    for r in qs:
+        q = r["question"]
+        gold = None
+        if r["sql"] is not None:
+            gold = {(int(c[0]), c[2]) for c in r["sql"]["conds"] if c[0] is not None and c[0].lstrip("+-").isdigit()}
+        found = {}
+        for col, text in by_table.get(r["table_id"], []):
+            if text in q:
+                found.setdefault(col, []).append(text)
+        for col, texts in found.items():
+            for rank, text in enumerate(sorted(texts, key=lambda t: (-len(t), q.find(t))), start=1):
+                is_gold = None if gold is None else (col, text) in gold
+                expected[(r["question_id"], col, text)] = (r["split"], rank, q.find(text) + 1, len(text), is_gold)
+    assert got == expected and any(v[4] for v in got.values())
