@@ -149,7 +149,8 @@ def fragment_moments(samples: DataFrame, channels: Sequence[str], keys: Sequence
 
 
 def knn_vote(train: DataFrame, test: DataFrame, names: Sequence[str], k: int = 5, key: str = "fragment_id",
-             label: str = "behavior_id", projections: int = 3, seed: int = 7) -> DataFrame:
+             label: str = "behavior_id", projections: int = 3, seed: int = 7, max_candidates: int = 4096,
+             finer_levels: int = 8) -> DataFrame:
     """Exact k-nearest-neighbour vote as a distributed join, without pairing every test row with every train row.
 
     Points are mapped to a grid of ``projections`` random unit directions with
@@ -157,9 +158,14 @@ def knn_vote(train: DataFrame, test: DataFrame, names: Sequence[str], k: int = 5
     in one of the 3^m cells around it, so joining on those cells and keeping
     true distances ``<= r`` finds every neighbour within ``r``. Test points
     with at least ``k`` such neighbours are finished (their k nearest are
-    exact); the rest go to the next round with ``r`` doubled. Distance ties go
-    to the lower train id; the vote takes the most frequent label, ties to
-    the lowest.
+    exact); the rest go to the next round with their ``r`` doubled.
+
+    ``r`` starts from the average density, halved for each test point (up to
+    ``finer_levels`` times) while the train points in its 3^m cells exceed
+    ``max_candidates``, so a point inside a dense cluster starts on a finer
+    grid and meets fewer candidates; train counts per cell are aggregated
+    first. Distance ties go to the lower train id; the vote takes the most
+    frequent label, ties to the lowest.
     """
     import itertools
 
@@ -177,6 +183,8 @@ def knn_vote(train: DataFrame, test: DataFrame, names: Sequence[str], k: int = 5
         return e
 
     vec = F.array(*[F.col(n).cast("double") for n in names])
+    pcols = [f"_p{i}" for i in range(projections)]
+    ccols = [f"_c{i}" for i in range(projections)]
     tr = train.select(F.col(key).alias("_tid"), F.col(label).alias("_lab"), vec.alias("_x"),
                       *[proj(i).alias(f"_p{i}") for i in range(projections)])
     te = test.select(key, vec.alias("_q"), *[proj(i).alias(f"_p{i}") for i in range(projections)])
@@ -191,31 +199,49 @@ def knn_vote(train: DataFrame, test: DataFrame, names: Sequence[str], k: int = 5
         return test.sparkSession.createDataFrame([], f"{key} bigint, label int, nearest double")
     stats = tr.agg(*[x for i in range(projections) for x in (F.min(f"_p{i}"), F.max(f"_p{i}"))]).first()
     spans = [max(stats[2 * i + 1] - stats[2 * i], 1e-9) for i in range(projections)]
-    r = max(min(spans) / max(1.0, (n_train / k) ** (1.0 / projections)), 1e-9)
+    r0 = max(min(spans) / max(1.0, (n_train / k) ** (1.0 / projections)), 1e-9)
     diameter = float(np.sqrt(sum(s * s for s in spans))) * np.sqrt(d) + 1e-9
     offsets = list(itertools.product([-1, 0, 1], repeat=projections))
     dist = F.sqrt(F.aggregate(F.zip_with("_x", "_q", lambda a, b: (a - b) * (a - b)), F.lit(0.0),
                               lambda acc, v: acc + v))
-    remaining = te
+    # Level l means cell size r0 / 2^l; levels only decrease (the radius doubles) from a point's start.
+    radius = F.lit(r0) * F.pow(F.lit(2.0), -F.col("_lv").cast("double"))
+    own_cells = [F.floor(F.col(p) / radius).cast("long").alias(c) for p, c in zip(pcols, ccols)]
+    around = F.array(*[F.struct(*[(F.floor(F.col(p) / radius) + o[i]).cast("long").alias(c)
+                                  for i, (p, c) in enumerate(zip(pcols, ccols))]) for o in offsets])
+
+    def at_levels(df: DataFrame, levels: list[int]) -> DataFrame:
+        return df.withColumn("_lv", F.explode(F.array(*[F.lit(v) for v in levels])))
+
+    # Start level per test point: the coarsest whose 3^m cells hold at most max_candidates train points.
+    fine = list(range(finer_levels + 1))
+    counts = at_levels(tr.select(*pcols), fine).select("_lv", *own_cells).groupBy("_lv", *ccols).agg(
+        F.count(F.lit(1)).alias("_cnt"))
+    near = at_levels(te.select(key, *pcols), fine).select(key, "_lv", F.explode(around).alias("_cell")).select(
+        key, "_lv", *[F.col(f"_cell.{c}").alias(c) for c in ccols])
+    crowd = near.join(counts, ["_lv", *ccols], "left").groupBy(key, "_lv").agg(
+        F.coalesce(F.sum("_cnt"), F.lit(0)).alias("_near"))
+    start = crowd.groupBy(key).agg(F.min(F.when(F.col("_near") <= max_candidates, F.col("_lv"))).alias("_s"))
+    remaining = cut_lineage(te.join(start, key).select(
+        key, "_q", *pcols, F.coalesce("_s", F.lit(finer_levels)).cast("int").alias("_lv")))
     done = []
     while True:
-        cell_tr = tr.select("_tid", "_lab", "_x", *[F.floor(F.col(f"_p{i}") / r).cast("long").alias(f"_c{i}")
-                                                    for i in range(projections)])
-        around = F.array(*[F.struct(*[(F.floor(F.col(f"_p{i}") / r) + o[i]).cast("long").alias(f"_c{i}")
-                                      for i in range(projections)]) for o in offsets])
-        cell_te = remaining.select(key, "_q", F.explode(around).alias("_cell")).select(
-            key, "_q", *[F.col(f"_cell._c{i}").alias(f"_c{i}") for i in range(projections)])
-        cand = cell_te.join(cell_tr, [f"_c{i}" for i in range(projections)]).select(
-            key, "_tid", "_lab", dist.alias("_d")).where(F.col("_d") <= r)
-        enough = cand.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(
-            (F.col("_n") >= k) | F.lit(r >= diameter))
-        fin = cand.join(enough.select(key), key, "left_semi")
-        fin = cut_lineage(fin)
+        # Distinct levels still in use: at most finer_levels + 1 plus the rounds so far.
+        levels = sorted(r["_lv"] for r in remaining.select("_lv").distinct().collect())
+        cell_tr = at_levels(tr, levels).select("_tid", "_lab", "_x", "_lv", *own_cells)
+        cell_te = remaining.select(key, "_q", "_lv", radius.alias("_r"), F.explode(around).alias("_cell")).select(
+            key, "_q", "_lv", "_r", *[F.col(f"_cell.{c}").alias(c) for c in ccols])
+        cand = cell_te.join(cell_tr, ["_lv", *ccols]).select(key, "_tid", "_lab", "_r", dist.alias("_d")).where(
+            F.col("_d") <= F.col("_r"))
+        enough = cand.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), F.first("_r").alias("_r")).where(
+            (F.col("_n") >= k) | (F.col("_r") >= diameter))
+        fin = cut_lineage(cand.join(enough.select(key), key, "left_semi").drop("_r"))
         done.append(fin)
-        remaining = cut_lineage(remaining.join(enough.select(key), key, "left_anti"))
-        if remaining.limit(1).count() == 0 or r >= diameter:
+        # Points whose radius already spans the data are final, found neighbours or not.
+        remaining = cut_lineage(remaining.join(enough.select(key), key, "left_anti").where(radius < diameter)
+                                .withColumn("_lv", F.col("_lv") - 1))
+        if remaining.limit(1).count() == 0:
             break
-        r *= 2.0
     allc = done[0]
     for x in done[1:]:
         allc = allc.unionByName(x)

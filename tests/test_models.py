@@ -74,3 +74,26 @@ def test_knn_with_many_copies_of_one_vector(spark):
         labels = [train[i][1] for i in order]
         best = min(set(labels), key=lambda lab: (-labels.count(lab), lab))
         assert got[tid][0] == best and math.isclose(got[tid][1], d[order[0]], rel_tol=1e-9, abs_tol=1e-12)
+
+
+def test_knn_dense_cluster_starts_on_finer_grid(spark):
+    rnd = random.Random(9)
+    # Made-up points: a tight cluster of near-copies with mixed labels inside a wide cloud.
+    train = [(i, rnd.randint(0, 4), 4 + rnd.gauss(0, 1e-3), 4 + rnd.gauss(0, 1e-3), 4 + rnd.gauss(0, 1e-3))
+             for i in range(400)]
+    train += [(1000 + i, rnd.randint(0, 4), rnd.uniform(-10, 10), rnd.uniform(-10, 10), rnd.uniform(-10, 10))
+              for i in range(300)]
+    test = [(10_000 + i, 4 + rnd.gauss(0, 2e-3), 4 + rnd.gauss(0, 2e-3), 4 + rnd.gauss(0, 2e-3)) for i in range(20)]
+    test += [(20_000 + i, rnd.uniform(-10, 10), rnd.uniform(-10, 10), rnd.uniform(-10, 10)) for i in range(20)]
+    tr = spark.createDataFrame(train, "fragment_id long, behavior_id int, a double, b double, c double")
+    te = spark.createDataFrame(test, "fragment_id long, a double, b double, c double")
+    got = {r["fragment_id"]: (r["label"], r["nearest"])
+           for r in knn_vote(tr, te, ["a", "b", "c"], 5, max_candidates=50).collect()}
+    X = np.array([t[2:] for t in train])
+    assert len(got) == len(test)
+    for tid, *q in test:
+        d = np.sqrt(((X - np.array(q)) ** 2).sum(1))
+        order = sorted(range(len(train)), key=lambda i: (d[i], train[i][0]))[:5]
+        labels = [train[i][1] for i in order]
+        best = min(set(labels), key=lambda lab: (-labels.count(lab), lab))
+        assert got[tid][0] == best and math.isclose(got[tid][1], d[order[0]], rel_tol=1e-9)
