@@ -384,6 +384,23 @@ def embed_token_ids(spark: SparkSession, root: str) -> DataFrame:
     return T.token_ids(questions(spark, root), vec)
 
 
+SPEC_VALUE_CANDIDATES_SQL = """
+WITH c AS (SELECT DISTINCT table_id, col, text FROM table_cells WHERE text IS NOT NULL AND length(text) > 0),
+m AS (SELECT q.question_id, q.split, q.question, q.sql IS NOT NULL AS has_gold, c.col, c.text
+      FROM questions q JOIN c ON c.table_id = q.table_id WHERE strpos(q.question, c.text) > 0),
+g AS (SELECT DISTINCT question_id, CAST(cc[1] AS INTEGER) AS col, cc[3] AS value
+      FROM (SELECT question_id, unnest(sql.conds) AS cc FROM questions WHERE sql IS NOT NULL)
+      WHERE regexp_full_match(cc[1], '[+-]?[0-9]+'))
+SELECT m.question_id, m.split, CAST(m.col AS INTEGER) AS col,
+       CAST(row_number() OVER (PARTITION BY m.question_id, m.col
+                               ORDER BY length(m.text) DESC, strpos(m.question, m.text)) AS INTEGER) AS rank,
+       m.text AS value, CAST(strpos(m.question, m.text) AS INTEGER) AS start,
+       CAST(length(m.text) AS INTEGER) AS length,
+       CASE WHEN m.has_gold THEN g.question_id IS NOT NULL END AS is_gold
+FROM m LEFT JOIN g ON g.question_id = m.question_id AND g.col = m.col AND g.value = m.text
+"""
+
+
 def spec_value_candidates(spark: SparkSession, root: str) -> DataFrame:
     """Ranked candidate condition values per (question, column) with gold labels.
 

@@ -211,7 +211,7 @@ def test_execution_match_ignores_order_and_matches_errors(spark, tiny):
 
 
 @pytest.mark.parametrize("name", ["latest_catalog", "questions_with_table", "char_tokens", "value_spans",
-                                  "pad_batches", "head_rows"])
+                                  "pad_batches", "head_rows", "spec_value_candidates"])
 def test_matches_reference_sql(spark, root, name):
     assert_same(getattr(table_qa, name)(spark, root), root, getattr(table_qa, name.upper() + "_SQL"))
 
