@@ -207,16 +207,28 @@ def fragment_spreads(samples: DataFrame, keys: Sequence[str] = ("split", "fragme
     return out.withColumn("move_range", move)
 
 
-def sigma_outlier_count(samples: DataFrame, keys: Sequence[str] = ("fragment_id",), sigma: float = 3.0) -> DataFrame:
+def sigma_outlier_count(samples: DataFrame, keys: Sequence[str] = ("fragment_id",), sigma: float = 3.0,
+                        max_group_in_memory: int = 1_000_000) -> DataFrame:
     """Samples beyond ``mean ± sigma * std`` per fragment and raw channel (0 when std is 0 or null).
 
-    The moments are aggregated first and joined back, rather than computed in
-    a window, so a hot fragment is aggregated partially before any shuffle.
+    The moments are aggregated first (partially, before any shuffle) and
+    joined back to the samples. Fragments of more than
+    ``max_group_in_memory`` samples have their moments broadcast (a few rows
+    each, at most 100,000 fragments), so their samples are counted where they
+    are read instead of being shuffled to one join partition.
     """
     keys = list(keys)
+    small, big, n_big = split_by_size_counted(samples, keys, max_group_in_memory)
+    out = _outliers(small, keys, sigma, broadcast_moments=False)
+    if big is None:
+        return out
+    return out.unionByName(_outliers(big, keys, sigma, broadcast_moments=n_big <= 100_000))
+
+
+def _outliers(samples: DataFrame, keys: list[str], sigma: float, broadcast_moments: bool) -> DataFrame:
     long_df = to_long(samples, keys, RAW_CHANNELS)
     m = long_df.groupBy(*keys, "channel").agg(F.avg("value").alias("_mu"), F.stddev_samp("value").alias("_sd"))
-    j = long_df.join(m, [*keys, "channel"])
+    j = long_df.join(F.broadcast(m) if broadcast_moments else m, [*keys, "channel"])
     hit = (
         F.col("value").isNotNull()
         & F.col("_sd").isNotNull()
@@ -276,14 +288,21 @@ def split_by_size(samples: DataFrame, keys: Sequence[str], max_group_in_memory:
     is at most rows / ``max_group_in_memory`` keys and is broadcast only while
     it has at most 100,000 of them.
     """
+    small, big, _ = split_by_size_counted(samples, keys, max_group_in_memory)
+    return small, big
+
+
+def split_by_size_counted(samples: DataFrame, keys: Sequence[str],
+                          max_group_in_memory: int) -> tuple[DataFrame, DataFrame | None, int]:
+    """:func:`split_by_size` plus the number of oversized groups."""
     keys = list(keys)
     counts = samples.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     hot = counts.where(F.col("_n") > max_group_in_memory).select(*keys)
     n_hot = hot.count()
     if not n_hot:
-        return samples, None
+        return samples, None, 0
     hot = F.broadcast(hot) if n_hot <= 100_000 else hot
-    return samples.join(hot, keys, "left_anti"), samples.join(hot, keys, "left_semi")
+    return samples.join(hot, keys, "left_anti"), samples.join(hot, keys, "left_semi"), n_hot
 
 
 def first_difference(samples: DataFrame, keys: Sequence[str] = ("fragment_id",),

@@ -291,3 +291,12 @@ def test_difference_and_mean_paths_agree(spark, scale):
         positioned = fn(samples, max_group_in_memory=150).toPandas().sort_values(key).reset_index(drop=True)
         assert len(windowed) == samples.count()
         assert windowed.equals(positioned)
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_sigma_outlier_paths_agree(spark, scale):
+    samples = sensor.train_samples(spark, data_root(scale))
+    key = ["fragment_id", "channel"]
+    shuffled = S.sigma_outlier_count(samples).toPandas().sort_values(key).reset_index(drop=True)
+    broadcast = S.sigma_outlier_count(samples, max_group_in_memory=150).toPandas().sort_values(key).reset_index(drop=True)
+    assert len(shuffled) > 0 and shuffled.equals(broadcast)
