@@ -223,3 +223,15 @@ def test_embedding_object_with_delimiter_inside_a_token(spark):
         fh.write('{"a],b": [1.0], "c": [2.0, 3.0]}')
     got = {r["token"]: list(r["vector"]) for r in read_embedding_object(spark, base).collect()}
     assert got == {"a],b": [1.0], "c": [2.0, 3.0]}
+
+
+def test_stream_reader_takes_a_file_uri(spark, root):
+    from quarry.session import stream_reader
+
+    src = "file://" + os.path.abspath(os.path.join(root, "mailbox.parquet"))
+    schema = spark.read.parquet(src).schema
+    out = os.path.join(tempfile.mkdtemp(prefix="uri-"), "copy")
+    q = stream_reader(spark, src, schema).writeStream.format("parquet").option("path", out).option(
+        "checkpointLocation", out + "-ckpt").trigger(availableNow=True).start()
+    q.awaitTermination()
+    assert spark.read.parquet(out).count() == spark.read.parquet(src).count()
