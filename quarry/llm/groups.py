@@ -38,9 +38,10 @@ def in_blocks(met: DataFrame, item: str, rows: int = BLOCK_ROWS) -> DataFrame:
     """Give the items of each leader to tasks that hold at most about ``2 * rows`` of them.
 
     A leader with more than ``rows`` items has them dealt over blocks, and
-    every two blocks meet in one task: (leader, low, high) names the task.
+    every two blocks meet in one task: (leader, low, high) names the task. An
+    item alone under its leader is left out.
     """
-    sizes = met.groupBy("leader").agg(F.count("*").alias("n"))
+    sizes = met.groupBy("leader").agg(F.count("*").alias("n")).where("n > 1")
     blocks = F.ceil(F.col("n") / rows).cast("int")
     own = F.pmod(F.xxhash64(item), F.col("blocks")).cast("int")
     return (
