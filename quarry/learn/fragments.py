@@ -198,9 +198,11 @@ def knn_vote(train: DataFrame, test: DataFrame, names: Sequence[str], k: int = 5
     if n_train == 0:
         return test.sparkSession.createDataFrame([], f"{key} bigint, label int, nearest double")
     stats = tr.agg(*[x for i in range(projections) for x in (F.min(f"_p{i}"), F.max(f"_p{i}"))]).first()
+    # No test row is further from a train row than the diagonal of the box that holds both tables.
+    sides = train.select(*names).union(test.select(*names)).agg(*[(F.max(n) - F.min(n)).cast("double") for n in names]).first()
     spans = [max(stats[2 * i + 1] - stats[2 * i], 1e-9) for i in range(projections)]
     r0 = max(min(spans) / max(1.0, (n_train / k) ** (1.0 / projections)), 1e-9)
-    diameter = float(np.sqrt(sum(s * s for s in spans))) * np.sqrt(d) + 1e-9
+    diameter = float(np.sqrt(sum((s or 0.0) ** 2 for s in sides))) * (1 + 1e-9) + 1e-9
     offsets = list(itertools.product([-1, 0, 1], repeat=projections))
     dist = F.sqrt(F.aggregate(F.zip_with("_x", "_q", lambda a, b: (a - b) * (a - b)), F.lit(0.0),
                               lambda acc, v: acc + v))
@@ -233,6 +235,8 @@ def knn_vote(train: DataFrame, test: DataFrame, names: Sequence[str], k: int = 5
             key, "_q", "_lv", "_r", *[F.col(f"_cell.{c}").alias(c) for c in ccols])
         cand = cell_te.join(cell_tr, ["_lv", *ccols]).select(key, "_tid", "_lab", "_r", dist.alias("_d")).where(
             F.col("_d") <= F.col("_r"))
+        cand = cand.withColumn("_rk", F.row_number().over(Window.partitionBy(key).orderBy("_d", "_tid"))).where(
+            F.col("_rk") <= k).drop("_rk")
         enough = cand.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), F.first("_r").alias("_r")).where(
             (F.col("_n") >= k) | (F.col("_r") >= diameter))
         fin = cut_lineage(cand.join(enough.select(key), key, "left_semi").drop("_r"))
