@@ -1,7 +1,8 @@
-"""The news archive on disk: quoted pipe-delimited files under ``date=`` and ``source=`` folders.
+r"""The news archive on disk: quoted pipe-delimited files under ``date=`` and ``source=`` folders.
 
 Fields are always quoted, so pipes, quotes and newlines in titles or bodies
-survive a round trip. Appends skip records already stored (same link and
+survive a round trip; edge spaces stay, and a missing
+field is written as ``\N``, so an empty text stays empty. Appends skip records already stored (same link and
 crawl time), which makes a rerun on the same input a no-op. A title and link
 index sits beside the archive.
 """
@@ -14,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 RECORD_SCHEMA = "title string, w_time timestamp_ntz, n_time timestamp_ntz, link string, info string"
-CSV_OPTIONS = {"sep": "|", "quoteAll": "true", "escape": '"', "multiLine": "true", "header": "false",
+CSV_OPTIONS = {"sep": "|", "quoteAll": "true", "escape": '"', "multiLine": "true", "header": "false", "nullValue": "\\N",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
                "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
