@@ -31,10 +31,11 @@ from quarry.session import ship_package, stream_reader
 ARCHIVE_COLUMNS = ["link", "title", "w_time", "n_time", "info", "date", "source"]
 
 
-def _existing_links(spark: SparkSession, archive: str) -> DataFrame | None:
+def _stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, None before its first batch."""
     try:
-        return spark.read.parquet(archive).select("link", "date")
-    except Exception as exc:  # the archive does not exist before the first batch
+        return spark.read.parquet(path)
+    except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return None
         raise
@@ -62,7 +63,7 @@ def first_fetches(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState)
 
 def _append_new(rows: DataFrame, path: str, days: list[str], partition_cols: list[str]) -> None:
     """Append ``rows`` to the table at ``path``, leaving out links it already stores on those days."""
-    existing = _existing_links(rows.sparkSession, path)
+    existing = _stored(rows.sparkSession, path)
     if existing is not None and days:
         stored = existing.where(F.col("date").cast("string").isin(days)).select("link")
         rows = rows.join(stored, "link", "left_anti")
@@ -76,8 +77,11 @@ def ingest_batch(batch: DataFrame, archive: str, quarantine: str, signals: str |
     replayed after a failure between the writes completes the missing one.
     """
     batch = batch.persist()
-    batch.where(F.col("error").isNotNull()).select("url", "fetched_at", "error").write.mode("append").parquet(
-        quarantine)
+    failed = batch.where(F.col("error").isNotNull()).select("url", "fetched_at", "error")
+    stored = _stored(batch.sparkSession, quarantine)
+    if stored is not None:
+        failed = failed.join(stored.select("url", "fetched_at"), ["url", "fetched_at"], "left_anti")
+    failed.write.mode("append").parquet(quarantine)
     good = batch.where(F.col("error").isNull())
     rows = good.select(
         F.col("url").alias("link"), "title", F.col("fetched_at").alias("w_time"), "n_time", "info",
@@ -118,7 +122,8 @@ def read_signals(spark: SparkSession, signals: str) -> DataFrame:
 
 
 def read_archive(spark: SparkSession, archive: str) -> DataFrame:
-    return spark.read.parquet(archive).select(*ARCHIVE_COLUMNS)
+    """The archived articles; ``date`` is text, as written, though folder names read as dates."""
+    return spark.read.parquet(archive).withColumn("date", F.col("date").cast("string")).select(*ARCHIVE_COLUMNS)
 
 
 def default_paths(base: str) -> tuple[str, str, str]:
