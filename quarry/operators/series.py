@@ -27,7 +27,7 @@ MOMENT_STATS = ["min", "max", "mean", "std", "skew", "power_rate"]
 FEATURE_STATS = ["min", "max", "mean", "median", "std", "skew",
                  "q02", "q05", "q20", "q80", "q95", "q98", "power_rate"]
 POWER_THRESHOLD = 0.1
-FP_NOISE = 1e-14
+ROUNDING = 1e-12  # values that differ by less than this share of their size are equal up to rounding
 
 
 def distinct_samples(df: DataFrame, keys: Sequence[str] = ("sample_id",)) -> DataFrame:
@@ -98,13 +98,9 @@ def moment_stats(long_df: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.count_if(F.abs("value") > POWER_THRESHOLD).alias("_n_power"),
     )
     n = F.col("_n").cast("double")
-    # Summed squared and cubed deviations; below 1e-14 they are floating-point
-    # noise (a channel that is constant up to rounding) and count as zero.
-    m2 = F.col("_var") * n
-    m3 = F.col("_g1") * F.pow(m2, 1.5) / F.sqrt(n)
     skew = (
         F.when(F.col("_n") < 3, F.lit(None).cast("double"))
-        .when((F.col("max") == F.col("min")) | (m2 < FP_NOISE) | (F.abs(m3) < FP_NOISE), F.lit(0.0))
+        .when(F.col("max") - F.col("min") <= ROUNDING * F.greatest(F.abs("max"), F.abs("min")), F.lit(0.0))
         .otherwise(F.col("_g1") * F.sqrt(n * (n - 1)) / (n - 2))
     )
     return agg.select(

@@ -122,9 +122,9 @@ def cond_holds(op: Column, is_real: Column, cell_num: Column, cell_text: Column,
 
 
 def num_text(n: Column) -> Column:
-    """A number as short text: whole numbers without a fraction, others without trailing zeros."""
+    """The shortest text that reads back as the same number; whole numbers have no fraction."""
     whole = (n == F.floor(n)) & (F.abs(n) < 1e15)
-    frac = F.regexp_replace(F.regexp_replace(F.format_string("%.10f", n), "0+$", ""), r"\.$", "")
+    frac = F.regexp_replace(n.cast("string"), r"\.0(?=E|$)", "")
     return F.when(n.isNull(), F.lit(None).cast("string")).when(whole, n.cast("long").cast("string")).otherwise(frac)
 
 
@@ -328,15 +328,20 @@ def canonical_rows(results: DataFrame) -> DataFrame:
     )
 
 
-def compare_results(gold: DataFrame, pred: DataFrame, questions: DataFrame) -> DataFrame:
+def compare_results(gold: DataFrame, pred: DataFrame, questions: DataFrame, gold_status: DataFrame | None = None,
+                    pred_status: DataFrame | None = None) -> DataFrame:
     """Per question: gold status, predicted status and whether the answers agree.
 
     Answers agree when both statuses are the same error, or both are 'ok' and
     their rows are equal as multisets. Row multisets are compared with a
     signed count per (question, row key), so no result set is collected.
+
+    A valid spec that matches no rows has no rows in ``gold`` or ``pred``; its
+    status comes from ``gold_status`` or ``pred_status`` (question_id, status),
+    which default to the statuses of the result rows.
     """
-    g_status = gold.groupBy("question_id").agg(F.first("status").alias("gold_status"))
-    p_status = pred.groupBy("question_id").agg(F.first("status").alias("pred_status"))
+    g_status = (gold if gold_status is None else gold_status).groupBy("question_id").agg(F.first("status").alias("gold_status"))
+    p_status = (pred if pred_status is None else pred_status).groupBy("question_id").agg(F.first("status").alias("pred_status"))
     signed = canonical_rows(gold).withColumn("_s", F.lit(1)).unionByName(
         canonical_rows(pred).withColumn("_s", F.lit(-1))
     )

@@ -24,26 +24,19 @@ from quarry.session import ship_package
 
 
 def fourier_resample(x: np.ndarray, num: int) -> np.ndarray:
-    """Resample an evenly spaced real series to ``num`` points through its spectrum.
+    """Evaluate the trigonometric polynomial through ``x`` at ``num`` evenly spaced places of its period; ``num >= len(x)``.
 
-    The real DFT is truncated or zero-padded to the spectrum of ``num``
-    points; an even-length input's Nyquist term is halved when upsampling and
-    doubled when downsampling, then the inverse is scaled by ``num / n``.
+    The real spectrum is padded with zeros. The highest frequency of an even
+    number of values stands for a pair of frequencies, so half of it is kept.
     """
     n = len(x)
-    if n == num:
+    if num < n:
+        raise ValueError(f"{n} values can't be resampled to {num}")
+    if num == n:
         return np.asarray(x, dtype=float)
-    spec = np.fft.rfft(x)
-    out = np.zeros(num // 2 + 1, dtype=complex)
-    m = min(num, n)
-    nyq = m // 2 + 1
-    out[:nyq] = spec[:nyq]
-    if m % 2 == 0:
-        if num < n:
-            out[m // 2] *= 2.0
-        elif n < num:
-            out[m // 2] *= 0.5
-    return np.fft.irfft(out, num) * (float(num) / float(n))
+    weights = np.ones(n // 2 + 1)
+    weights[-1] = 1.0 if n % 2 else 0.5
+    return np.fft.irfft(np.fft.rfft(x) * weights, num) * num / n
 
 
 def _series(df: DataFrame, keys: Sequence[str], order: Sequence[str], channels: Sequence[str]) -> DataFrame:

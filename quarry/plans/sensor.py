@@ -160,7 +160,7 @@ a AS (
          min(value) AS min, max(value) AS max, avg(value) AS mean,
          quantile_cont(value, 0.5) AS median, stddev_samp(value) AS std,
          CASE WHEN count(value) < 3 THEN NULL
-              WHEN max(value) = min(value) OR sum(dev * dev) < 1e-14 OR abs(sum(dev * dev * dev)) < 1e-14 THEN 0.0
+              WHEN max(value) - min(value) <= 1e-12 * greatest(abs(max(value)), abs(min(value))) THEN 0.0
               ELSE sqrt(count(value) * (count(value) - 1)) / (count(value) - 2)
                    * (sum(dev * dev * dev) / count(value)) / pow(sum(dev * dev) / count(value), 1.5) END AS skew,
          quantile_cont(value, 0.02) AS q02, quantile_cont(value, 0.05) AS q05, quantile_cont(value, 0.2) AS q20,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.functions import array_to_vector
@@ -18,16 +19,6 @@ from quarry.plans.sensor import all_samples, train_samples
 from quarry.session import cut_lineage, scratch_path, write_report
 from quarry.sources.feature_store import write_version
 
-# Features of the compact model: twelve channels' mean, median and deviation,
-# four quantiles and four power rates (44 in all).
-FEATURES_IN_USE = (
-    [f"{c}__{s}" for c in ["acc_x", "acc_y", "acc_z", "acc_xg", "acc_yg", "acc_zg", "acc", "accg", "g_x", "g_y", "g_z",
-                           "g"] for s in ("mean", "median", "std")]
-    + ["acc__q05", "acc__q95", "accg__q05", "accg__q95"]
-    + ["acc__power_rate", "accg__power_rate", "acc_x__power_rate", "acc_y__power_rate"]
-)
-
-
 def feature_matrix(spark: SparkSession, root: str) -> tuple[DataFrame, list[str]]:
     """Wide per-fragment features of both tables, computed once and checkpointed."""
     wide, names = M.wide_features(S.feature_table_long(all_samples(spark, root)))
@@ -134,12 +125,17 @@ def rank_totals(importances: DataFrame) -> DataFrame:
         F.row_number().over(Window.orderBy(F.desc("split"), "feature")).alias("split_rank"))
 
 
-def feature_set_ops(spark: SparkSession, root: str, n: int = 30) -> DataFrame:
-    """Top-n features by gain and by split count against the feature set in use."""
+def feature_set_ops(spark: SparkSession, root: str, n: int = 30, in_use: Sequence[str] | None = None) -> DataFrame:
+    """Top-n features by gain and by split count against the feature set in use.
+
+    ``in_use`` names features as ``channel__statistic``; by default it is the set
+    that the nearest-neighbour model works with.
+    """
+    names = in_use if in_use is not None else [f"{c}__{s}" for c in RAW_CHANNELS for s in ("mean", "std")]
     ranked = rank_importance(spark, root)
     by_gain = ranked.where(F.col("gain_rank") <= n).select("feature")
     by_split = ranked.where(F.col("split_rank") <= n).select("feature")
-    in_use = spark.createDataFrame([(f,) for f in FEATURES_IN_USE], "feature string")
+    in_use = spark.createDataFrame([(f,) for f in names], "feature string")
     top = by_gain.union(by_split).distinct()
     parts = [
         ("top_union", top),

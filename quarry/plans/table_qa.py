@@ -143,11 +143,13 @@ def execution_comparison(spark: SparkSession, root: str) -> DataFrame:
     # Statuses and answers are read several times below; materialise each once.
     status = cut_lineage(Q.spec_status(both, cat))
     res = cut_lineage(Q.execute_specs(status, c))
-    side = F.col("question_id") % 2
-    res = res.withColumn("_side", side).withColumn("question_id", F.floor(F.col("question_id") / 2).cast("long"))
-    gold = res.where(F.col("_side") == 0).drop("_side")
-    pred = res.where(F.col("_side") == 1).drop("_side")
-    return Q.compare_results(gold, pred, qs)
+
+    def side(df: DataFrame, lowest_bit: int) -> DataFrame:
+        return df.where(F.col("question_id") % 2 == lowest_bit).withColumn(
+            "question_id", F.floor(F.col("question_id") / 2).cast("long"))
+
+    status = status.select("question_id", "status")
+    return Q.compare_results(side(res, 0), side(res, 1), qs, side(status, 0), side(status, 1))
 
 
 def execution_accuracy(spark: SparkSession, root: str) -> DataFrame:

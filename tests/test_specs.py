@@ -82,7 +82,15 @@ def _fmt(v):
         return t
     if n == math.floor(n) and abs(n) < 1e15:
         return str(int(n))
-    return f"{n:.10f}".rstrip("0").rstrip(".")
+    return repr(n)
+
+
+def _same(a, b):
+    """Equal rows; numbers may differ in their last bits, since sums depend on the order of their terms."""
+    def close(x, y):
+        return x == y or (None not in (x, y) and PLAIN.match(x) and PLAIN.match(y) and math.isclose(float(x), float(y), rel_tol=1e-12))
+
+    return a[:3] == b[:3] and (a[3] == b[3] or len(a[3]) == len(b[3]) and all(map(close, a[3], b[3])))
 
 
 def brute_results(specs, catalog, cells):
@@ -180,7 +188,7 @@ def test_batch_execution_equals_direct_evaluation(spark):
     exp = norm(expected)
     act = norm(got.itertuples(index=False, name=None))
     assert len(exp) == len(act)
-    bad = [(a, b) for a, b in zip(act, exp) if a != b]
+    bad = [(a, b) for a, b in zip(act, exp) if not _same(a, b)]
     assert not bad, bad[:5]
 
 
