@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from quarry.session import read_table, ship_package
 
 SCALE = 1024
-SEGMENTS = 32
+SEGMENTS = 12
 QUERIES_PER_PASS = 20_000
 PROOF_EVERY = 64
 
