@@ -14,26 +14,6 @@ from quarry.session import cut_lineage
 BLOCK_ROWS = 2000
 
 
-def leaders(postings: DataFrame, keys: list[str], item: str) -> DataFrame:
-    """Gather items that share a key under the smallest item of that key.
-
-    Returns distinct rows (leader, ``item``). Two items that share any key
-    meet under at least one leader, and an item comes once per leader however
-    many keys it shares with it. Keys held by one item only are left out. The
-    rows of a key are streamed in the order of the items and never held
-    together in memory.
-    """
-    from pyspark.sql import Window
-
-    same = Window.partitionBy(*keys).orderBy(item)
-    met = postings.select(
-        item,
-        F.first(item).over(same).alias("leader"),
-        F.lead(item).over(same).alias("next"),
-    ).where((F.col("leader") < F.col(item)) | (F.col("leader") < F.col("next")))
-    return met.select("leader", item).distinct()
-
-
 def in_blocks(met: DataFrame, item: str, rows: int = BLOCK_ROWS) -> DataFrame:
     """Give the items of each leader to tasks that hold at most about ``2 * rows`` of them.
 
