@@ -90,6 +90,26 @@ def test_line_dedup_keeps_first_occurrence(spark, docs, none):
     assert line_dedup.dedup_lines(docs).count() == docs.count()
 
 
+def test_line_dedup_finds_lines_with_replaced_words(spark):
+    rng = random.Random(8)
+    lines = []
+    for n in (4, 5, 8, 12, 20, 40, 80) * 12:
+        words = prose(rng, n)
+        near = list(words)
+        for k in rng.sample(range(n), max(1, n // 6)):
+            near[k] = prose(rng, 1)[0]
+        lines += [" ".join(words), " ".join(near)]
+    of = list(range(len(lines)))
+    for b, line in enumerate(lines):
+        for a in range(b):
+            if of[a] != of[b] and line_dedup.similar_lines(lines[a], line):
+                of = [min(of[a], of[b]) if x in (of[a], of[b]) else x for x in of]
+    repeats = {k for k, x in enumerate(of) if x != k}
+    found = line_dedup.repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string"))
+    got = {r["doc_id"] for r in found.collect()}
+    assert len(repeats) > 60 and got <= repeats and len(got) >= 0.97 * len(repeats)
+
+
 def test_encoder_equals_whole_text_encoding():
     from tokenizers import Tokenizer
 
