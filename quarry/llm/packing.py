@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.groups import map_groups
@@ -22,7 +22,8 @@ from quarry.session import cut_lineage, read_table, ship_package
 
 WINDOW = 1024
 SHARD_ROWS = 200_000
-PIECE = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
+PLACE = "row long, start long, length long, sequence_id long, offset long"
+PIECE = "doc_id long, start long, length long, ids array<int>, doc_tokens long, sequence_id long, offset long"
 
 
 def binary_parts(n: int) -> list[int]:
@@ -109,8 +110,7 @@ def pack_documents(docs: DataFrame, window: int = WINDOW, end_id: int = 0, vocab
     """Deal the token ids of all documents, each followed by ``end_id``, over sequences of at most ``window`` ids.
 
     Returns a row per piece: doc_id, start (its document's ids before it),
-    length, ids_crc32 (of its ids as little-endian unsigned 32-bit integers),
-    doc_tokens (ids of the document with the end id), sequence_id and offset
+    length, ids (its token ids), doc_tokens (ids of the document with the end id), sequence_id and offset
     (ids before it in the sequence). Only the last sequence of every 200,000
     documents or so needs padding. A null text is an empty one: its document is
     the end id alone. Repeated rows and rows without doc_id are packed like
@@ -124,20 +124,13 @@ def pack_documents(docs: DataFrame, window: int = WINDOW, end_id: int = 0, vocab
     def encode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(ranks.value)
         for batch in batches:
-            sizes, full, rests = [], [], []
-            for text in batch.column(1):
-                ids = encode(text.as_py() or "") + end
-                n = len(ids) // 4
-                sizes.append(n)
-                whole = n - n % window
-                full.append([zlib.crc32(ids[4 * k:4 * (k + window)]) for k in range(0, whole, window)])
-                cuts = np.cumsum([whole, *binary_parts(n - whole)]).tolist()
-                rests.append([zlib.crc32(ids[4 * whole:]), *(zlib.crc32(ids[4 * a:4 * b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True))])
-            yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), pa.array(full, pa.list_(pa.int64())),
-                                   pa.array(rests, pa.list_(pa.int64()))], ["doc_id", "doc_tokens", "full", "rest"])
-
-    encoded = cut_lineage(docs.select("doc_id", "text").mapInArrow(
-        encode_all, "doc_id long, doc_tokens long, full array<long>, rest array<long>"))
+            ids = [encode(text.as_py() or "") + end for text in batch.column(2)]
+            yield pa.record_batch([batch.column(0), batch.column(1), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())],
+                                  ["row", "doc_id", "doc_tokens", "ids"])
+
+    # Rows have numbers of their own, as doc_id may be null or repeated.
+    encoded = cut_lineage(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(
+        encode_all, "row long, doc_id long, doc_tokens long, ids binary"))
     rest = F.col("doc_tokens") % window
     histogram = np.zeros(window, np.int64)
     for row in encoded.where(rest > 0).groupBy(rest.cast("int").alias("r")).count().collect():
@@ -146,25 +139,54 @@ def pack_documents(docs: DataFrame, window: int = WINDOW, end_id: int = 0, vocab
     plan, shards = fit_combinations(histogram), -(-total // SHARD_ROWS)
 
     def pack(group: pa.Table) -> Iterator[pa.RecordBatch]:
-        ids, sizes, sums = (group[k].to_pylist() for k in ("doc_id", "doc_tokens", "rest"))
+        rows, sizes = (group[k].to_pylist() for k in ("row", "doc_tokens"))
         shard, out = group["shard"][0].as_py(), []
-        for number, pieces in enumerate(pack_rests([n % window for n in sizes], plan, len(ids) / total, window)):
+        for number, pieces in enumerate(pack_rests([n % window for n in sizes], plan, len(rows) / total, window)):
             offset = 0
             for k, start, length in pieces:
-                r = sizes[k] % window
-                crc = sums[k][0] if length == r else sums[k][1 + bin(r >> length.bit_length()).count("1")]
-                out.append((ids[k], sizes[k] - r + start, length, crc, sizes[k], 2 * ((shard << 32) + number) + 1, offset))
+                out.append((rows[k], sizes[k] - sizes[k] % window + start, length, 2 * ((shard << 32) + number) + 1, offset))
                 offset += length
-        yield pa.record_batch([pa.array(x, pa.int64()) for x in zip(*out, strict=True)], [x.split()[0] for x in PIECE.split(", ")])
+        yield pa.record_batch([pa.array(x, pa.int64()) for x in zip(*out, strict=True)], [x.split()[0] for x in PLACE.split(", ")])
+
+    def cut(first: Column, length: Column) -> Column:
+        return F.substring("ids", (4 * first + 1).cast("int"), (4 * length).cast("int")).alias("ids")
+
+    # Only lengths are planned in one task; the ids join their places afterwards.
+    dealt = F.pmod(F.xxhash64("doc_id", "ids"), F.lit(max(1, shards))).alias("shard")
+    places = map_groups(encoded.where(rest > 0).select(dealt, "row", "doc_tokens"), ["shard"], PLACE, pack)
+    rests = encoded.where(rest > 0).select("row", "doc_id", "doc_tokens", cut(F.col("doc_tokens") - rest, rest))
+    packed = rests.join(places, "row").select(
+        "doc_id", "start", "length", cut(F.col("start") - (F.col("doc_tokens") - rest), F.col("length")), "doc_tokens", "sequence_id", "offset")
+    size = F.lit(window).cast("long")
+    whole = encoded.where(F.col("doc_tokens") >= window).select(
+        "doc_id", "doc_tokens", F.posexplode(F.transform(
+            F.sequence(F.lit(0).cast("long"), F.floor(F.col("doc_tokens") / window) - 1), lambda k: cut(k * window, size))).alias("k", "ids")).select(
+        "doc_id", (F.col("k") * size).alias("start"), size.alias("length"), "ids", "doc_tokens",
+        (2 * F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
+    return whole.unionByName(packed).mapInArrow(_as_numbers, PIECE)
+
+
+def _as_numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Token ids from bytes to lists of numbers."""
+    for batch in batches:
+        ids = batch.column("ids").to_pylist()
+        cuts = np.cumsum([0, *(len(x) // 4 for x in ids)])
+        numbers = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
+        yield batch.set_column(batch.schema.get_field_index("ids"), "ids", numbers)
+
+
+def with_checksums(pieces: DataFrame) -> DataFrame:
+    """``pieces`` with ids_crc32, the CRC32 of the ids as little-endian unsigned 32-bit integers, in place of the ids."""
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("ids")
+            raw, cuts = ids.values.to_numpy().astype("<u4").tobytes(), ids.offsets.to_pylist()
+            crc = pa.array([zlib.crc32(raw[4 * a:4 * b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.int64())
+            yield batch.set_column(batch.schema.get_field_index("ids"), "ids_crc32", crc)
 
-    dealt = F.pmod(F.xxhash64("doc_id", "doc_tokens", "rest"), F.lit(max(1, shards))).alias("shard")
-    packed = map_groups(encoded.where(rest > 0).select(dealt, "doc_id", "doc_tokens", "rest"), ["shard"], PIECE, pack)
-    whole = encoded.select("doc_id", "doc_tokens", F.posexplode("full").alias("k", "ids_crc32")).select(
-        "doc_id", (F.col("k") * F.lit(window).cast("long")).alias("start"), F.lit(window).cast("long").alias("length"),
-        "ids_crc32", "doc_tokens", (2 * F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
-    return whole.unionByName(packed)
+    return pieces.mapInArrow(sums, PIECE.replace("ids array<int>", "ids_crc32 long"))
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
-    """All documents packed into sequences of 1,024 tokens."""
-    return pack_documents(read_table(spark, root, "documents", ["doc_id", "text"]))
+    """All documents packed into sequences of 1,024 tokens, with checksums of the pieces."""
+    return with_checksums(pack_documents(read_table(spark, root, "documents", ["doc_id", "text"])))

@@ -128,7 +128,7 @@ def test_packing_holds_every_token_once(docs, none, rows):
     by_id = {r[0]: t for r, t in zip(rows, tokens, strict=True)}
     sequences = {}
     for p in pieces:
-        assert zlib.crc32(by_id[p["doc_id"]][4 * p["start"]:4 * (p["start"] + p["length"])]) == p["ids_crc32"]
+        assert np.array(p["ids"], "<u4").tobytes() == by_id[p["doc_id"]][4 * p["start"]:4 * (p["start"] + p["length"])]
         sequences.setdefault(p["sequence_id"], []).append((p["offset"], p["length"]))
     totals = []
     for parts in sequences.values():
@@ -136,6 +136,9 @@ def test_packing_holds_every_token_once(docs, none, rows):
         assert [a for a, _ in parts] == np.cumsum([0, *(n for _, n in parts[:-1])]).tolist()
         totals.append(sum(n for _, n in parts))
     assert max(totals) <= 1024 and sum(n < 1024 for n in totals) <= 3
+    sums = packing.with_checksums(packing.pack_documents(docs)).collect()
+    assert len(sums) == len(pieces)
+    assert all(zlib.crc32(by_id[p["doc_id"]][4 * p["start"]:4 * (p["start"] + p["length"])]) == p["ids_crc32"] for p in sums)
     assert packing.pack_documents(none).count() == 0
 
 
