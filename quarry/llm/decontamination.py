@@ -18,11 +18,15 @@ SPAN = 1 + max(m[-1] for m in MASKS)
 WINDOW = 12
 PERCENT = 75
 BLOCK_SEEDS = 500_000
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 
 
 def word_array(text: Column) -> Column:
-    """Lower-case runs of letters and digits, in order; empty strings may stand at both ends."""
-    return F.split(F.lower(text), r"[^\p{L}\p{N}]+")
+    """Lower-case runs of letters and digits, in order; empty strings may stand at both ends.
+
+    In scripts without spaces between words, each character is a word.
+    """
+    return F.split(F.regexp_replace(F.lower(text), UNSPACED, " $0 "), r"[^\p{L}\p{N}]+")
 
 
 def seeds(texts: DataFrame) -> DataFrame:
@@ -40,14 +44,30 @@ def _equal_words(window: int) -> Column:
     return F.array_max(F.transform(starts, lambda s: F.aggregate(F.slice(side, s, window), F.lit(0), lambda a, b: a + b)))
 
 
+def _short_leaks(texts: DataFrame, items: DataFrame) -> DataFrame:
+    """Verbatim copies of items too short for the masks: doc_id, item_id, n, equal_words."""
+    items = items.where(F.size("words").between(1, SPAN - 1)).select("item_id", F.col("words").alias("item_words"), F.size("words").alias("n"))
+    sizes = {r["n"]: r["count"] for r in items.groupBy("n").count().collect()}
+    blocks = max(1, -(-sum(sizes.values()) // BLOCK_SEEDS))
+    at = texts.withColumn("position", F.explode(F.sequence(F.lit(1), F.size("words"))))
+    runs = [F.slice("words", F.col("position"), n) for n in sorted(sizes)]
+    at = at.select("doc_id", F.explode(F.array(*runs)).alias("item_words"))
+    found = None
+    for k in range(blocks):
+        part = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == k)
+        hits = at.join(F.broadcast(part), "item_words").select("doc_id", "item_id", "n", F.col("n").alias("equal_words"))
+        found = hits if found is None else found.union(hits)
+    return found
+
+
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, percent: int = PERCENT) -> DataFrame:
     """Documents that hold benchmark passages: one row (doc_id, item_id, equal_words) per pair.
 
     A document holds a passage of an item if, in some ``window`` neighbouring
     words (or the whole item, if shorter), at least ``percent`` % are equal in
     place; equal_words is the largest number found. Case, punctuation and white
-    space don't count. Items of fewer than nine words, null texts and rows
-    without ids are left out; repeated rows give one result.
+    space don't count. Items of fewer than nine words must occur word for word.
+    Items without words, null texts and rows without ids are left out; repeated rows give one result.
 
     The benchmark is broadcast in blocks of about ``BLOCK_SEEDS`` seeds; each
     block is one pass over the documents.
@@ -56,7 +76,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
     marked = seeds(items).select("seed", F.col("position").alias("item_position"), "item_id", F.col("words").alias("item_words"))
     blocks = -(-marked.count() // BLOCK_SEEDS)
     texts = docs.where("doc_id is not null and text is not null").select("doc_id", word_array(F.col("text")).alias("words"))
-    found = None
+    found = _short_leaks(texts, items) if items.where(F.size("words").between(1, SPAN - 1)).limit(1).count() else None
     for k in range(max(1, blocks)):
         part = marked.where(F.pmod(F.xxhash64("item_id"), F.lit(max(1, blocks))) == k)
         first = F.col("position") - F.col("item_position")  # where the item's first word would stand; before the text if negative

@@ -165,6 +165,14 @@ def test_leaks_survive_replaced_words(spark, docs, none):
     assert decontamination.without_leaks(docs, benchmark).count() == docs.count()
 
 
+def test_short_and_unspaced_benchmark_items_are_found(spark):
+    # Made-up questions and texts.
+    items = [(1, "What is the tallest hill?"), (2, "哪一座山是这个国家最高的山峰呢"), (3, "Who was here")]
+    texts = [(1, "He asked: what is the TALLEST hill"), (2, "他问哪一座山是这个国家最高的山峰呢然后走了"), (3, "what is the hill, who is here")]
+    found = decontamination.benchmark_leaks(spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r["doc_id"], r["item_id"]) for r in found.collect()) == [(1, 1), (2, 2)]
+
+
 def test_every_license_notice_is_found(spark, docs):
     # Made-up texts around each known notice.
     texts = [(k, f"some words before it\n{text.upper()} and some more after", "en", 1, "x") for k, (_, text) in enumerate(licenses.NOTICES)]
