@@ -253,13 +253,12 @@ def head_rows(spark: SparkSession, root: str, n: int = 1000) -> DataFrame:
 
 
 def spec_frames(spark: SparkSession, root: str):
-    """Question and column feature frames, checkpointed once for every slot model."""
+    """Question and column feature frames, checkpointed once for every slot model, and the tables' cells."""
     from quarry.learn import spec_model as SM
-    from quarry.session import cut_lineage
 
     qf = cut_lineage(SM.question_frame(questions(spark, root), catalog(spark, root)))
     cf = cut_lineage(SM.column_frame(qf, cells(spark, root)))
-    return qf, cf
+    return qf, cf, cells(spark, root)
 
 
 def _logic_form_accuracy(pred: DataFrame, qf_val: DataFrame) -> float:
@@ -276,30 +275,34 @@ def fit_spec_model(spark: SparkSession, root: str, candidates=((25, 1e-3), (80,
     Returns (models, frames, report, path).
     """
     from quarry.learn import spec_model as SM
+    from quarry.learn import value_pointer as VP
 
-    qf, cf = spec_frames(spark, root)
+    frames = qf, cf, cell_rows = spec_frames(spark, root)
     train_q, train_c = qf.where(F.col("split") == "train"), cf.where(F.col("split") == "train")
-    val_q, val_c = qf.where(F.col("split") == "val"), cf.where(F.col("split") == "val")
+    val_q = qf.where(F.col("split") == "val")
+    values = VP.fit_values(train_q, cell_rows)
     best = None
     report = []
     for iters, reg in candidates:
-        models = SM.fit_slots(train_q, train_c, iters, reg)
-        pred = SM.decode_specs(SM.slot_scores(models, val_q, val_c), val_c, val_q)
+        models = SM.fit_slots(train_q, train_c, iters, reg) | values
+        pred = _predict(models, frames, "val")
         lf = _logic_form_accuracy(pred, val_q)
         report.append({"max_iter": iters, "reg": reg, "val_logic_form_accuracy": lf})
         if best is None or lf > best[0]:
             best = (lf, models)
     path = model_dir or scratch_path(spark, "spec-model")
     SM.save_models(best[1], path)
-    return best[1], (qf, cf), report, path
+    return best[1], frames, report, path
 
 
 def _predict(models, frames, split: str) -> DataFrame:
     from quarry.learn import spec_model as SM
+    from quarry.learn import value_pointer as VP
 
-    qf, cf = frames
+    qf, cf, cell_rows = frames
     q, c = qf.where(F.col("split") == split), cf.where(F.col("split") == split)
-    return SM.decode_specs(SM.slot_scores(models, q, c), c, q)
+    scores = cut_lineage(SM.slot_scores(models, q, c))
+    return SM.decode_specs(scores, c, q, VP.predict_values(models, SM.top_k_columns(scores, "cond_num", "cond_col"), q, cell_rows))
 
 
 def predict_specs(spark: SparkSession, root: str) -> DataFrame:
@@ -349,35 +352,63 @@ def score_with_saved_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _val_scores(spark: SparkSession, root: str):
+    """Models fitted on training questions, the slot scores of validation questions, and the frames of both."""
     from quarry.learn import spec_model as SM
 
-    models, (qf, cf), _, _ = fit_spec_model(spark, root, candidates=((40, 1e-3),))
+    models, (qf, cf, cell_rows), _, _ = fit_spec_model(spark, root, candidates=((40, 1e-3),))
     q, c = qf.where(F.col("split") == "val"), cf.where(F.col("split") == "val")
-    return SM.slot_scores(models, q, c), q, c
+    return models, cut_lineage(SM.slot_scores(models, q, c)), q, c, cell_rows
 
 
 def decode_specs(spark: SparkSession, root: str) -> DataFrame:
     """Specs of validation questions decoded from the long slot-score table."""
     from quarry.learn import spec_model as SM
+    from quarry.learn import value_pointer as VP
 
-    scores, q, c = _val_scores(spark, root)
-    return SM.decode_specs(scores, c, q)
+    models, scores, q, c, cell_rows = _val_scores(spark, root)
+    return SM.decode_specs(scores, c, q, VP.predict_values(models, SM.top_k_columns(scores, "cond_num", "cond_col"), q, cell_rows))
 
 
 def top_k_columns(spark: SparkSession, root: str) -> DataFrame:
     """The k best selected-column candidates per validation question, k from the count slot."""
     from quarry.learn import spec_model as SM
 
-    scores, _, _ = _val_scores(spark, root)
-    return SM.top_k_columns(scores)
+    return SM.top_k_columns(_val_scores(spark, root)[1])
 
 
 def slot_loss(spark: SparkSession, root: str) -> DataFrame:
-    """Per-slot cross-entropy of validation slot scores against gold specs."""
+    """Per slot, the loss of validation scores against gold specs: six cross-entropies and two weighted column losses."""
     from quarry.learn import spec_model as SM
+    from quarry.learn import value_pointer as VP
 
-    scores, q, _ = _val_scores(spark, root)
-    return SM.slot_loss(scores, q)
+    models, scores, q, _, cell_rows = _val_scores(spark, root)
+    return SM.slot_loss(scores, q).unionByName(VP.value_loss(models, q, cell_rows))
+
+
+def learned_values(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Condition values of validation questions as learned from training questions, beside the longest-match rule.
+
+    One row per question and gold condition column: the last condition's value (gold), the text that the model
+    points to, the longest cell text of the column found in the question (rule), and whether each equals gold.
+    Writes the model and ``report`` with both accuracies under ``out_dir``.
+    """
+    from quarry.learn import spec_model as SM
+    from quarry.learn import value_pointer as VP
+
+    out = out_dir or scratch_path(spark, "values")
+    qf, cell_rows = cut_lineage(SM.question_frame(questions(spark, root), catalog(spark, root))), cells(spark, root)
+    models = VP.fit_values(qf.where(F.col("split") == "train"), cell_rows)
+    SM.save_models(models, os.path.join(out, "model"))
+    val = qf.where(F.col("split") == "val")
+    gold = VP.gold_values(val)
+    found = VP.predict_values(models, gold, val, cell_rows).withColumnRenamed("value", "predicted")
+    rule = SM.value_matches(val, cell_rows).select("question_id", F.col("col").cast("int").alias("col"), F.col("best_value").alias("rule"))
+    equal = lambda name: F.coalesce(F.col(name) == F.col("gold"), F.lit(False))
+    rows = cut_lineage(gold.join(found, ["question_id", "col"], "left").join(rule, ["question_id", "col"], "left").select(
+        "question_id", "col", "gold", "predicted", "rule", equal("predicted").alias("correct"), equal("rule").alias("rule_correct")))
+    share = rows.agg(*(F.avg(F.col(c).cast("double")).alias(c) for c in ("correct", "rule_correct")), F.count("*").alias("values")).first()
+    write_report(spark, os.path.join(out, "report"), share.asDict())
+    return rows
 
 
 def embed_token_ids(spark: SparkSession, root: str) -> DataFrame:
