@@ -1,32 +1,31 @@
 """Streaming ingest of fetched article pages into a partitioned news archive.
 
-Pages are extracted as they stream in and grouped by url in a stateful
-operator (``applyInPandasWithState``): a url's first micro-batch with a
-readable article emits its earliest fetch there and marks the url as seen in
-the state store, so later fetches of it are dropped without reading the
-archive. The state lives in the query checkpoint, spread over the shuffle
-partitions by url, and is restored on restart. Pages without a readable
-publication time pass through to a quarantine table with the reason.
-
-Each micro-batch then appends the new articles partitioned by ``date`` and
-``source``. The sink runs at least once per batch, so before writing it
-drops links already stored in the archive partitions of the batch's dates:
-a replayed batch writes nothing, and only those partitions are read.
+The archive keeps one row per url, from its earliest readable fetch, in
+whatever order fetches arrive. Beside it lies an index of links by the day of
+their fetch. Each micro-batch takes the earliest fetch of each of its urls and
+looks the urls up in the index: unknown ones are appended, and one
+that was fetched earlier than its stored row replaces it, which rewrites
+only the partition that holds the row. With ``lateness``, the index is read only so
+many days back from the batch's first fetch, so what a batch reads doesn't grow with
+the archive. Pages without a readable publication time go to a quarantine
+table with the reason.
+
+The sink runs at least once per batch. The index is written last, and links
+already stored in the partitions of the batch's publication days aren't appended again, so a
+replayed batch changes nothing.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from quarry.operators import news as N
 from quarry.operators.pages import extract_articles
-from quarry.session import ship_package, stream_reader
+from quarry.session import cut_lineage, stream_reader
 
 ARCHIVE_COLUMNS = ["link", "title", "w_time", "n_time", "info", "date", "source"]
 
@@ -41,74 +40,100 @@ def _stored(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def first_fetches(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per url: failed extractions pass through; the earliest good fetch is emitted once, in the url's first batch."""
-    seen = state.exists
-    best = None
-    for pdf in chunks:
-        bad = pdf[pdf["error"].notna()]
-        if len(bad):
-            yield bad
-        if seen:
-            continue
-        good = pdf[pdf["error"].isna()]
-        if len(good):
-            cand = good.loc[[good["fetched_at"].idxmin()]]
-            if best is None or cand["fetched_at"].iloc[0] < best["fetched_at"].iloc[0]:
-                best = cand
-    if best is not None:
-        state.update((True,))
-        yield best
-
-
-def _append_new(rows: DataFrame, path: str, days: list[str], partition_cols: list[str]) -> None:
-    """Append ``rows`` to the table at ``path``, leaving out links it already stores on those days."""
-    existing = _stored(rows.sparkSession, path)
-    if existing is not None and days:
-        stored = existing.where(F.col("date").cast("string").isin(days)).select("link")
-        rows = rows.join(stored, "link", "left_anti")
-    rows.write.mode("append").partitionBy(*partition_cols).parquet(path)
-
-
-def ingest_batch(batch: DataFrame, archive: str, quarantine: str, signals: str | None = None) -> None:
-    """Quarantine failed pages and append the new articles of one micro-batch (and their signals).
-
-    Each output is checked against its own stored partitions, so a batch
-    replayed after a failure between the writes completes the missing one.
+def _links(archive: str) -> str:
+    return f"{archive.rstrip('/')}-links"
+
+
+def first_fetches(articles: DataFrame) -> DataFrame:
+    """The earliest fetch of each url as an archive row."""
+    first = articles.groupBy("url").agg(F.min(F.struct("fetched_at", "n_time", "title", "info", "source")).alias("a"))
+    return first.select(F.col("url").alias("link"), "a.title", F.col("a.fetched_at").alias("w_time"), "a.n_time", "a.info",
+                        F.date_format("a.n_time", "yyyy-MM-dd").alias("date"),
+                        F.when(F.col("a.source") != "", F.col("a.source")).alias("source"))
+
+
+def _replaced(rows: DataFrame, archive: str, lateness: int | None) -> DataFrame | None:
+    """Index entries (link, w_time, date, source) of the urls in ``rows``, None before the first batch."""
+    index = _stored(rows.sparkSession, _links(archive))
+    if index is None:
+        return None
+    if lateness is not None:
+        first = rows.agg(F.min("w_time")).first()[0]
+        if first:
+            index = index.where(F.col("fetched").cast("date") >= F.lit((first - dt.timedelta(days=lateness)).date()))
+    index = index.join(rows.select("link"), "link", "left_semi")
+    return index.groupBy("link").agg(F.min(F.struct("w_time", "date", "source")).alias("a")).select("link", "a.*")
+
+
+def _same_partition(by: list[str]) -> Column:
+    same = F.lit(True)
+    for c in by:
+        same = same & F.col(c).eqNullSafe(F.col(f"changed_{c}"))
+    return same
+
+
+def _store(rows: DataFrame, replaced: DataFrame | None, path: str, by: list[str]) -> None:
+    """Write ``rows`` to the table at ``path``, partitioned ``by`` columns, in place of the ``replaced`` rows (link and ``by``).
+
+    Partitions that hold a replaced row are written anew; elsewhere rows are
+    appended, without the links that their days already hold.
     """
+    stored = _stored(rows.sparkSession, path)
+    if stored is not None:
+        stored = stored.withColumn("date", F.col("date").cast("string"))
+        if replaced is not None and replaced.limit(1).count():
+            changed = cut_lineage(replaced.select(*(F.col(c).alias(f"changed_{c}") for c in by)).distinct())
+            days = [r[0] for r in changed.select("changed_date").distinct().collect()]  # bounded by the calendar; they select folders
+            kept = stored.where(F.col("date").isin(days)).join(changed, _same_partition(by), "left_semi")
+            kept = kept.join(replaced.select("link").union(rows.select("link")), "link", "left_anti").where(F.col("link").isNotNull())
+            empty = changed.select(*(F.col(f"changed_{c}").alias(c) for c in by))  # without a row, a partition would stay as it is
+            whole = kept.unionByName(rows.join(changed, _same_partition(by), "left_semi")).unionByName(empty, allowMissingColumns=True)
+            cut_lineage(whole).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
+            rows = rows.join(changed, _same_partition(by), "left_anti")
+        days = [r["date"] for r in rows.select("date").distinct().collect()]
+        rows = rows.join(stored.where(F.col("date").isin(days)).select("link"), "link", "left_anti")
+    rows.write.mode("append").partitionBy(*by).parquet(path)
+
+
+def ingest_batch(batch: DataFrame, archive: str, quarantine: str, signals: str | None = None, lateness: int | None = None) -> None:
+    """Quarantine failed pages, and archive the articles of one micro-batch (and their signals)."""
+    spark = batch.sparkSession
     batch = batch.persist()
-    failed = batch.where(F.col("error").isNotNull()).select("url", "fetched_at", "error")
-    stored = _stored(batch.sparkSession, quarantine)
+    failed = batch.where(F.col("error").isNotNull()).select("url", "fetched_at", "error", F.to_date("fetched_at").alias("fetched")).distinct()
+    stored = _stored(spark, quarantine)
     if stored is not None:
-        failed = failed.join(stored.select("url", "fetched_at"), ["url", "fetched_at"], "left_anti")
-    failed.write.mode("append").parquet(quarantine)
-    good = batch.where(F.col("error").isNull())
-    rows = good.select(
-        F.col("url").alias("link"), "title", F.col("fetched_at").alias("w_time"), "n_time", "info",
-        F.date_format("n_time", "yyyy-MM-dd").alias("date"), "source",
-    )
-    # Publication days of one batch: bounded by the calendar, they select the partitions to check.
-    days = [r["date"] for r in rows.select("date").distinct().collect()]
-    _append_new(rows, archive, days, ["date", "source"])
+        days = [r[0] for r in failed.select("fetched").distinct().collect()]
+        failed = failed.join(stored.where(F.col("fetched").isin(days)).select("url", "fetched_at"), ["url", "fetched_at"], "left_anti")
+    failed.write.mode("append").partitionBy("fetched").parquet(quarantine)
+
+    rows, replaced = first_fetches(batch.where(F.col("error").isNull())), None
+    known = _replaced(rows, archive, lateness)
+    if known is not None:
+        known = cut_lineage(known)
+        earlier = rows.join(known.select("link", F.col("w_time").alias("known_time")), "link", "left")
+        rows = earlier.where(F.col("known_time").isNull() | (F.col("w_time") < F.col("known_time"))).drop("known_time")
+        replaced = known.join(rows.select("link"), "link", "left_semi")
+    rows = cut_lineage(rows)
+    _store(rows, replaced, archive, ["date", "source"])
     if signals is not None:
-        sig = N.with_signals(N.filter_title_date(rows)).select(*N.SIGNAL_COLUMNS, "date")
-        _append_new(sig, signals, days, ["date"])
+        found = N.with_signals(N.filter_title_date(rows)).select(*N.SIGNAL_COLUMNS, "date")
+        _store(found, replaced, signals, ["date"])
+    rows.select("link", "w_time", "date", "source", F.to_date("w_time").alias("fetched")).write.mode("append").partitionBy("fetched").parquet(_links(archive))
     batch.unpersist()
 
 
 def run_news_ingest(spark: SparkSession, pages_path: str, archive: str, quarantine: str, checkpoint: str,
-                    available_now: bool = True, signals: str | None = None):
+                    available_now: bool = True, signals: str | None = None, lateness: int | None = None):
     """Stream ``pages_path`` (Parquet files of fetched pages) into the archive.
 
-    With ``signals``, the keyword signals of each new self-dated article are
-    appended there in the same micro-batch, partitioned by publication day.
+    With ``signals``, the keyword signals of each self-dated article are stored
+    there in the same micro-batch, partitioned by publication day.
+    ``lateness`` bounds, in days, how far apart two fetches of a url may lie and still be told to
+    belong together wherever their rows are stored; without it, they always are.
     """
-    ship_package(spark)
     schema = spark.read.parquet(pages_path).schema
     articles = extract_articles(stream_reader(spark, pages_path, schema))
-    deduped = articles.groupBy("url").applyInPandasWithState(
-        first_fetches, articles.schema, "seen boolean", "append", GroupStateTimeout.NoTimeout)
-    q = deduped.writeStream.foreachBatch(lambda df, _id: ingest_batch(df, archive, quarantine, signals)).option(
+    q = articles.writeStream.foreachBatch(lambda df, _id: ingest_batch(df, archive, quarantine, signals, lateness)).option(
         "checkpointLocation", checkpoint)
     q = q.trigger(availableNow=True) if available_now else q.trigger(processingTime="60 seconds")
     handle = q.start()
@@ -118,12 +143,12 @@ def run_news_ingest(spark: SparkSession, pages_path: str, archive: str, quaranti
 
 
 def read_signals(spark: SparkSession, signals: str) -> DataFrame:
-    return spark.read.parquet(signals).select(*N.SIGNAL_COLUMNS)
+    return spark.read.parquet(signals).where(F.col("link").isNotNull()).select(*N.SIGNAL_COLUMNS)
 
 
 def read_archive(spark: SparkSession, archive: str) -> DataFrame:
     """The archived articles; ``date`` is text, as written, though folder names read as dates."""
-    return spark.read.parquet(archive).withColumn("date", F.col("date").cast("string")).select(*ARCHIVE_COLUMNS)
+    return spark.read.parquet(archive).where(F.col("link").isNotNull()).withColumn("date", F.col("date").cast("string")).select(*ARCHIVE_COLUMNS)
 
 
 def default_paths(base: str) -> tuple[str, str, str]:

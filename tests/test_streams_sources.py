@@ -169,6 +169,29 @@ def test_news_ingest_keeps_first_fetch_across_batches_and_restarts(spark):
     assert [r["url"] for r in spark.read.parquet(quarantine).collect()] == ["u2"]
 
 
+def test_news_ingest_corrects_stored_articles(spark):
+    base = tempfile.mkdtemp(prefix="ingest-corrections-")
+    archive, quarantine, ckpt = news_ingest.default_paths(base)
+    src, signals = os.path.join(base, "pages"), os.path.join(base, "signals")
+    t, hour = dt.datetime(2024, 3, 5, 10, 0), dt.timedelta(hours=1)
+    # Made-up fetches: u1 alone on its day, u2 and u3 together; then earlier fetches of u1 (published a day before) and u2 come late.
+    batches = [[("u1", t, 200, _article("2024年03月05日", "3月5日买")), ("u2", t, 200, _article("2024年03月07日", "3月7日买")),
+                ("u3", t, 200, _article("2024年03月07日", "3月7日卖"))],
+               [("u1", t - 5 * hour, 200, _article("2024年03月04日", "old")), ("u2", t - hour, 200, _article("2024年03月07日", "3月7日卖")),
+                ("u3", t + hour, 200, _article("2024年03月07日", "later"))],
+               [("u1", t - 2 * hour, 200, _article("2024年03月05日", "between")), ("u4", t, 200, _article("2024年03月05日", "new"))]]
+    for batch in batches:
+        spark.createDataFrame(batch, "url string, fetched_at timestamp_ntz, status int, html string").write.mode("append").parquet(src)
+        news_ingest.run_news_ingest(spark, src, archive, quarantine, ckpt, signals=signals, lateness=3)
+    want = [("u1", "old", "2024-03-04"), ("u2", "3月7日卖", "2024-03-07"), ("u3", "3月7日卖", "2024-03-07"), ("u4", "new", "2024-03-05")]
+    archived = lambda: sorted((r["link"], r["title"], r["date"]) for r in news_ingest.read_archive(spark, archive).collect())
+    assert archived() == want
+    assert sorted(r["link"] for r in news_ingest.read_signals(spark, signals).collect()) == ["u2", "u3"]
+    # All pages again, in one batch, change nothing.
+    news_ingest.run_news_ingest(spark, src, archive, quarantine, ckpt + "-2", signals=signals)
+    assert archived() == want
+
+
 def test_report_round_trip(spark):
     from quarry.session import read_report, write_report
 
