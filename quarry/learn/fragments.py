@@ -9,10 +9,12 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.ml import Model
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,38 +52,49 @@ def forest(seed: int = 0, num_trees: int = 60, subsampling: float = 0.8, max_dep
                                   subsamplingRate=subsampling, maxDepth=max_depth, featureSubsetStrategy="sqrt")
 
 
-def fit_predict(train: DataFrame, score: DataFrame, family: str = "forest", seed: int = 0,
-                subsampling: float = 0.8, n_classes: int = N_CLASSES):
-    """Fit on ``train`` (label, features) and return (model, ``score`` with a ``probability`` array).
+class BoostedClasses:
+    """One binary gradient-boosted model per class, their positive probabilities scaled to sum to 1."""
+
+    def __init__(self, models: dict[int, Model]):
+        self.models = models
+        self.rounds = {c: m.getNumTrees for c, m in models.items()}
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        for c, m in self.models.items():
+            rows = m.transform(rows).withColumn(f"_p{c}", vector_to_array("probability")[1]).drop("probability", "rawPrediction", "prediction")
+        total = sum((F.col(f"_p{c}") for c in self.models), F.lit(0.0))
+        share = F.array(*(F.col(f"_p{c}") / total if c in self.models else F.lit(0.0) for c in range(max(self.models, default=0) + 1)))
+        return rows.withColumn("probability", array_to_vector(share)).drop(*(f"_p{c}" for c in self.models))
 
-    ``forest`` is one multiclass random forest. ``boosted`` fits one binary
-    gradient-boosted model per class present and normalises their positive
-    probabilities, since MLlib's boosted trees are binary.
+
+def fit_boosted(train: DataFrame, seed: int = 0, subsampling: float = 0.8, max_rounds: int = 60, max_depth: int = 4,
+                least_gain: float = 0.01) -> BoostedClasses:
+    """Boosted trees for each class of ``train`` (fragment_id, label, features), since MLlib's are binary.
+
+    Boosting stops once a further round doesn't lower the loss of a hashed eighth of the fragments
+    by ``least_gain`` of it, or after ``max_rounds``.
     """
-    if family == "forest":
-        model = forest(seed, subsampling=subsampling).fit(train)
-        out = model.transform(score).withColumn("probability", padded_probability("probability", n_classes))
-        return model, out
-    classes = sorted(r["label"] for r in train.select(F.col("label").cast("int").alias("label")).distinct().collect())
-    from concurrent.futures import ThreadPoolExecutor
-
-    def fit_class(c: int):
-        gbt = GBTClassifier(labelCol="_y", featuresCol="features", maxIter=20, seed=seed, subsamplingRate=subsampling,
-                            maxDepth=4)
+    train = train.withColumn("_held", F.pmod(F.xxhash64("fragment_id", F.lit(seed)), F.lit(8)) == 0)
+    # A class needs rows to learn from; one that only the held-out fragments have can't be fitted.
+    classes = sorted(r[0] for r in train.where(~F.col("_held")).select(F.col("label").cast("int")).distinct().collect())
+
+    def fit(c: int) -> Model:
+        gbt = GBTClassifier(labelCol="_y", featuresCol="features", maxIter=max_rounds, seed=seed, subsamplingRate=subsampling,
+                            maxDepth=max_depth, validationIndicatorCol="_held", validationTol=least_gain)
         return gbt.fit(train.withColumn("_y", (F.col("label") == c).cast("double")))
 
-    # One independent binary fit per class; their jobs are submitted together.
-    with ThreadPoolExecutor(max_workers=min(8, len(classes))) as pool:
-        models = list(pool.map(fit_class, classes))
-    scored = score
-    cols = []
-    for c, m in zip(classes, models):
-        scored = m.transform(scored).withColumn(f"_p{c}", vector_to_array("probability")[1]).drop(
-            "probability", "rawPrediction", "prediction")
-        cols.append((c, f"_p{c}"))
-    total = sum((F.col(n) for _, n in cols), F.lit(0.0))
-    prob = F.array(*[F.coalesce(*[F.col(n) / total for c, n in cols if c == k], F.lit(0.0)) for k in range(n_classes)])
-    return models, scored.withColumn("probability", prob).drop(*[n for _, n in cols])
+    with ThreadPoolExecutor(max_workers=8) as pool:  # independent fits, submitted together
+        return BoostedClasses(dict(zip(classes, pool.map(fit, classes), strict=True)))
+
+
+def fit_predict(train: DataFrame, score: DataFrame, family: str = "forest", seed: int = 0,
+                subsampling: float = 0.8, n_classes: int = N_CLASSES):
+    """Fit on ``train`` (fragment_id, label, features) and return (model, ``score`` with a ``probability`` array).
+
+    ``forest`` is one multiclass random forest, ``boosted`` is :func:`fit_boosted`.
+    """
+    model = forest(seed, subsampling=subsampling).fit(train) if family == "forest" else fit_boosted(train, seed, subsampling)
+    return model, model.transform(score).withColumn("probability", padded_probability("probability", n_classes))
 
 
 def split_counts(model, names: Sequence[str]) -> dict[str, int]:
@@ -112,15 +125,11 @@ def out_of_fold(features: DataFrame, names: Sequence[str], folds: DataFrame, k:
         return fit_predict(train.where(F.col("fold") != f), train.where(F.col("fold") == f), family, seed)
 
     # Fold fits are independent Spark jobs; submitting them together keeps the cluster busy.
-    from concurrent.futures import ThreadPoolExecutor
-
     with ThreadPoolExecutor(max_workers=k) as pool:
         fitted = list(pool.map(fit_fold, range(k)))
     for f in range(k):
-        fit_rows = train.where(F.col("fold") != f)
         model, held_p = fitted[f]
-        _, test_p = fit_predict(fit_rows, test, family, seed) if family != "forest" else (model, model.transform(
-            test).withColumn("probability", padded_probability()))
+        test_p = model.transform(test).withColumn("probability", padded_probability())
         hp = held_p.select(F.lit(f).alias("fold"), F.lit("train").alias("split"), "fragment_id", "probability",
                            "behavior_id")
         acc = hp.agg(F.avg((argmax_first(F.col("probability")) == F.col("behavior_id")).cast("double"))).first()[0]

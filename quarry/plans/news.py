@@ -16,6 +16,7 @@ from quarry.functions.text import TOPIC_WORD
 from quarry.operators import news as N
 from quarry.operators.quantiles import global_positions
 from quarry.session import read_table, scratch_path
+from quarry.sources.delimited import write_delimited
 
 ARCHIVE_COLUMNS = ["title", "w_time", "n_time", "link", "info", "date", "source"]
 
@@ -145,8 +146,7 @@ def news_signal_job(spark: SparkSession, root: str, out_dir: str | None = None,
     """
     sig = signals(spark, root, source, since, archive_dir).select(*SIGNAL_COLUMNS)
     out = out_dir or scratch_path(spark, "news-signals")
-    sig.orderBy("n_time", "link", "w_time").write.mode("overwrite").option("header", True).csv(
-        os.path.join(out, "signals"))
+    write_delimited(sig.orderBy("n_time", "link", "w_time"), os.path.join(out, "signals"))
     return sig
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.functions import array_to_vector
@@ -30,15 +31,31 @@ def labelled_folds(spark: SparkSession, root: str, k: int = 5, seed: int = 0) ->
 
 
 def tree_classifiers(spark: SparkSession, root: str, family: str = "forest", seed: int = 0,
-                     subsampling: float = 0.8) -> DataFrame:
-    """Class probabilities and label of every test fragment from a forest (or per-class boosted trees)."""
+                     subsampling: float = 0.8, k: int = 5, report_dir: str | None = None) -> DataFrame:
+    """Class probabilities and label of every test fragment from a forest (or per-class boosted trees).
+
+    The out-of-fold accuracy of the same model over ``k`` folds, and the boosting rounds used per class, are
+    written as JSON under ``report_dir``.
+    """
     wide, names = feature_matrix(spark, root)
-    data = M.assemble(wide, names)
-    labels = L.fragment_labels(train_samples(spark, root)).where(F.col("behavior_id").isNotNull())
-    train = data.where(F.col("split") == "train").join(labels, "fragment_id").withColumn(
-        "label", F.col("behavior_id").cast("double"))
-    test = data.where(F.col("split") == "test")
-    _, scored = M.fit_predict(train, test, family, seed, subsampling)
+    folds = labelled_folds(spark, root, k, seed)
+    data = cut_lineage(M.assemble(wide, names).select("split", "fragment_id", "features"))
+    train = cut_lineage(data.where(F.col("split") == "train").join(folds, "fragment_id").withColumn("label", F.col("behavior_id").cast("double")))
+
+    def right(fold: int) -> tuple[int, int]:
+        """Held-out fragments of a fold, and how many of them get their label."""
+        rest, held = train.where(F.col("fold") != fold), train.where(F.col("fold") == fold)
+        _, scored = M.fit_predict(rest, held, family, seed, subsampling)
+        hit = L.argmax_first(F.col("probability")) == F.col("behavior_id")
+        return tuple(scored.agg(F.count("*"), F.count(F.when(hit, 1))).first())
+
+    with ThreadPoolExecutor(k) as pool:
+        counts = list(pool.map(right, range(k)))
+    model, scored = M.fit_predict(train, data.where(F.col("split") == "test"), family, seed, subsampling)
+    n = sum(c[0] for c in counts)
+    write_report(spark, os.path.join(report_dir or scratch_path(spark, "tree-classifier"), "out_of_fold"), {
+        "fragments": n, "accuracy": sum(c[1] for c in counts) / n if n else None,
+        "fold_accuracy": [c[1] / c[0] if c[0] else None for c in counts], "rounds": getattr(model, "rounds", None)})
     return scored.select("fragment_id", "probability", L.argmax_first(F.col("probability")).alias("label"))
 
 

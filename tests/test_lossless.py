@@ -7,12 +7,14 @@ import os
 import tempfile
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from quarry.learn.fragments import knn_vote
 from quarry.operators import specs as Q
 from quarry.operators.pages import price_band
 from quarry.operators.series import moment_stats
+from quarry.plans import news
 from quarry.sources import news_archive
 from quarry.sources.delimited import read_delimited, write_delimited
 from quarry.streaming.news_ingest import ingest_batch
@@ -67,10 +69,24 @@ def test_valid_specs_without_rows_match(spark):
     assert (row["gold_status"], row["pred_status"], row["match"]) == ("ok", "ok", True)
 
 
-def test_price_exactly_at_the_tolerance_passes(spark):
-    offers = spark.createDataFrame([("p", "sell", 1, 1, 1.1), ("p", "sell", 1, 2, 0.99), ("p", "sell", 1, 3, 0.98)],
+@pytest.mark.parametrize(("prices", "kept"), [((1.1, 0.99, 0.98), 2), ((1e15, 1.1e15, 1.2e15), 2), ((0.00012, 0.00014, 0.00012), 1),
+                                              ((0.3, 0.33, 0.27, 0.3300001), 3)])
+def test_prices_up_to_the_tolerance_pass(spark, prices, kept):
+    offers = spark.createDataFrame([("p", "sell", 1, k + 1, x) for k, x in enumerate(prices)],
                                    "product string, side string, page int, row_pos int, price double")
-    assert sorted(r["row_pos"] for r in price_band(offers).collect()) == [1, 2]
+    assert sorted(r["row_pos"] for r in price_band(offers).collect()) == list(range(1, kept + 1))
+
+
+def test_signal_file_keeps_edge_spaces(spark):
+    base = tempfile.mkdtemp(prefix="signals-")
+    t = dt.datetime(2024, 1, 2, 9)
+    # A made-up article whose title has a space on either side.
+    spark.createDataFrame([(" 1月2日稳 ", t, t, "u", "", "2024-01-02", "s")],
+                          "title string, w_time timestamp_ntz, n_time timestamp_ntz, link string, info string, date string, source string"
+                          ).write.parquet(f"{base}/news_articles.parquet")
+    got = news.news_signal_job(spark, base, out_dir=f"{base}/out")
+    back = read_delimited(spark, f"{base}/out/signals", got.schema.simpleString()[7:-1].replace(":", " "))
+    assert back.first()["title"] == got.first()["title"] == " 1月2日稳 "
 
 
 def test_replayed_batch_quarantines_once(spark):
