@@ -3,10 +3,10 @@
 Spark's ``percentile`` aggregate keeps every value of a group in one buffer,
 and a window ordered within a group sorts the whole group in one task. Both
 break down when one key holds a large share of the rows. Groups are therefore
-counted first: bounded groups use ``percentile``, and oversized ones are
-range-partitioned on ``(group, value)`` so a hot group is spread over many
-sorted partitions; each row gets its global position from per-partition
-counts, and only the rows at the order statistics a quantile needs are kept.
+counted first: bounded groups use ``percentile``. Of oversized ones, equal
+values are counted where they lie, and the distinct values are range-partitioned on ``(group, value)``, so
+neither a hot group nor a hot value ends up in one task; running totals of the
+counts give each value's positions, and only those that a quantile needs are kept.
 Interpolation is linear between order statistics (the ``(n-1)*q`` rule),
 which equals pandas' default and DuckDB's ``quantile_cont``.
 """
@@ -91,45 +91,45 @@ def ranked_quantiles(
     value_col: str,
     qs: Sequence[float],
 ) -> DataFrame:
-    """Exact quantiles from global positions of the rows sorted by ``(group, value)``.
+    """Exact quantiles of large groups from how often each distinct value occurs.
 
-    A hot group is spread over many range partitions; only the rows at the
-    needed order statistics are picked out and interpolated.
+    Values are counted before they move, so a value that fills most of a group is one row per task. The
+    distinct values are sorted by ``(group, value)`` over all tasks; running totals of their
+    counts tell which value stands at each order statistic.
     """
     group_cols = list(group_cols)
-    vals = df.where(F.col(value_col).isNotNull()).select(*group_cols, F.col(value_col).alias("_v"))
-    positioned = global_positions(vals, group_cols + ["_v"])
-
-    bounds = positioned.groupBy(*group_cols).agg(
-        F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("_n")
-    )
-    q_array = F.array(*[F.lit(float(q)) for q in qs])
-    targets = (
-        bounds.select(*group_cols, "_start", "_n", F.explode(q_array).alias("q"))
-        .withColumn("_h", F.col("q") * (F.col("_n") - 1))
-        .withColumn("_lo", F.floor("_h").cast("long"))
-        .withColumn("_hi", F.ceil("_h").cast("long"))
-        .withColumn("_frac", F.col("_h") - F.col("_lo"))
-    )
-    needed = targets.select(
-        F.explode(F.array_distinct(F.array(F.col("_start") + F.col("_lo"), F.col("_start") + F.col("_hi")))).alias(
-            "_pos"
-        )
-    ).distinct()
-    picked = positioned.join(needed, "_pos", "left_semi").select("_pos", "_v")
-    lo = picked.select(F.col("_pos").alias("_lo_pos"), F.col("_v").alias("_v_lo"))
-    hi = picked.select(F.col("_pos").alias("_hi_pos"), F.col("_v").alias("_v_hi"))
-    return (
-        targets.withColumn("_lo_pos", F.col("_start") + F.col("_lo"))
-        .withColumn("_hi_pos", F.col("_start") + F.col("_hi"))
-        .join(lo, "_lo_pos")
-        .join(hi, "_hi_pos")
-        .select(
-            *group_cols,
-            "q",
-            (F.col("_v_lo") + F.col("_frac") * (F.col("_v_hi") - F.col("_v_lo"))).alias("value"),
-        )
-    )
+    counts = df.where(F.col(value_col).isNotNull()).groupBy(*group_cols, F.col(value_col).alias("_v")).agg(F.count("*").alias("_times"))
+    placed = running_positions(counts, [*group_cols, "_v"], "_times")
+    bounds = placed.groupBy(*(F.col(c).alias(f"_of_{c}") for c in group_cols)).agg(F.min("_before").alias("_start"), F.sum("_times").alias("_n"))
+    if bounds.limit(100_001).count() <= 100_000:
+        bounds = F.broadcast(bounds)
+    same = F.lit(True)
+    for c in group_cols:
+        same = same & F.col(c).eqNullSafe(F.col(f"_of_{c}"))
+    rows = placed.join(bounds, same).select(*group_cols, "_v", "_n", (F.col("_before") - F.col("_start")).alias("_first"),
+                                            (F.col("_before") - F.col("_start") + F.col("_times")).alias("_end"))
+    here = lambda rank: (rank >= F.col("_first")) & (rank < F.col("_end"))
+    at = lambda q: q * (F.col("_n") - 1)
+    asked = F.filter(F.array(*(F.lit(float(q)) for q in qs)), lambda q: here(F.floor(at(q))) | here(F.ceil(at(q))))
+    found = rows.select("*", F.explode(asked).alias("q"))
+    ends = found.groupBy(*group_cols, "q").agg(
+        F.max(F.when(here(F.floor(at(F.col("q")))), F.col("_v"))).alias("_lo"), F.max(F.when(here(F.ceil(at(F.col("q")))), F.col("_v"))).alias("_hi"),
+        F.max(at(F.col("q")) - F.floor(at(F.col("q")))).alias("_part"))
+    return ends.select(*group_cols, "q", (F.col("_lo") + F.col("_part") * (F.col("_hi") - F.col("_lo"))).alias("value"))
+
+
+def running_positions(df: DataFrame, order_cols: Sequence, amount: str) -> DataFrame:
+    """Sort ``df`` by ``order_cols`` and add ``_before``: the sum of ``amount`` over all rows before each.
+
+    Rows are added up within the tasks of the sort; one sum per task carries on to the next.
+    """
+    ordered = cut_lineage(df.orderBy(*order_cols).select("*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid")))
+    sums = ordered.groupBy("_pid").agg(F.sum(amount).alias("_sum"))
+    before = lambda *by: Window.partitionBy(*by).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select("_pid", F.coalesce(F.sum("_sum").over(before().orderBy("_pid")), F.lit(0)).alias("_off"))
+    within = F.coalesce(F.sum(amount).over(before("_pid").orderBy("_mid")), F.lit(0))
+    return ordered.withColumn("_within", within).join(F.broadcast(offsets), "_pid").withColumn(
+        "_before", F.col("_off") + F.col("_within")).drop("_pid", "_mid", "_off", "_within")
 
 
 def approx_quantiles(

@@ -133,17 +133,17 @@ def value_text(v: Column) -> Column:
     return F.when(v["n"].isNotNull(), num_text(v["n"])).otherwise(v["t"])
 
 
-def condition_hits(conds: DataFrame, cells: DataFrame) -> DataFrame:
-    """``question_id, row_id`` once per condition that holds on a table row.
+def _is_equality() -> Column:
+    return F.coalesce(F.col("op") == OP_EQ, F.lit(False))
 
-    Equality conditions join the cells on the value itself (the number for a
-    real column whose cell and value are both numbers, else the text), so a
-    large table only sends its matching cells; the other operators need every
-    cell of their column and are tested after joining on the column.
+
+def equality_hits(conds: DataFrame, cells: DataFrame) -> DataFrame:
+    """``question_id, row_id`` once per equality condition that holds on a table row.
+
+    They join the cells on the value itself (the number for a real column whose cell and value are both
+    numbers, else the text), so a large table only sends its matching cells.
     """
-    eq = conds.where(F.coalesce(F.col("op") == OP_EQ, F.lit(False))).withColumn(
-        "is_real", F.coalesce(F.col("is_real"), F.lit(False)))
-    other = conds.where(F.coalesce(F.col("op") != OP_EQ, F.lit(True)))
+    eq = conds.where(_is_equality()).withColumn("is_real", F.coalesce(F.col("is_real"), F.lit(False)))
     present = cells.where(F.col("text").isNotNull())
     by_number = eq.where(F.col("is_real") & F.col("val_num").isNotNull()).join(
         present.where(F.col("num").isNotNull()).select("table_id", "col", "row_id", F.col("num").alias("val_num")),
@@ -152,10 +152,44 @@ def condition_hits(conds: DataFrame, cells: DataFrame) -> DataFrame:
     by_text = eq.join(
         present.select("table_id", "col", "row_id", F.col("text").alias("val"), F.col("num").alias("_cell_num")),
         ["table_id", "col", "val"]).where(~F.col("is_real") | F.col("_cell_num").isNull())
-    ranged = other.join(cells, ["table_id", "col"]).where(
-        cond_holds(F.col("op"), F.col("is_real"), F.col("num"), F.col("text"), F.col("val"), F.col("val_num")))
-    return (by_number.select("question_id", "row_id").unionByName(by_text.select("question_id", "row_id"))
-            .unionByName(ranged.select("question_id", "row_id")))
+    return by_number.select("question_id", "row_id").unionByName(by_text.select("question_id", "row_id"))
+
+
+def tested_cells(conds: DataFrame, cells: DataFrame, rows: DataFrame | None = None) -> DataFrame:
+    """The cells on which ``<``, ``>`` and ``!=`` conditions are tested: those of the column, or only in ``rows`` (question_id, row_id)."""
+    other = conds.where(~_is_equality())
+    if rows is None:
+        return other.join(cells, ["table_id", "col"])
+    return rows.join(other, "question_id").join(cells, ["table_id", "col", "row_id"])
+
+
+def _holding(tested: DataFrame) -> DataFrame:
+    return tested.where(cond_holds(F.col("op"), F.col("is_real"), F.col("num"), F.col("text"), F.col("val"), F.col("val_num"))).select(
+        "question_id", "row_id")
+
+
+def open_rows(equal: DataFrame) -> DataFrame:
+    """Of rows with ``hits`` equality conditions, those that a spec with AND has still to test: all its equalities hold, other conditions remain."""
+    return equal.where(~F.col("any_of") & (F.col("n_equal") < F.col("n_conds")) & (F.col("hits") == F.col("n_equal"))).select("question_id", "row_id")
+
+
+def matching_rows(conds: DataFrame, cells: DataFrame) -> DataFrame:
+    """``question_id, row_id`` of the table rows that a spec's conditions choose.
+
+    ``conds`` has one row per condition, with the spec's connector ``conn`` (2 for OR). Equality
+    conditions come first, as few cells match them. In a spec with AND the others are then tested only on
+    the rows where all equalities hold; without an equality, or with OR, on all cells of their column.
+    """
+    of_question = Window.partitionBy("question_id")
+    conds = conds.withColumns({"n_conds": F.count("*").over(of_question), "n_equal": F.count(F.when(_is_equality(), 1)).over(of_question),
+                               "any_of": F.coalesce(F.col("conn") == 2, F.lit(False))})
+    facts = conds.select("question_id", "n_conds", "n_equal", "any_of").distinct()
+    counted = lambda hits: hits.groupBy("question_id", "row_id").agg(F.count("*").alias("hits")).join(facts, "question_id")
+    equal = cut_lineage(counted(equality_hits(conds, cells)))
+    narrowed = counted(_holding(tested_cells(conds, cells, open_rows(equal)))).where(F.col("hits") == F.col("n_conds") - F.col("n_equal"))
+    by_column = _holding(tested_cells(conds.where(F.col("any_of") | (F.col("n_equal") == 0)), cells))
+    whole = [hits.where(F.col("any_of") | (F.col("hits") == F.col("n_conds"))) for hits in (equal, counted(by_column))]
+    return narrowed.unionByName(whole[0]).unionByName(whole[1]).select("question_id", "row_id").distinct()
 
 
 def execute_specs(status: DataFrame, cells: DataFrame) -> DataFrame:
@@ -176,25 +210,20 @@ def execute_specs(status: DataFrame, cells: DataFrame) -> DataFrame:
     meta = ok.select(
         "question_id",
         "table_id",
-        F.size("conds").alias("n_conds"),
-        F.col("cond_conn_op").alias("conn"),
         F.exists(F.slice("agg", 1, F.least(F.size("sel"), F.size("agg"))), lambda a: a != 0).alias("has_agg"),
     )
 
-    conds = ok.select("question_id", "table_id", "types", F.posexplode("conds").alias("ci", "c")).select(
+    conds = ok.select("question_id", "table_id", "types", F.col("cond_conn_op").alias("conn"), F.explode("conds").alias("c")).select(
         "question_id",
         "table_id",
-        "ci",
+        "conn",
         as_int(F.col("c")[0]).alias("col"),
         as_int(F.col("c")[1]).alias("op"),
         F.col("c")[2].alias("val"),
         (F.try_element_at("types", as_int(F.col("c")[0]) + 1) == "real").alias("is_real"),
     ).withColumn("val_num", F.when(F.col("val").rlike(PLAIN_NUMBER), F.col("val").try_cast("double")))
 
-    hits = condition_hits(conds, cells).groupBy("question_id", "row_id").agg(F.count(F.lit(1)).alias("hits"))
-    rows = hits.join(meta, "question_id").where(
-        F.when(F.col("conn") == 2, F.col("hits") >= 1).otherwise(F.col("hits") == F.col("n_conds"))
-    ).select("question_id", "table_id", "row_id", "has_agg")
+    rows = matching_rows(conds, cells).join(meta, "question_id").select("question_id", "table_id", "row_id", "has_agg")
     rows = cut_lineage(rows)
 
     pairs = ok.select(

@@ -252,13 +252,29 @@ def test_condition_hits_equal_pairwise_evaluation(spark):
         (10, "t", 0, 0, Q.OP_EQ, "10", None), (11, "t", 1, 0, Q.OP_EQ, "10", True), (12, "t", 0, 5, Q.OP_EQ, "10", True),
     ], "question_id long, table_id string, ci int, col int, op int, val string, is_real boolean")
     conds = conds.withColumn("val_num", F.when(F.col("val").rlike(Q.PLAIN_NUMBER), F.col("val").try_cast("double")))
-    got = sorted(tuple(r) for r in Q.condition_hits(conds, cells).collect())
+    got = sorted(tuple(r) for r in Q.matching_rows(conds.withColumn("conn", F.lit(0)), cells).collect())
     holds = Q.cond_holds(F.col("op"), F.col("is_real"), F.col("num"), F.col("text"), F.col("val"), F.col("val_num"))
     pairwise = conds.join(cells, ["table_id", "col"]).where(holds).select("question_id", "row_id")
     assert got == sorted(tuple(r) for r in pairwise.collect())
     assert (1, 0) in got and (1, 4) in got and (2, 1) in got and (4, 0) in got and (4, 3) in got
 
 
+def test_ranges_are_tested_where_equalities_hold(spark):
+    cells = spark.createDataFrame([("t", r, c, str(r % 50 if c == 0 else r), float(r % 50 if c == 0 else r)) for r in range(500) for c in range(2)],
+                                  "table_id string, row_id long, col int, text string, num double")
+    number = lambda question, conn, col, op, value: (question, "t", conn, col, op, str(value), True, float(value))
+    conds = spark.createDataFrame([number(1, 1, 0, Q.OP_EQ, 7), number(1, 1, 1, Q.OP_GT, 100), number(1, 1, 1, Q.OP_NE, 157),
+                                   number(2, 2, 0, Q.OP_EQ, 7), number(2, 2, 1, Q.OP_GT, 490), number(3, 1, 1, Q.OP_GT, 490), number(3, 1, 0, Q.OP_LT, 45)],
+                                  "question_id long, table_id string, conn int, col int, op int, val string, is_real boolean, val_num double")
+    got: dict = {}
+    for r in Q.matching_rows(conds, cells).collect():
+        got.setdefault(r["question_id"], set()).add(r["row_id"])
+    sevens = set(range(7, 500, 50))
+    assert got == {1: {r for r in sevens if r > 100 and r != 157}, 2: sevens | set(range(491, 500)), 3: {r for r in range(491, 500) if r % 50 < 45}}
+    passed = spark.createDataFrame([(1, r, 1, 3, 1, False) for r in sevens], "question_id long, row_id long, hits int, n_conds int, n_equal int, any_of boolean")
+    assert Q.tested_cells(conds, cells, Q.open_rows(passed)).count() == 2 * len(sevens)
+
+
 def test_value_matches_equal_brute_force(spark, root):
     from quarry.learn.spec_model import value_matches
 
