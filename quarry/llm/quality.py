@@ -25,6 +25,8 @@ CLASSES = 32
 QUANTILE = 0.99
 MARGIN = 1.5
 LANGUAGES_PER_PASS = 32
+BROADCAST_IDS = 5_000_000  # about 100 MB
+BROADCAST_LANGUAGES = 10_000
 
 # 0 white space, 1-26 letters, 27 digits, 28 sentence marks, 29 other marks, 30 bytes beyond ASCII, 31 stands before a capital letter.
 # White space before a word that repeats the one before it counts as 29.
@@ -148,6 +150,11 @@ def perplexities(docs: DataFrame, models: DataFrame) -> DataFrame:
     return out
 
 
+def _broadcast_up_to(rows: int, table: DataFrame) -> DataFrame:
+    """Broadcast a table of so many rows at most, so that what it is joined with stays in place; larger ones are left to the planner."""
+    return F.broadcast(table) if table.limit(rows + 1).count() <= rows else table
+
+
 def judge_documents(docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE, margin: float = MARGIN) -> DataFrame:
     """Score documents and reject those less like trusted text than nearly all trusted text is.
 
@@ -159,20 +166,22 @@ def judge_documents(docs: DataFrame, labels: DataFrame, quantile: float = QUANTI
     language of its own, returned as ''.
     """
     ship_package(docs.sparkSession)
-    good = labels.where("doc_id is not null").groupBy(F.col("doc_id").alias("good_id")).agg(
-        F.min("quality").alias("quality"), F.max(F.coalesce("toxic", F.lit(0))).alias("toxic")).where("quality = 1 and toxic = 0").select("good_id")
-    trusted = docs.join(good, F.col("doc_id") == F.col("good_id"), "left_semi").select(F.coalesce("lang", F.lit("")).alias("lang"), "text")
+    docs = docs.select("doc_id", "lang", "text")
+    good = cut_lineage(labels.where("doc_id is not null").groupBy("doc_id").agg(
+        F.min("quality").alias("quality"), F.max(F.coalesce("toxic", F.lit(0))).alias("toxic")).where("quality = 1 and toxic = 0").select("doc_id"))
+    good = _broadcast_up_to(BROADCAST_IDS, good)
+    trusted = docs.join(good, "doc_id", "left_semi").select(F.coalesce("lang", F.lit("")).alias("lang"), "text")
     scores = cut_lineage(perplexities(docs, cut_lineage(train_language_models(trusted))))
-    limits = scores.join(good, F.col("doc_id") == F.col("good_id"), "left_semi").groupBy(F.col("lang").alias("of")).agg(
-        (F.percentile_approx("perplexity", quantile, 10_000) * margin).alias("threshold"))
-    return scores.join(limits, F.col("lang") == F.col("of"), "left").select(
+    limits = cut_lineage(scores.join(good, "doc_id", "left_semi").groupBy("lang").agg(
+        (F.percentile_approx("perplexity", quantile, 10_000) * margin).alias("threshold")))
+    return scores.join(_broadcast_up_to(BROADCAST_LANGUAGES, limits), "lang", "left").select(
         "doc_id", "lang", "perplexity", "threshold", F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True)).alias("keep"))
 
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without the documents that :func:`judge_documents` rejects. Of rows that repeat a doc_id, all go if one is rejected."""
-    bad = judge_documents(docs, labels).where("not keep").select(F.col("doc_id").alias("bad_id")).distinct()
-    return docs.join(bad, docs["doc_id"] == F.col("bad_id"), "left_anti")
+    bad = judge_documents(docs, labels).where("not keep").select("doc_id").distinct()
+    return docs.join(bad, "doc_id", "left_anti").select(*docs.columns)
 
 
 def judged_documents(spark: SparkSession, root: str) -> DataFrame:
