@@ -94,8 +94,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold benchmark passages."""
-    leaks = benchmark_leaks(docs, benchmark).select(F.col("doc_id").alias("leaking_id")).distinct()
-    return docs.join(leaks, docs["doc_id"] == F.col("leaking_id"), "left_anti")
+    leaks = benchmark_leaks(docs, benchmark).select("doc_id").distinct()
+    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
 
 
 def leaking_documents(spark: SparkSession, root: str) -> DataFrame:
