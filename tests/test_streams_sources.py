@@ -17,7 +17,7 @@ from quarry.sources import news_archive
 from quarry.sources.delimited import read_delimited, write_delimited
 from quarry.sources.embeddings import read_embedding_object
 from quarry.sources.lines import numbered_lines
-from quarry.sources.questions import read_question_files, with_cond_structs
+from quarry.sources.questions import number_question_lines, read_question_files, with_cond_structs
 from quarry.sources.signal_matrix import read_signal_matrix
 from quarry.streaming import mail_alerts, news_ingest
 
@@ -192,6 +192,26 @@ def test_news_ingest_corrects_stored_articles(spark):
     assert archived() == want
 
 
+def test_question_lines_are_numbered_however_files_are_read(spark):
+    base = tempfile.mkdtemp(prefix="question-lines-")
+    # Made-up questions with edge spaces, line breaks and quotes; equal lines; a broken line; missing and empty specs.
+    texts = [" a\n\"b\" ", "　价格", "same", "same", ""]
+    lines = [json.dumps({"question": t, "table_id": "t", "sql": {"sel": [k], "agg": [], "conds": [["0", "2", " v "]]}}, ensure_ascii=k % 2 > 0)
+             for k, t in enumerate(texts * 40)] + ["{broken", "{}"]
+    for split, rows in (("val", lines), ("test", lines[:3])):
+        with open(os.path.join(base, split), "w") as out:
+            out.write("\n".join(rows) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    try:
+        got = number_question_lines(spark, {s: os.path.join(base, s) for s in ("val", "test")}).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted(r["line"] for r in got if r["split"] == "test") == [0, 1, 2]
+    val = sorted((r for r in got if r["split"] == "val"), key=lambda r: r["line"])
+    assert [r["line"] for r in val] == list(range(202)) and [r["question"] for r in val] == texts * 40 + [None, None]
+    assert val[7]["sel"] == [7] and val[7]["agg"] == [] and val[7]["conds"] == [["0", "2", " v "]] and val[7]["cond_conn_op"] is None
+
+
 def test_report_round_trip(spark):
     from quarry.session import read_report, write_report
 
