@@ -15,7 +15,7 @@ from quarry.operators import labels as L
 from quarry.operators import series as S
 from quarry.operators.spectral import fragment_spectrum as _spectrum
 from quarry.operators.spectral import resample_fragments as _resample
-from quarry.sources.feature_store import add_rows_by_key, write_version
+from quarry.sources.feature_store import add_rows_by_key, latest, write_version
 from quarry.session import read_table, scratch_path
 
 # Distinct samples of both tables with a split column, as DuckDB SQL.
@@ -190,15 +190,13 @@ def sensor_feature_table(spark: SparkSession, root: str, base: str | None = None
     """Build the long feature table in two versions and return the latest.
 
     Version 1 holds the base statistics; version 2 adds the quantile and
-    power-rate statistics by key, computing only those and carrying the
-    stored rows over unchanged.
+    power-rate statistics by key, computing and writing only those.
     """
     base = base or scratch_path(spark, "sensor-features")
     samples = all_samples(spark, root)
     write_version(S.feature_table_long(samples, stats=BASE_STATS), base)
-    path = add_rows_by_key(spark, base, S.feature_table_long(samples, stats=ADDED_STATS),
-                           ["split", "fragment_id", "channel", "stat"])
-    return spark.read.parquet(path)
+    add_rows_by_key(spark, base, S.feature_table_long(samples, stats=ADDED_STATS), ["split", "fragment_id", "channel", "stat"])
+    return latest(spark, base)
 
 
 FRAGMENT_STATS_SQL = f"""

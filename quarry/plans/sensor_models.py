@@ -6,13 +6,16 @@ import os
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import MultilayerPerceptronClassifier
+from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.sensor import RAW_CHANNELS
+from quarry.functions.sensor import N_CLASSES, RAW_CHANNELS
 from quarry.learn import fragments as M
+from quarry.learn.sequences import Filters, filter_features
 from quarry.operators import labels as L
 from quarry.operators import series as S
 from quarry.operators.spectral import resample_fragments
@@ -169,28 +172,30 @@ def feature_set_ops(spark: SparkSession, root: str, n: int = 30, in_use: Sequenc
 
 
 def sequence_classifier(spark: SparkSession, root: str, seed: int = 0, report_dir: str | None = None) -> DataFrame:
-    """A multilayer perceptron over each fragment's resampled 60-step raw series.
+    """Class probabilities of test fragments from their resampled 60-step raw series.
 
-    Trains on 80% of labelled fragments (hashed), reports validation accuracy
-    and mean negative log-likelihood, and returns test probabilities.
+    A multilayer perceptron over the responses of short filters that move along the series. Accuracy and mean negative
+    log-likelihood on a hashed fifth of the labelled fragments are reported; the final fit uses all of them.
     """
-    head = S.head_per_fragment(all_samples(spark, root), n=60)
-    res = resample_fragments(head, ["split", "fragment_id"], 60)
-    flat = res.groupBy("split", "fragment_id").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("channel", "step", "value"))), lambda x: x["value"]).alias(
-            "_x"))
-    data = flat.select("split", "fragment_id", array_to_vector("_x").alias("features"))
+    steps = 60
+    head = S.head_per_fragment(all_samples(spark, root), n=steps)
+    series = cut_lineage(resample_fragments(head, ["split", "fragment_id"], steps).groupBy("split", "fragment_id").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("channel", "step", "value"))), lambda x: x["value"]).alias("x")))
+    scale = series.select(F.posexplode("x").alias("at", "v")).groupBy(F.expr(f"at div {steps}").alias("c")).agg(
+        F.avg("v"), F.stddev_pop("v")).orderBy("c").collect()
+    filters = Filters(len(RAW_CHANNELS), steps, seed=seed)
+    data = cut_lineage(series.select("split", "fragment_id", array_to_vector(filter_features(
+        series, "x", filters, [r[1] for r in scale], [r[2] for r in scale])).alias("responses")))
     labels = L.fragment_labels(train_samples(spark, root)).where(F.col("behavior_id").isNotNull())
-    lab = data.where(F.col("split") == "train").join(labels, "fragment_id").withColumn(
-        "label", F.col("behavior_id").cast("double"))
+    lab = data.where(F.col("split") == "train").join(labels, "fragment_id").withColumn("label", F.col("behavior_id").cast("double"))
     is_val = F.abs(F.hash("fragment_id", F.lit(seed))) % 5 == 0
-    mlp = MultilayerPerceptronClassifier(layers=[len(RAW_CHANNELS) * 60, 64, 19], maxIter=200, seed=seed,
-                                         featuresCol="features", labelCol="label")
-    model = mlp.fit(lab.where(~is_val))
-    val = model.transform(lab.where(is_val)).withColumn("probability", M.padded_probability())
+    network = Pipeline(stages=[
+        StandardScaler(inputCol="responses", outputCol="features", withMean=True),
+        MultilayerPerceptronClassifier(layers=[2 * filters.count, 64, N_CLASSES], maxIter=100, seed=seed)])
+    val = network.fit(lab.where(~is_val)).transform(lab.where(is_val)).withColumn("probability", M.padded_probability())
     m = L.classification_metrics(val.withColumn("truth", F.col("behavior_id")).withColumn(
         "label", L.argmax_first(F.col("probability"))), fold=None).first()
     out = report_dir or scratch_path(spark, "sequence-model")
     write_report(spark, os.path.join(out, "validation"), {"n": m["n"], "accuracy": m["accuracy"], "nll": m["nll"]})
-    test = model.transform(data.where(F.col("split") == "test")).withColumn("probability", M.padded_probability())
+    test = network.fit(lab).transform(data.where(F.col("split") == "test")).withColumn("probability", M.padded_probability())
     return test.select("fragment_id", "probability", L.argmax_first(F.col("probability")).alias("label"))

@@ -191,7 +191,8 @@ def test_feature_store_versions(spark, root):
     out = sensor.sensor_feature_table(spark, root, base)
     assert versions(spark, base) == [1, 2]
     v1 = spark.read.parquet(f"{base}/v=00001")
-    assert set(r["stat"] for r in v1.select("stat").distinct().collect()) == set(sensor.BASE_STATS)
+    stats = lambda v: {r["stat"] for r in spark.read.parquet(f"{base}/v={v:05d}").select("stat").distinct().collect()}
+    assert stats(1) == set(sensor.BASE_STATS) and stats(2) == set(sensor.ADDED_STATS)  # each is written once
     assert latest(spark, base).count() == out.count() == v1.count() * 13 // 6
 
 
