@@ -76,14 +76,12 @@ def train_markov(docs: DataFrame) -> np.ndarray:
 
 
 def random_strings(text: str, ratios: np.ndarray, least: float = LEAST_RATIO) -> list[tuple[int, int]]:
-    """Spans of strings of 16 or more characters, letters and digits mixed, that look random by ``least`` nats a character."""
+    """Spans of strings of 16 or more characters that look random by ``least`` nats a character."""
     found = []
     for m in STRING.finditer(text):
-        s = m[0]
-        if not s.isalpha() and not s.isdigit() and any(c.isdigit() for c in s) and any(c.isalpha() for c in s):
-            codes = _SYMBOLS[np.frombuffer(s.encode(), np.uint8)]
-            if ratios[codes[:-1], codes[1:]].mean() >= least:
-                found.append(m.span())
+        codes = _SYMBOLS[np.frombuffer(m[0].encode(), np.uint8)]
+        if ratios[codes[:-1], codes[1:]].mean() >= least:
+            found.append(m.span())
     return found
 
 

@@ -222,8 +222,9 @@ def test_secrets_in_made_up_texts(spark, docs):
     spans = [("assign", "Password = '3aX9/zz3"), ("access", key), ("hex", code)]
     assert got[3]["spans"] == ",".join(f"{k}:{text.index(s)}:{text.index(s) + len(s)}" for k, s in spans)
     assert (got[99]["spans"], got[98]["spans"], got[3]["n_assign"]) == ("", "", 1)
-    ratios = np.zeros((68, 68))
-    assert secrets.random_strings("xx 7Gh2kQ9zLm4Tr8Wp1 ordinarywordswithout", ratios + 2) == [(3, 20)]
+    ratios = np.full((68, 68), 2.0)
+    ratios[27:53, 27:53] = -1  # two small letters in a row are ordinary
+    assert secrets.random_strings("xx 7Gh2kQ9zLm4Tr8Wp1 ordinarywordswithout", ratios) == [(3, 20)]
     assert secrets.find_secrets(docs).count() == docs.count()
 
 
