@@ -318,8 +318,6 @@ def table_qa_predict_job(spark: SparkSession, root: str, out_dir: str | None = N
     per slot for the chosen model) and ``predictions`` (JSON lines, non-ASCII
     kept) under ``out_dir``.
     """
-    import json
-
     from quarry.learn import spec_model as SM
 
     out = out_dir or scratch_path(spark, "qa-predict")
