@@ -208,11 +208,6 @@ def test_quality_rejects_text_unlike_trusted(spark, none):
     assert quality.judge_documents(none, labels).count() == 0
 
 
-def test_kneser_ney_probabilities_add_up():
-    counts = np.random.default_rng(0).poisson(0.3, (8, 8, 8))
-    assert np.allclose(np.exp(quality.kneser_ney(counts).astype(float)).sum(axis=-1), 1, atol=1e-5)
-
-
 def test_secrets_in_made_up_texts(spark, docs):
     # Invented credentials, made up for this test.
     key, code = "AKIA" + "Q7Z3" * 4, "9f3b" * 7
