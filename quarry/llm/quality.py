@@ -32,6 +32,7 @@ QUANTILE = 0.99
 MARGIN = 1.5
 BLOCK_DOCS = 1 << 15
 HELD_GRAMS = 1 << 21
+PACKED_BYTES = 1 << 22
 BROADCAST_IDS = 5_000_000  # about 100 MB
 BROADCAST_LANGUAGES = 10_000
 # A word is abusive if toxic documents use it so often, and so many times as often as trusted ones.
@@ -106,6 +107,19 @@ def _add_up(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[tuple[list
     yield from flush()
 
 
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(lang, block, text, doc_id) as one compressed run of rows for each language and block of a batch, or more if texts are long."""
+    for batch in batches:
+        for (lang, block), rows in _groups(batch, 2) if batch.num_rows else ():
+            for at, _, offsets in text_chunks(rows.column(2), PACKED_BYTES):
+                sink = pa.BufferOutputStream()
+                part = rows.slice(at, len(offsets) - 1).select(["text", "doc_id"])
+                with pa.ipc.new_stream(sink, part.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                    out.write_batch(part)
+                yield pa.record_batch([pa.array([lang], pa.string()), pa.array([block], pa.int64()), pa.array([sink.getvalue().to_pybytes()], pa.binary())],
+                                      ["lang", "block", "docs"])
+
+
 def count_grams(trusted: DataFrame) -> DataFrame:
     """How often each n-gram occurs in the texts of each language: (lang, gram, n)."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,35 +186,38 @@ def perplexities(docs: DataFrame, counts: DataFrame, abusive: DataFrame) -> Data
             for key, rows in _groups(batch, 2) if batch.num_rows else ():
                 if key != now:
                     now, parts, grams = key, [], None
-                known = rows.filter(pc.is_valid(rows.column(4)))
+                known = rows.filter(pc.is_null(rows.column(2)))
                 if known.num_rows:
-                    parts.append((known.column(4).to_numpy(), known.column(5).to_numpy()))
-                rows = rows.filter(pc.is_null(rows.column(4)))
-                if not rows.num_rows:
-                    continue
-                if grams is None and parts:
+                    parts.append((known.column(3).to_numpy(), known.column(4).to_numpy()))
+                if grams is None and parts and known.num_rows < rows.num_rows:
                     grams, first = np.unique(np.concatenate([g for g, _ in parts]), return_index=True)
                     logs, parts = np.log(np.concatenate([p for _, p in parts])[first]), []
-                scores, found = [None] * rows.num_rows, np.zeros(rows.num_rows, np.int64)
-                for at, text, offsets in text_chunks(rows.column(2)):
-                    starts, _, hashes = hash_words(_LETTERS[text], offsets)
-                    bad = starts[np.isin(hashes, words.value.get(key[0], hashes[:0]))]
-                    found[at:at + len(offsets) - 1] = np.diff(np.searchsorted(bad, offsets))
-                    if grams is None or not len(text):
-                        continue
-                    wanted, cuts = text_grams(text, offsets)
-                    wanted, place = np.unique(wanted, return_inverse=True)
-                    total = np.r_[0, np.cumsum(logs[np.searchsorted(grams, wanted)][place])]
-                    filled = np.diff(np.searchsorted(hash_words(text, offsets)[0], offsets))
-                    for k in np.flatnonzero(filled):
-                        scores[at + k] = float(np.exp((total[cuts[k]] - total[cuts[k + 1]]) / (cuts[k + 1] - cuts[k])))
-                yield pa.record_batch([rows.column(3), rows.column(0), pa.array(scores, pa.float64()), pa.array(found)], ["doc_id", "lang", "perplexity", "abusive"])
+                for packed in rows.column(2).drop_null():
+                    yield judge(pa.ipc.open_stream(packed.as_buffer()).read_next_batch(), key[0], grams, logs)
+
+    def judge(rows: pa.RecordBatch, lang: str, grams: np.ndarray | None, logs: np.ndarray | None) -> pa.RecordBatch:
+        scores, found = [None] * rows.num_rows, np.zeros(rows.num_rows, np.int64)
+        for at, text, offsets in text_chunks(rows.column(0)):
+            starts, _, hashes = hash_words(_LETTERS[text], offsets)
+            bad = starts[np.isin(hashes, words.value.get(lang, hashes[:0]))]
+            found[at:at + len(offsets) - 1] = np.diff(np.searchsorted(bad, offsets))
+            if grams is None or not len(text):
+                continue
+            wanted, cuts = text_grams(text, offsets)
+            wanted, place = np.unique(wanted, return_inverse=True)
+            total = np.r_[0, np.cumsum(logs[np.searchsorted(grams, wanted)][place], dtype=np.float64)]
+            filled = np.diff(np.searchsorted(hash_words(text, offsets)[0], offsets))
+            for k in np.flatnonzero(filled):
+                scores[at + k] = float(np.exp((total[cuts[k]] - total[cuts[k + 1]]) / (cuts[k + 1] - cuts[k])))
+        return pa.record_batch([rows.column(1), pa.array([lang] * len(found), pa.string()), pa.array(scores, pa.float64()), pa.array(found)],
+                               ["doc_id", "lang", "perplexity", "abusive"])
 
     asked = texts.select("lang", "block", "text").mapInArrow(ask, "lang string, block long, gram long")
     asked = cut_lineage(asked.join(_broadcast_up_to(BROADCAST_LANGUAGES, counts.select("lang").distinct()), "lang", "left_semi"))
     known = asked.join(probabilities(counts, asked.select("lang", "gram").distinct()), ["lang", "gram"])
-    rows = texts.select("lang", "block", "text", "doc_id", F.lit(None).cast("long").alias("gram"), F.lit(None).cast("float").alias("p")).union(
-        known.select("lang", "block", F.lit(None).cast("string"), F.lit(None).cast("long"), "gram", F.col("p").cast("float")))
+    packed = texts.mapInArrow(_pack, "lang string, block long, docs binary")
+    rows = packed.select("*", F.lit(None).cast("long").alias("gram"), F.lit(None).cast("float").alias("p")).union(
+        known.select("lang", "block", F.lit(None).cast("binary"), "gram", F.col("p").cast("float")))
     return rows.repartition("lang", "block").sortWithinPartitions("lang", "block", F.col("gram").isNull()).mapInArrow(
         score, "doc_id long, lang string, perplexity double, abusive long")
 
@@ -236,11 +253,14 @@ def abusive_words(labelled: DataFrame) -> DataFrame:
 
     toxic = F.col("toxic") == 1
     sizes = labelled.groupBy("lang").agg(F.count_if(toxic).alias("all_toxic"), F.count_if(~toxic).alias("all_trusted"))
-    uses = labelled.select("lang", F.col("toxic").cast("int"), "text").mapInArrow(count, "lang string, toxic int, word long, before long, n long")
-    counts = uses.groupBy("lang", "word", "toxic", "before").agg(F.sum("n").alias("n")).groupBy("lang", "word").agg(
-        F.count_if(toxic).alias("toxic"), F.sum(F.when(toxic, 0).otherwise(F.col("n"))).alias("trusted"))
+    uses = labelled.select("lang", F.col("toxic").cast("int").alias("toxic"), "text").mapInArrow(count, "lang string, toxic int, word long, before long, n long")
+    often = cut_lineage(uses.where(toxic).select("lang", "word", "before").distinct().groupBy("lang", "word").agg(
+        F.count("*").alias("toxic")).where(F.col("toxic") >= TOXIC_USES))
+    trusted = uses.where(~toxic).join(_broadcast_up_to(BROADCAST_IDS, often.select("lang", "word")), ["lang", "word"], "left_semi").groupBy(
+        "lang", "word").agg(F.sum("n").alias("trusted"))
+    counts = often.join(trusted, ["lang", "word"], "left").na.fill(0, ["trusted"])
     ratio = (F.col("toxic") / F.col("all_toxic")) / ((F.col("trusted") + 1) / F.col("all_trusted"))
-    return counts.where(F.col("toxic") >= TOXIC_USES).join(sizes.where("all_trusted > 0"), "lang").withColumn("ratio", ratio).where(
+    return counts.join(sizes.where("all_trusted > 0"), "lang").withColumn("ratio", ratio).where(
         F.col("ratio") >= TOXIC_RATIO).orderBy(F.desc("ratio"), "lang", "word").limit(TOXIC_WORDS).select("lang", "word", "toxic", "trusted", "ratio")
 
 

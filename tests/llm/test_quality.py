@@ -65,7 +65,7 @@ def test_perplexities_equal_a_plain_model(spark):
     for k, text in enumerate(texts):
         padded = "   " + units(text)
         logs = [math.log(probability(padded[i:i + 4])) for i in range(len(padded) - 3)]
-        assert got[k * 40_000] == pytest.approx(math.exp(-sum(logs) / len(logs)), rel=1e-4), text
+        assert got[k * 40_000] == pytest.approx(math.exp(-sum(logs) / len(logs)), rel=1e-5), text
     assert got[7] is got[8] is got[9] is None and got[None] == pytest.approx(got[0])
 
 
