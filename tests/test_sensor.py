@@ -121,6 +121,14 @@ def test_peaks_match_brute_force(spark):
         assert got.get(f, 0) == e, (f, got.get(f), e)
 
 
+def test_peak_frames_start_with_the_series(spark):
+    """Spark scans a frame that ends with the series anew for every row, so a long series would take quadratic time."""
+    series = spark.createDataFrame([(1, i, float(i % 3)) for i in range(30)], "f long, _i long, x double")
+    counted = S.count_peaks(series, ["f"])
+    assert "unboundedfollowing" not in counted._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert counted.first()["peaks"] == brute_peaks([float(i % 3) for i in range(30)])
+
+
 def test_exact_quantiles_with_hot_group(spark):
     rnd = random.Random(1)
     rows = [("hot", rnd.random()) for _ in range(3000)] + [(f"g{i}", rnd.random()) for i in range(300)]
