@@ -79,6 +79,22 @@ def test_edit_distance_equals_table_method():
         assert line_dedup.similar_lines(a, b, 50) == (row[-1] <= max(len(a), len(b)) // 2)
 
 
+def test_edits_by_runs_bound_the_edit_distance():
+    rng = random.Random(4)
+    for _ in range(300):
+        words = rng.choices(["a", "bb", "ccc", ""], k=rng.randrange(12))
+        other = list(words)
+        for _ in range(rng.randrange(4)):
+            k = rng.randrange(len(other) + 1)
+            other[k:k + rng.randrange(3)] = rng.choices(["a", "bb", "dddd"], k=rng.randrange(3))
+        a, b = " ".join(words), " ".join(other)
+        assert line_dedup.edits_by_runs(a, b) >= line_dedup.edit_distance(a, b)
+    # Words replaced, left out and added in a long line cost what they are long.
+    words = [f"word{k}" for k in range(100)]
+    other = [*words[:20], "new", *words[21:50], *words[51:80], "more", *words[80:]]
+    assert line_dedup.edits_by_runs(" ".join(words), " ".join(other)) == 7 + 7 + 5
+
+
 def test_line_dedup_keeps_first_occurrence(spark, docs, none):
     rng = random.Random(2)
     line, other, third = (" ".join(prose(rng, 60)) for _ in range(3))
