@@ -121,6 +121,13 @@ def test_peaks_match_brute_force(spark):
         assert got.get(f, 0) == e, (f, got.get(f), e)
 
 
+def test_features_gather_fragments_before_channels(spark, root):
+    """One row per sample and channel is only made where a fragment's samples lie together, so few of them move."""
+    plan = S.feature_table_long(sensor.all_samples(spark, root))._jdf.queryExecution().optimizedPlan().toString()
+    # Once for the moments, once for the quantiles.
+    assert plan.count("RepartitionByExpression [split#") == 2
+
+
 def test_peak_frames_start_with_the_series(spark):
     """Spark scans a frame that ends with the series anew for every row, so a long series would take quadratic time."""
     series = spark.createDataFrame([(1, i, float(i % 3)) for i in range(30)], "f long, _i long, x double")
