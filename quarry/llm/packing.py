@@ -167,11 +167,13 @@ def pack_documents(docs: DataFrame, window: int = WINDOW, end_id: int = 0, vocab
 
 
 def _as_numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Token ids from bytes to lists of numbers."""
+    """Token ids from bytes to lists of numbers, which share the memory of the bytes."""
     for batch in batches:
-        ids = batch.column("ids").to_pylist()
-        cuts = np.cumsum([0, *(len(x) // 4 for x in ids)])
-        numbers = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
+        ids = batch.column("ids").cast(pa.large_binary())
+        _, ends, data = ids.buffers()
+        cuts = np.frombuffer(ends, np.int64)[ids.offset:ids.offset + len(ids) + 1]
+        raw = np.frombuffer(data, np.uint8)[cuts[0]:cuts[-1]] if len(ids) else np.zeros(0, np.uint8)
+        numbers = pa.ListArray.from_arrays(pa.array((cuts - cuts[0]) // 4 if len(ids) else [0], pa.int32()), pa.array(raw.view("<i4")))
         yield batch.set_column(batch.schema.get_field_index("ids"), "ids", numbers)
 
 
@@ -180,7 +182,7 @@ def with_checksums(pieces: DataFrame) -> DataFrame:
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("ids")
-            raw, cuts = ids.values.to_numpy().astype("<u4").tobytes(), ids.offsets.to_pylist()
+            raw, cuts = ids.values.to_numpy().astype("<i4", copy=False).view(np.uint8), ids.offsets.to_pylist()
             crc = pa.array([zlib.crc32(raw[4 * a:4 * b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.int64())
             yield batch.set_column(batch.schema.get_field_index("ids"), "ids_crc32", crc)
 

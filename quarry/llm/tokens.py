@@ -5,9 +5,10 @@ from __future__ import annotations
 import base64
 import os
 import re
+import struct
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHE_WORDS = 1 << 19
+CACHE_WORDS = 1 << 17
 
 
 def default_vocabulary() -> str:
@@ -35,7 +36,8 @@ class Encoder:
         self._words: dict[str, bytes] = {}
 
     def _encode(self, text: str) -> bytes:
-        return b"".join(x.to_bytes(4, "little") for x in self._bpe.encode_ordinary(text))
+        ids = self._bpe.encode_ordinary(text)
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def __call__(self, text: str) -> bytes:
         if self._inner_space.search(text):

@@ -8,6 +8,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -126,6 +127,15 @@ def test_line_dedup_finds_lines_with_replaced_words(spark):
     assert len(repeats) > 60 and got <= repeats and len(got) >= 0.97 * len(repeats)
 
 
+def test_token_ids_become_numbers_without_a_copy():
+    ids = pa.array([b"", b"\1\0\0\0\2\0\0\0", b"\3\0\0\0"], pa.large_binary())
+    for batch in (pa.record_batch([ids], ["ids"]), pa.record_batch([ids], ["ids"]).slice(2)):
+        [out] = packing._as_numbers(iter([batch]))
+        assert out.column("ids").to_pylist() == ([[], [1, 2], [3]] if len(batch) == 3 else [[3]])
+        start = out.column("ids").values.buffers()[1].address - ids.buffers()[2].address
+        assert start == (0 if len(batch) == 3 else 8)
+
+
 def test_encoder_equals_whole_text_encoding():
     from tokenizers import Tokenizer
 
