@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from conftest import data_root
 from oracle import assert_same
-from quarry.functions.sensor import derived_channel_columns
+from quarry.functions.sensor import RAW_CHANNELS, derived_channel_columns
+from quarry.learn.fragments import one_part_per_core
 from quarry.operators import labels as L
 from quarry.operators import series as S
 from quarry.operators.quantiles import exact_quantiles
@@ -128,6 +129,26 @@ def test_features_gather_fragments_before_channels(spark, root):
     assert plan.count("RepartitionByExpression [split#") == 2
 
 
+def test_features_move_samples_once_and_spread_large_fragments(spark):
+    rnd = random.Random(6)
+    rows = [(f, 300_000 * i, *(rnd.uniform(-1, 1) for _ in RAW_CHANNELS)) for f, n in ((1, 40), (2, 5), (None, 3), (3, 90)) for i in range(n)]
+    df = spark.createDataFrame(rows, "fragment_id long, time_point long, " + ", ".join(f"{c} double" for c in RAW_CHANNELS)).withColumn("split", F.lit("train"))
+    plain = S.feature_table_long(df)
+    # Samples are dealt by fragment for the moments and for the quantiles; nothing is dealt by channel after that.
+    assert plain._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+    spread = S.feature_table_long(df, max_group_in_memory=30)
+    values = [{(r["fragment_id"], r["channel"], r["stat"]): r["value"] for r in x.collect()} for x in (plain, spread)]
+    assert values[0].keys() == values[1].keys() and {k[0] for k in values[0]} == {1, 2, 3, None}
+    for key, value in values[0].items():
+        assert value == values[1][key] or math.isclose(value, values[1][key], rel_tol=1e-9, abs_tol=1e-12), key
+
+
+def test_forests_learn_from_one_partition_per_core(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert one_part_per_core(spark.range(1000, numPartitions=5 * cores)).rdd.getNumPartitions() == cores
+    assert one_part_per_core(spark.range(10, numPartitions=1)).rdd.getNumPartitions() == 1
+
+
 def test_peak_frames_start_with_the_series(spark):
     """Spark scans a frame that ends with the series anew for every row, so a long series would take quadratic time."""
     series = spark.createDataFrame([(1, i, float(i % 3)) for i in range(30)], "f long, _i long, x double")
