@@ -96,6 +96,14 @@ def test_edits_by_runs_bound_the_edit_distance():
     assert line_dedup.edits_by_runs(" ".join(words), " ".join(other)) == 7 + 7 + 5
 
 
+def test_edit_distances_of_many_pairs_equal_single_ones():
+    rng = random.Random(5)
+    a = ["".join(rng.choices("abcé漢 ", k=rng.randrange(150))) for _ in range(300)]
+    b = [x[:40] + "q" + x[43:] if k % 2 else "".join(rng.choices("abcé漢 ", k=rng.randrange(150))) for k, x in enumerate(a)]
+    assert line_dedup.edit_distances(a, b).tolist() == [line_dedup.edit_distance(x, y) for x, y in zip(a, b, strict=True)]
+    assert line_dedup.edit_distances([], []).tolist() == []
+
+
 def test_line_dedup_keeps_first_occurrence(spark, docs, none):
     rng = random.Random(2)
     line, other, third = (" ".join(prose(rng, 60)) for _ in range(3))
