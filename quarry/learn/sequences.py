@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from quarry.session import ship_package
 
 LENGTH = 9
+SERIES_AT_ONCE = 256  # bounds the memory that responses take, however many series come in one batch
 
 
 @dataclass
@@ -41,9 +42,11 @@ class Filters:
         for gap in np.unique(self.gaps):
             own = np.flatnonzero(self.gaps == gap)
             places = np.arange(self.steps - gap * (LENGTH - 1))[:, None] + gap * np.arange(LENGTH)
-            found = np.einsum("ncpl,fcl->nfp", series[:, :, places], self.weights[own], optimize=True)
-            out[:, own] = found.max(axis=2)
-            out[:, self.count + own] = (found > self.thresholds[own][:, None]).mean(axis=2)
+            for first in range(0, len(series), SERIES_AT_ONCE):
+                rows = slice(first, first + SERIES_AT_ONCE)
+                found = np.einsum("ncpl,fcl->nfp", series[rows][:, :, places], self.weights[own], optimize=True)
+                out[rows, own] = found.max(axis=2)
+                out[rows, self.count + own] = (found > self.thresholds[own][:, None]).mean(axis=2)
         return out
 
 

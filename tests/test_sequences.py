@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 
 from quarry.learn.sequences import LENGTH, Filters
@@ -25,3 +27,13 @@ def test_a_shifted_movement_looks_the_same():
     series[0, 0, 24:27] = series[1, 0, 31:34] = [1, -2, 3]
     largest = filters.responses(series)[:, :50][:, filters.gaps <= 2]  # wider ones reach over the ends
     assert np.allclose(largest[0], largest[1])
+
+
+def test_memory_does_not_grow_with_the_batch():
+    filters, series = Filters(channels=6, steps=60, seed=1), np.random.default_rng(2).normal(size=(3000, 6, 60))
+    tracemalloc.start()
+    got = filters.responses(series)
+    most = tracemalloc.get_traced_memory()[1] - got.nbytes
+    tracemalloc.stop()
+    assert most < 50e6
+    assert np.allclose(got[2990:], filters.responses(series[2990:]))
