@@ -147,6 +147,9 @@ def test_forests_learn_from_one_partition_per_core(spark):
     cores = spark.sparkContext.defaultParallelism
     assert one_part_per_core(spark.range(1000, numPartitions=5 * cores)).rdd.getNumPartitions() == cores
     assert one_part_per_core(spark.range(10, numPartitions=1)).rdd.getNumPartitions() == 1
+    # Models that are fitted at once share the cores.
+    assert one_part_per_core(spark.range(1000, numPartitions=5 * cores), fits=2).rdd.getNumPartitions() == cores // 2
+    assert one_part_per_core(spark.range(1000, numPartitions=5 * cores), fits=5 * cores).rdd.getNumPartitions() == 1
 
 
 def test_peak_frames_start_with_the_series(spark):
