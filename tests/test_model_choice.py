@@ -40,6 +40,14 @@ def test_every_row_is_held_out_once_per_setting(points):
     assert search.held_out_predictions(points.where("fold = 0"), trees, ["row_id"]).count() == 0
 
 
+def test_fits_at_once_share_the_cores(points, monkeypatch):
+    parts = []
+    fit = DecisionTreeRegressor.fit
+    monkeypatch.setattr(DecisionTreeRegressor, "fit", lambda self, rows: parts.append(rows.rdd.getNumPartitions()) or fit(self, rows))
+    search.held_out_predictions(points.repartition(16), {"1": DecisionTreeRegressor(labelCol="y", maxDepth=1)}, ["row_id"], parallel=2)
+    assert parts == [points.sparkSession.sparkContext.defaultParallelism // 2] * 4
+
+
 def test_boosting_rounds_end_behind_the_best(points):
     booster = GBTRegressor(labelCol="y", maxIter=12, maxDepth=3, stepSize=0.9, seed=0)
     got = search.boosting_errors(points, booster, patience=2)
