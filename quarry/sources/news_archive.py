@@ -57,7 +57,10 @@ def append_articles(spark: SparkSession, base: str, records: DataFrame) -> int:
     fresh = records.join(existing, ["link", "w_time"], "left_anti").dropDuplicates(["link", "w_time"]).cache()
     n = fresh.count()
     if n:
-        w = fresh.select("title", "w_time", "n_time", "link", "info", "date", "source").write.mode("append")
+        # Gathered by folder, else every task writes a file to every folder. A fixed number keeps small appends spread over the cores.
+        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        rows = fresh.select("title", "w_time", "n_time", "link", "info", "date", "source").repartition(parts, "date", "source")
+        w = rows.write.mode("append")
         for k, v in CSV_OPTIONS.items():
             w = w.option(k, v)
         w.partitionBy("date", "source").csv(os.path.join(base, "records"))

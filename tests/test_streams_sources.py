@@ -66,6 +66,17 @@ def test_news_ingest_is_idempotent_and_earliest(spark, root):
     assert spark.read.parquet(quarantine).where(F.col("error") == "no_time").count() >= 0
 
 
+def test_news_archive_writes_one_file_to_a_folder(spark):
+    base = tempfile.mkdtemp()
+    rows = spark.range(0, 60, 1, 12).selectExpr(
+        "'t' as title", "timestamp_ntz'2024-01-02 00:00:00' as w_time", "timestamp_ntz'2024-01-02 00:00:00' as n_time",
+        "concat('l', id) as link", "'x' as info", "'2024-01-02' as date", "concat('s', id % 3) as source")
+    assert news_archive.append_articles(spark, base, rows) == 60
+    for source in ("s0", "s1", "s2"):
+        folder = os.path.join(base, "records", "date=2024-01-02", f"source={source}")
+        assert len([f for f in os.listdir(folder) if f.startswith("part-")]) == 1
+
+
 def test_news_archive_round_trip(spark):
     base = tempfile.mkdtemp(prefix="arch-")
     t = dt.datetime(2024, 1, 2, 3, 4, 5)
