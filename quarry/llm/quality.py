@@ -81,7 +81,7 @@ def _groups(batch: pa.RecordBatch, keys: int) -> Iterator[tuple[list, pa.RecordB
 def _add_up(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[tuple[list, np.ndarray, np.ndarray]]:
     """Distinct n-grams and their counts by the first columns of (..., text); those held may come out in parts."""
     held: dict[tuple, list] = {}
-    size = 0
+    size, most = 0, HELD_GRAMS // 8
 
     def flush():
         for key, parts in held.items():
@@ -96,9 +96,11 @@ def _add_up(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[tuple[list
                     found = np.unique(text_grams(text, offsets)[0], return_counts=True)
                     held.setdefault(tuple(key), []).append(found)
                     size += len(found[0])
-                if size > HELD_GRAMS:
+                if size > most:
                     merged = list(flush())
                     size = sum(len(g) for _, g, _ in merged)
+                    # What is held stays in proportion to the distinct n-grams.
+                    most = min(HELD_GRAMS, max(HELD_GRAMS // 8, 3 * size))
                     if size > HELD_GRAMS // 2:
                         yield from merged
                         size = 0

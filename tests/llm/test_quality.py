@@ -5,9 +5,11 @@ from __future__ import annotations
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from quarry.llm import quality
@@ -92,3 +94,19 @@ def test_abusive_words_are_learned_from_labels(spark):
                                      spark.createDataFrame(labels, "doc_id long, quality int, toxic int"))
     assert {r["doc_id"] for r in judged.where("abusive > 0").collect()} == {*range(80, 100), 501}
     assert judged.where("keep").count() == len(rows) - 21
+
+
+def test_counting_holds_little_more_than_the_distinct_grams():
+    rng = random.Random(2)
+    text = " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(12_000))
+    batch = pa.record_batch([pa.array(["en"]), pa.array([text])], ["lang", "text"])
+    tracemalloc.start()
+    try:
+        parts = list(quality._add_up((batch for _ in range(60)), 1))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    grams, cuts = quality.text_grams(np.frombuffer(text.encode(), np.uint8), np.array([0, len(text)]))
+    assert sum(int(n.sum()) for _, _, n in parts) == 60 * cuts[-1]
+    assert {int(g) for _, found, _ in parts for g in found} == set(grams.tolist())
+    assert peak < 60e6
