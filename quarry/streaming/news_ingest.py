news_ingest_stream: gather articles by folder before writing

Symptom: The CPU time of news_ingest_stream grew faster than the pages once a batch was written by several tasks.
Evidence: Every task wrote a file to every date and source it held rows of, so files grew with tasks times folders; writing and reading them back took most of the time. 24,540 pages and two tasks made 7,859 files.
Fix: Rows are dealt by the columns that name their folder before each write, for the archive, its index of links, the signals and the quarantine. Spark splits the partition of a large folder.
Effect: at 1 GB of input CPU 1242 -> 562 s, shuffle 0.01 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.13 GB, longest task 96 -> 30 s, peak JVM execution memory of a task 67 -> 36 MB; at 6 GB of input CPU 2456 -> 604 s, shuffle 0.06 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 0.49 GB, longest task 162 -> 20 s, peak JVM execution memory of a task 68 -> 36 MB; with hot keys, at 1 GB of input CPU 1295 -> 514 s, shuffle 0.01 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.13 GB, longest task 106 -> 28 s, peak JVM execution memory of a task 67 -> 36 MB.

@@ -72,6 +72,19 @@ def _same_partition(by: list[str]) -> Column:
     return same
 
 
+def _by_folder(rows: DataFrame, by: list[str]) -> DataFrame:
+    """``rows`` gathered by the columns that name their folder.
+
+    Otherwise every task writes a file to every folder it has rows of, so files grow with tasks times folders.
+    Spark joins small partitions and splits that of a large folder.
+    """
+    return rows.hint("rebalance", *(F.col(c) for c in by))
+
+
+def _append(rows: DataFrame, path: str, by: list[str]) -> None:
+    _by_folder(rows, by).write.mode("append").partitionBy(*by).parquet(path)
+
+
 def _store(rows: DataFrame, replaced: DataFrame | None, path: str, by: list[str]) -> None:
     """Write ``rows`` to the table at ``path``, partitioned ``by`` columns, in place of the ``replaced`` rows (link and ``by``).
 
@@ -88,11 +101,11 @@ def _store(rows: DataFrame, replaced: DataFrame | None, path: str, by: list[str]
             kept = kept.join(replaced.select("link").union(rows.select("link")), "link", "left_anti").where(F.col("link").isNotNull())
             empty = changed.select(*(F.col(f"changed_{c}").alias(c) for c in by))  # without a row, a partition would stay as it is
             whole = kept.unionByName(rows.join(changed, _same_partition(by), "left_semi")).unionByName(empty, allowMissingColumns=True)
-            cut_lineage(whole).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
+            cut_lineage(_by_folder(whole, by)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
             rows = rows.join(changed, _same_partition(by), "left_anti")
         days = [r["date"] for r in rows.select("date").distinct().collect()]
         rows = rows.join(stored.where(F.col("date").isin(days)).select("link"), "link", "left_anti")
-    rows.write.mode("append").partitionBy(*by).parquet(path)
+    _append(rows, path, by)
 
 
 def ingest_batch(batch: DataFrame, archive: str, quarantine: str, signals: str | None = None, lateness: int | None = None) -> None:
@@ -104,7 +117,7 @@ def ingest_batch(batch: DataFrame, archive: str, quarantine: str, signals: str |
     if stored is not None:
         days = [r[0] for r in failed.select("fetched").distinct().collect()]
         failed = failed.join(stored.where(F.col("fetched").isin(days)).select("url", "fetched_at"), ["url", "fetched_at"], "left_anti")
-    failed.write.mode("append").partitionBy("fetched").parquet(quarantine)
+    _append(failed, quarantine, ["fetched"])
 
     rows, replaced = first_fetches(batch.where(F.col("error").isNull())), None
     known = _replaced(rows, archive, lateness)
@@ -118,7 +131,7 @@ def ingest_batch(batch: DataFrame, archive: str, quarantine: str, signals: str |
     if signals is not None:
         found = N.with_signals(N.filter_title_date(rows)).select(*N.SIGNAL_COLUMNS, "date")
         _store(found, replaced, signals, ["date"])
-    rows.select("link", "w_time", "date", "source", F.to_date("w_time").alias("fetched")).write.mode("append").partitionBy("fetched").parquet(_links(archive))
+    _append(rows.select("link", "w_time", "date", "source", F.to_date("w_time").alias("fetched")), _links(archive), ["fetched"])
     batch.unpersist()
 
 

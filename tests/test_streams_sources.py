@@ -203,6 +203,26 @@ def test_news_ingest_corrects_stored_articles(spark):
     assert archived() == want
 
 
+def test_news_ingest_writes_one_file_to_a_folder(spark):
+    archive, quarantine, _ = news_ingest.default_paths(tempfile.mkdtemp(prefix="ingest-folders-"))
+    # Made-up articles of two days and three sources, one of them missing, each fetched twice, and pages without a time.
+    articles = spark.range(0, 120, 1, 12).selectExpr(
+        "concat('u', id div 2) as url", "timestamp_ntz'2024-03-05 10:00:00' + make_interval(0, 0, 0, 0, 0, id % 2) as fetched_at",
+        "concat('t', id) as title", "timestamp_ntz'2024-03-04 10:00:00' + make_interval(0, 0, 0, id div 2 % 2) as n_time", "'x' as info",
+        "array('s0', 's1', null)[id div 2 % 3] as source", "cast(null as string) as error")
+    failed = articles.selectExpr("concat('f', url) as url", "fetched_at", "title", "cast(null as timestamp_ntz) as n_time", "info", "source", "'no_time' as error")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        news_ingest.ingest_batch(articles.union(failed), archive, quarantine)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    for path, folders in ((archive, 6), (f"{archive}-links", 1), (quarantine, 1)):
+        files = [d for d, _, names in os.walk(path) for f in names if f.startswith("part-")]
+        assert len(files) == len(set(files)) == folders
+    assert sorted((r["link"], r["title"]) for r in news_ingest.read_archive(spark, archive).collect()) == sorted((f"u{k}", f"t{2 * k}") for k in range(60))
+    assert spark.read.parquet(quarantine).count() == 120
+
+
 def test_question_lines_are_numbered_however_files_are_read(spark):
     base = tempfile.mkdtemp(prefix="question-lines-")
     # Made-up questions with edge spaces, line breaks and quotes; equal lines; a broken line; missing and empty specs.
