op7_exact_topk_search: add up exact values, so the index rules vectors out

Symptom: op7_exact_topk_search took 1,600 CPU seconds for a GB of embeddings, nearly all in Python.
Evidence: Search took 24 ms for a query and 10,000 vectors. It added up the least value of each segment, so the proof never held on dense vectors: all 10,000 stayed possible and were scored again.
Fix: The index keeps values beside their order, by dimension. Sums are exact where a vector was seen, segments due together are added at once, and search stops when scoring the vectors left takes fewer steps than the segments left.
Effect: at 0.6 GB of input CPU 242 -> 185 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 11120 -> 3239 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 945 -> 263 s, peak JVM execution memory of a task 50 -> 50 MB; with hot keys, at 0.6 GB of input CPU 253 -> 156 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 19 -> 6 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -21,7 +21,7 @@ from quarry.session import read_table, ship_package
 SCALE = 1024
 SEGMENTS = 12
 QUERIES_PER_PASS = 20_000
-PROOF_EVERY = 64
+PROOF_EVERY = 192  # segments; a proof is a pass over the block
 
 
 def whole_vectors(vectors: DataFrame, scale: int = SCALE) -> DataFrame:
@@ -32,43 +32,43 @@ def whole_vectors(vectors: DataFrame, scale: int = SCALE) -> DataFrame:
 
 
 class ImpactIndex:
-    """Vectors of a block by dimension and falling value, in segments of about equal numbers."""
+    """Vectors of a block by dimension and rising value, in segments of about equal numbers."""
 
     def __init__(self, vectors: np.ndarray, segments: int = SEGMENTS):
         self.vectors = vectors
         n, self.dims = vectors.shape
         self.cuts = np.unique(np.linspace(0, n, min(segments, n) + 1).astype(int))
-        self.order = np.argsort(vectors, axis=0, kind="stable")  # by dimension, ascending
-        ordered = np.take_along_axis(vectors, self.order, axis=0)
-        self.low, self.high = ordered[self.cuts[:-1]], ordered[self.cuts[1:] - 1]
+        self.order = np.argsort(vectors.T, axis=1, kind="stable")  # a row for each dimension
+        self.values = np.take_along_axis(vectors.T, self.order, axis=1)
+        self.low, self.high = self.values[:, self.cuts[:-1]], self.values[:, self.cuts[1:] - 1]
 
     def search(self, query: np.ndarray, k: int) -> np.ndarray:
         """Rows that may be among the ``k`` highest scores; every row with such a score is one of them."""
         n, parts = len(self.vectors), len(self.cuts) - 1
         if n <= k:
             return np.arange(n)
-        most = np.maximum(query * self.low, query * self.high)  # by segment and dimension
-        least = np.minimum(query * self.low, query * self.high)
-        floor = least.min(axis=0)
-        place = np.arange(parts)[:, None] * np.where(query >= 0, -1, 1)  # equal impacts: the better end first
-        segment, dim = np.divmod(np.lexsort((place.ravel(), (floor - most).ravel())), self.dims)
-        turn = np.where(query >= 0, parts - 1, 0)  # each dimension's segments come from its best end
+        rising = query >= 0
+        most = np.maximum(query[:, None] * self.low, query[:, None] * self.high)  # by dimension and segment
+        floor = np.minimum(query * self.low[:, 0], query * self.high[:, -1])
+        # What each segment can add at most, from each dimension's best end on; nothing is left after the last.
+        gain = np.zeros((self.dims, parts + 1), np.int64)
+        gain[:, :-1] = np.where(rising[:, None], most[:, ::-1], most) - floor[:, None]
+        turns = np.argsort(-gain[:, :-1], axis=None, kind="stable") // parts  # the dimensions whose next segment is due
         seen = np.full(n, floor.sum())
-        slack = 0
-        for at in range(len(segment)):
-            s, d = segment[at], dim[at]
-            seen[self.order[self.cuts[s]:self.cuts[s + 1], d]] += least[s, d] - floor[d]
-            turn[d] = s - 1 if query[d] >= 0 else s + 1
-            if at % PROOF_EVERY == PROOF_EVERY - 1 or at == len(segment) - 1:
-                left = (turn >= 0) & (turn < parts)
-                # A vector gains at most the next segment's impact where it is unseen, and the width of its segment where seen.
-                unseen = np.where(left, most[np.clip(turn, 0, parts - 1), np.arange(self.dims)] - floor, 0)
-                width = (most - least).max(axis=0)
-                slack = np.maximum(unseen, width).sum()
-                bound = np.partition(seen, n - k)[n - k]
-                members = np.flatnonzero(seen + slack >= bound)
-                if len(members) <= 4 * k:
-                    return members
+        taken = np.zeros(self.dims, int)
+        for at in range(0, len(turns), PROOF_EVERY):
+            now = taken + np.bincount(turns[at:at + PROOF_EVERY], minlength=self.dims)
+            for d in np.flatnonzero(now > taken):  # segments of a dimension that are due together lie side by side
+                first, end = (parts - now[d], parts - taken[d]) if rising[d] else (taken[d], now[d])
+                span = slice(self.cuts[first], self.cuts[end])
+                seen[self.order[d, span]] += self.values[d, span] * query[d] - floor[d]
+            taken = now
+            # A vector gains at most the next segment's impact in each dimension where it is unseen.
+            slack = gain[np.arange(self.dims), taken].sum()
+            bound = np.partition(seen, n - k)[n - k]
+            members = np.flatnonzero(seen + slack >= bound)
+            if len(members) * len(turns) <= n * (len(turns) - at - PROOF_EVERY):
+                return members  # their scores take fewer steps than the segments left
         return members
 
 

@@ -229,6 +229,19 @@ def test_exact_search_equals_all_products(spark):
     assert [tuple(r) for r in got] == want
 
 
+def test_index_rules_out_vectors_and_keeps_the_best():
+    rng = np.random.default_rng(2)
+    dense = np.floor(1024 * rng.normal(size=(3000, 64))).astype(np.int64)
+    sparse = np.where(rng.random((3000, 64)) < 0.05, dense, 0)
+    for table, most in ((dense, 750), (sparse, 750), (dense[:30], 30), (np.repeat(dense[:50], 20, axis=0), 1000), (np.zeros((40, 3), np.int64), 40)):
+        index = exact_search.ImpactIndex(table)
+        for query in (*table[:8], -table[0], np.zeros_like(table[0])):
+            scores = table @ query
+            members = index.search(query, 10)
+            assert set(np.flatnonzero(scores >= np.sort(scores)[-10])) <= set(members)
+            assert len(members) <= most or not query.any()
+
+
 def test_quality_rejects_text_unlike_trusted(spark, none):
     rng = random.Random(6)
     good = [(k, " ".join(prose(rng, 150)), "en", 1, "x") for k in range(60)]
