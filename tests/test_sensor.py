@@ -143,6 +143,29 @@ def test_features_move_samples_once_and_spread_large_fragments(spark):
         assert value == values[1][key] or math.isclose(value, values[1][key], rel_tol=1e-9, abs_tol=1e-12), key
 
 
+def test_fragment_stats_hold_each_sample_once(spark, root):
+    """Only the moments take samples apart by channel; medians come from whole samples, gathered by fragment."""
+    plan = sensor.fragment_stats(spark, root)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Expand [") == 1 and plan.count("RepartitionByExpression [split#") == 2
+
+
+def test_fragment_stats_agree_however_fragments_are_spread(spark):
+    rnd = random.Random(7)
+    value = lambda: rnd.choice([None, 0.5, rnd.uniform(-1, 1)])
+    rows = [(f, 300_000 * i, *(value() for _ in RAW_CHANNELS[1:]), None if f == 2 else 1.0) for f, n in ((1, 40), (2, 5), (None, 3), (3, 90), (4, 1)) for i in range(n)]
+    df = spark.createDataFrame(rows, "fragment_id long, time_point long, " + ", ".join(f"{c} double" for c in RAW_CHANNELS)).withColumn("split", F.lit("train"))
+    # Medians from whole samples; by channel in fragments of more than 13 samples; by position in those of more than 30.
+    for most in (1_000_000, 10_000, 30):
+        got = {(r["fragment_id"], r["channel"]): r for r in S.fragment_stats_wide(df, max_group_in_memory=most).collect()}
+        assert len(got) == 5 * len(RAW_CHANNELS)
+        for (f, c), r in got.items():
+            held = [x[2 + RAW_CHANNELS.index(c)] for x in rows if x[0] == f]
+            held = [x for x in held if x is not None]
+            assert (r["min"], r["max"]) == ((min(held), max(held)) if held else (None, None))
+            # Samples without a fragment have no median.
+            assert r["median"] is None if f is None or not held else math.isclose(r["median"], np.median(held), rel_tol=1e-12)
+
+
 def test_forests_learn_from_one_partition_per_core(spark):
     cores = spark.sparkContext.defaultParallelism
     assert one_part_per_core(spark.range(1000, numPartitions=5 * cores)).rdd.getNumPartitions() == cores
